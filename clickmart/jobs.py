@@ -11,13 +11,22 @@ uses; the underlying functions take them as arguments.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators import marts
-from clickmart.plans import activity, audit
-from clickmart.session import apply_job_conf
+from clickmart.operators import ingest, marts
+from clickmart.plans import activity, audit, maintenance, monitoring, wire
+from clickmart.schemas import (
+    LOADED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC,
+)
+from clickmart.session import apply_job_conf, new_work_dir
 from clickmart.sources import catalog as catalog_src
+from clickmart.sources import publish
 from clickmart.sources.tables import read_table
+from clickmart.sources.warehouse import (
+    Warehouse, read_raw_events, write_raw_events, write_rejects,
+)
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,3 +170,207 @@ def attach_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_src.catalog_mismatches(_stored(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+# ---- ingest of raw topic messages ------------------------------------------
+
+# Fixed parameters of the scheduled reports.
+METRICS_FROM = "2026-03-28 08:00:00"
+METRICS_TO = "2026-03-28 12:00:00"
+RATES_FROM = "2026-03-28 08:01:00"
+LATEST_AS_OF = "2026-03-28 10:00:00"
+METRIC_RETENTION_AS_OF = "2026-04-12 09:00:00"
+CONSUMED_UNTIL = "2026-03-20 00:00:00"
+RAW_RETENTION_AS_OF = "2026-04-15 00:00:00"
+SCAN_START = "2026-02-10 00:00:00"
+SCAN_END = "2026-02-17 00:00:00"
+SCAN_TYPES = ("product_view", "search")
+SCAN_USER = "user_00000042"
+BACKFILL_FIRST_DAY = "2026-02-01"
+BACKFILL_LAST_DAY = "2026-02-28"
+
+
+def _wire(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return read_table(spark, tables_dir, "wire_events")
+
+
+def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return read_table(spark, tables_dir, "metric_samples")
+
+
+def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the topic into the raw table (load batch 0), quarantine rejects,
+    and return the raw table's 16 columns."""
+    wh = Warehouse(new_work_dir(spark, "ingest"))
+    classified = ingest.classify_messages(ingest.distinct_messages(_wire(spark, tables_dir)))
+    write_raw_events(ingest.conform(classified), wh.raw, batch_id=0)
+    write_rejects(ingest.rejects(classified), wh.quarantine, batch_id=0)
+    return read_raw_events(spark, wh.raw).select(*RAW_EVENT_COLUMNS)
+
+
+def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_events(_wire(spark, tables_dir))[1]
+
+
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.reject_reason_counts(_wire(spark, tables_dir))
+
+
+def tap_enriched_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each cleaned event as a JSON line to a text folder and read it back."""
+    path = new_work_dir(spark, "tap") + "/lines"
+    clean, _ = ingest.ingest_events(_wire(spark, tables_dir))
+    ingest.tap_lines(clean).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish stored events as keyed messages to a folder and read them back."""
+    path = new_work_dir(spark, "publish") + "/messages"
+    publish.write_messages(publish.publish_events(_stored(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def unexpected_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.unexpected_payload_keys(_wire(spark, tables_dir))
+
+
+def delivery_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.delivery_delay_quantiles(_wire(spark, tables_dir))
+
+
+def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.clock_skew_report(_wire(spark, tables_dir))
+
+
+def key_skew_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.key_skew_by_partition(_wire(spark, tables_dir))
+
+
+def throughput_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.throughput_per_minute(_wire(spark, tables_dir))
+
+
+def partition_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.partition_lag(_wire(spark, tables_dir), CONSUMED_UNTIL)
+
+
+def component_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.component_counters(_wire(spark, tables_dir))
+
+
+# ---- ingest service metrics ---------------------------------------------------
+
+def events_received_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.counter_rate(_metrics(spark, tables_dir), RECEIVED_EVENTS_METRIC,
+                                   RATES_FROM, METRICS_TO)
+
+
+def events_sent_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.counter_rate(_metrics(spark, tables_dir), SENT_EVENTS_METRIC,
+                                   RATES_FROM, METRICS_TO)
+
+
+def total_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.total_errors(_metrics(spark, tables_dir), METRICS_FROM, METRICS_TO)
+
+
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.consumer_lag(_metrics(spark, tables_dir), METRICS_FROM, METRICS_TO)
+
+
+def latest_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.latest_sample(_metrics(spark, tables_dir), LATEST_AS_OF)
+
+
+def counter_increase_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.counter_increase_hourly(_metrics(spark, tables_dir))
+
+
+def scrape_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.scrape_gaps(_metrics(spark, tables_dir))
+
+
+def expire_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.expire_samples(_metrics(spark, tables_dir), METRIC_RETENTION_AS_OF)
+
+
+# ---- raw table upkeep -----------------------------------------------------------
+
+def load_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load stored events into a new raw table by batch and read it back."""
+    wh = Warehouse(new_work_dir(spark, "load"))
+    return maintenance.load_raw_events(spark, _stored(spark, tables_dir), wh.raw,
+                                       table=_table_name("raw_events"))
+
+
+def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = Warehouse(new_work_dir(spark, "scan"))
+    write_raw_events(_stored(spark, tables_dir), wh.raw)
+    return maintenance.scan_events(read_raw_events(spark, wh.raw), SCAN_START, SCAN_END,
+                                   SCAN_TYPES, SCAN_USER)
+
+
+def expire_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw table, apply 90-day retention to it, return what it holds."""
+    work = new_work_dir(spark, "expire")
+    wh = Warehouse(work)
+    table = _table_name("raw_events")
+    maintenance.load_raw_events(spark, _stored(spark, tables_dir), wh.raw, table=table)
+    kept = maintenance.expire_raw_table(spark, table, work, RAW_RETENTION_AS_OF)
+    return kept.select(*LOADED_EVENT_COLUMNS)
+
+
+def expiry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.expiry_counts(_stored(spark, tables_dir), RAW_RETENTION_AS_OF)
+
+
+def cluster_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "cluster") + "/raw_events"
+    return maintenance.cluster_raw_table(spark, _stored(spark, tables_dir), path,
+                                         table=_table_name("raw_events_clustered"))
+
+
+# ---- mart upkeep -------------------------------------------------------------------
+
+def _maintained(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
+    wh = Warehouse(new_work_dir(spark, label))
+    maintenance.maintain_marts(_stored(spark, tables_dir), wh)
+    return wh
+
+
+def maintain_marts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _maintained(spark, tables_dir, "marts")
+    return maintenance.read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)
+
+
+def compact_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _maintained(spark, tables_dir, "compact")
+    return maintenance.compact_mart(spark, wh, marts.CATEGORY_STATS.name)
+
+
+def compact_brand_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _maintained(spark, tables_dir, "compact")
+    return maintenance.compact_mart(spark, wh, marts.BRAND_STATS.name)
+
+
+def compact_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _maintained(spark, tables_dir, "compact")
+    return maintenance.compact_mart(spark, wh, marts.CONVERSION_FUNNEL.name)
+
+
+def compact_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _maintained(spark, tables_dir, "compact")
+    return maintenance.compact_mart(spark, wh, marts.DAILY_SUMMARY_NAME)
+
+
+def backfill_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = Warehouse(new_work_dir(spark, "backfill"))
+    return maintenance.backfill_marts(spark, _stored(spark, tables_dir), wh,
+                                      BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
+def _table_name(base: str) -> str:
+    return f"dwh.{base}_{uuid.uuid4().hex[:8]}"
