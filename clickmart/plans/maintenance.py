@@ -12,13 +12,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickmart.functions import event_date
 from clickmart.operators import marts
 from clickmart.schemas import LOADED_EVENT_COLUMNS
+from clickmart.sources.batch_table import write_batches
 from clickmart.sources.warehouse import (
-    RAW_SORT_KEYS, RAW_TABLE_SCHEMA, Warehouse, mart_partials, merged_mart, read_mart_partials,
+    RAW_SORT_KEYS, Warehouse, mart_partials, merged_mart, read_mart_partials,
     read_raw_events, register_raw_table, write_mart_partials, write_raw_events,
 )
 
@@ -37,9 +37,9 @@ def load_raw_events(spark: SparkSession, events: DataFrame, raw_path: str,
                     table: str | None = None) -> DataFrame:
     """Write loaded rows (with ``batch_id``) to the raw table and read it back.
 
-    Each batch lands in its own (event_date, batch_id) partitions, so writing
-    a batch again replaces it.  With ``table`` the new partitions are also
-    registered for SQL readers.
+    Rows land in their event day's folder; writing a batch again replaces
+    that batch's rows.  With ``table`` the day partitions are also registered
+    for SQL readers.
     """
     write_raw_events(events, raw_path)
     if table:
@@ -95,37 +95,27 @@ def expire_raw_table(spark: SparkSession, table: str, work_dir: str, as_of: date
                      days: int = 90) -> DataFrame:
     """Apply retention to a registered raw table and return what it holds after.
 
-    Day partitions that are wholly expired are dropped from the table (the
-    table is external, so this is a metadata change).  The boundary day is
-    rewritten with its surviving rows into a new folder, and its partitions
-    are pointed there.  Marts are not touched: their totals keep expired days.
+    Wholly expired day partitions are dropped from the table's file listing
+    (the table is external, so this only changes metadata).  The boundary day
+    is rewritten with its surviving rows into a new folder and its partition
+    is pointed there.  Marts are not touched: their totals keep expired days.
     """
+    files = f"{table}_files"
     cutoff = _as_datetime(as_of) - timedelta(days=days)
     boundary = cutoff.date()
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    specs = []
-    for p in parts:
-        kv = dict(item.split("=", 1) for item in p.split("/"))
-        specs.append((date.fromisoformat(kv["event_date"]), int(kv["batch_id"])))
-    for day, batch in specs:
+    days_held = [date.fromisoformat(r[0].split("=", 1)[1])
+                 for r in spark.sql(f"SHOW PARTITIONS {files}").collect()]
+    for day in days_held:
         if day < boundary:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                      f"(event_date='{day.isoformat()}', batch_id={batch})")
-    boundary_batches = sorted(b for d, b in specs if d == boundary)
-    if boundary_batches:
-        kept = (spark.table(table).where(F.col("event_date") == F.lit(boundary))
-                .where(retained("timestamp", as_of, days)))
-        new_root = f"{work_dir}/retention-{uuid.uuid4().hex[:8]}"
-        write_raw_events(kept.select(*LOADED_EVENT_COLUMNS), new_root)
-        survivors = {r[0] for r in read_raw_events(spark, new_root).select("batch_id").distinct().collect()}
-        for batch in boundary_batches:
-            spec = f"event_date='{boundary.isoformat()}', batch_id={batch}"
-            if batch in survivors:
-                loc = f"{new_root}/event_date={boundary.isoformat()}/batch_id={batch}"
-                spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
-            else:
-                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
-    spark.catalog.refreshTable(table)
+            spark.sql(f"ALTER TABLE {files} DROP IF EXISTS PARTITION (event_date='{day.isoformat()}')")
+    if boundary in days_held:
+        kept = (spark.table(files).where(F.col("event_date") == F.lit(boundary))
+                .where(retained("timestamp", as_of, days)).drop("event_date"))
+        new_dir = f"{work_dir}/retention-{uuid.uuid4().hex[:8]}/event_date={boundary.isoformat()}"
+        kept.write.mode("errorifexists").parquet(new_dir)
+        spark.sql(f"ALTER TABLE {files} PARTITION (event_date='{boundary.isoformat()}') "
+                  f"SET LOCATION '{new_dir}'")
+    spark.catalog.refreshTable(files)
     return spark.table(table)
 
 
@@ -138,19 +128,17 @@ def cluster_raw_table(spark: SparkSession, events: DataFrame, new_path: str,
 
     Range partitioning on the full key spreads a heavy day over several tasks
     (and files) instead of one, and keeps each file's key range disjoint for
-    row-group skipping.  Readers switch to the new copy (``table`` is
-    re-pointed) only after the write has completed.
+    row-group skipping.  The copy is written to a new location; readers are
+    switched to it (``table`` re-pointed) only after the write has completed.
     """
     keys = ["event_date", *RAW_SORT_KEYS]
-    rows = (events.select(*LOADED_EVENT_COLUMNS).withColumn("event_date", event_date())
-            .repartitionByRange(*keys).sortWithinPartitions(*keys))
-    rows.write.mode("errorifexists").partitionBy("event_date").parquet(new_path)
-    schema = T.StructType(list(RAW_TABLE_SCHEMA.fields))
+    rows = events.select(*LOADED_EVENT_COLUMNS).withColumn("event_date", event_date())
+    write_batches(rows, new_path, ["event_date"],
+                  layout=lambda df: df.repartitionByRange(*keys).sortWithinPartitions(*keys))
     if table:
-        from clickmart.sources.warehouse import register_table
-        register_table(spark, table, new_path, schema, ["event_date"])
-        return spark.table(table).select(*[f.name for f in schema.fields])
-    return spark.read.schema(schema).parquet(new_path)
+        register_raw_table(spark, table, new_path)
+        return spark.table(table)
+    return read_raw_events(spark, new_path)
 
 
 # ---- marts ---------------------------------------------------------------------
@@ -194,7 +182,7 @@ def compact_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 
 
 def _drop_partition_cols(df: DataFrame) -> DataFrame:
-    return df.drop("batch_id", "event_month", "event_day")
+    return df.drop("batch_id", "event_month", "event_day", "write_id")
 
 
 def _merge_rows(rows: DataFrame, name: str) -> DataFrame:

@@ -1,0 +1,103 @@
+"""Append-only Parquet tables whose rows are replaced per load batch.
+
+Each write appends files under ``<path>/data`` (partitioned by a time
+column) with every row tagged by a unique, increasing ``write_id``.  Only
+after the data is written does the writer append ``(batch_id, write_id)``
+rows to ``<path>/_commits``.  Readers keep, for each batch, only the rows of
+its latest committed write.  So:
+
+* writing a batch again (a replayed stream batch, a re-run load) replaces it;
+* a write that fails before its commit leaves nothing visible;
+* nothing is ever deleted or overwritten, so concurrent readers are safe.
+
+Files are partitioned by day or month only, never by batch, so a stream
+that commits thousands of batches a day does not create thousands of
+folders.  The commit log holds one row per batch and write; compaction
+rewrites a table into a clean copy when it grows.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmart.operators.lookup import lookup_join
+
+WRITE_ID = "write_id"
+BATCH_ID = "batch_id"
+
+# A commit log up to this many rows is broadcast to the readers' tasks
+# (about 60 bytes a row); beyond it the filter becomes a shuffle join.
+MAX_BROADCAST_COMMITS = 5_000_000
+
+
+def new_write_id() -> str:
+    """Sortable and unique: nanoseconds since the epoch, then a random suffix."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_batches(df: DataFrame, path: str, partition_cols: list[str],
+                  batch_ids: list[int] | None = None, sort_cols: list[str] | None = None,
+                  rebalance_col: str | None = None,
+                  layout: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Append rows (which carry ``batch_id``) and commit their batches.
+
+    ``batch_ids`` names the batches this write replaces even if it holds no
+    rows for them (a stream batch that was all rejects); without it the
+    batches are taken from the rows.  ``layout`` may reorder rows before the
+    write (for example range partitioning and sorting).
+    """
+    write_id = new_write_id()
+    rows = df.withColumn(WRITE_ID, F.lit(write_id))
+    if layout:
+        rows = layout(rows)
+    if rebalance_col:
+        rows = rows.hint("rebalance", rebalance_col)
+    if sort_cols:
+        rows = rows.sortWithinPartitions(*partition_cols, *sort_cols)
+    rows.write.mode("append").partitionBy(*partition_cols).parquet(f"{path}/data")
+    spark = df.sparkSession
+    if batch_ids is not None:
+        commits = spark.createDataFrame([(int(b),) for b in batch_ids], f"{BATCH_ID} bigint")
+    else:
+        commits = df.select(F.col(BATCH_ID).cast("bigint")).distinct()
+    (commits.withColumn(WRITE_ID, F.lit(write_id)).coalesce(1)
+     .write.mode("append").parquet(f"{path}/_commits"))
+    return write_id
+
+
+def latest_writes(spark: SparkSession, path: str) -> DataFrame:
+    """The current write of every committed batch."""
+    return (spark.read.schema(f"{BATCH_ID} bigint, {WRITE_ID} string").parquet(f"{path}/_commits")
+            .groupBy(BATCH_ID).agg(F.max(WRITE_ID).alias(WRITE_ID)))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None,
+                 where: Column | None = None) -> DataFrame:
+    """Rows of each batch's latest committed write (``write_id`` dropped).
+
+    ``where`` is applied before the commit filter, so partition and Parquet
+    filters still prune the scan.
+    """
+    reader = spark.read.option("basePath", f"{path}/data")
+    if schema:
+        reader = reader.schema(schema)
+    data = reader.parquet(f"{path}/data")
+    if where is not None:
+        data = data.where(where)
+    current = latest_writes(spark, path)
+    kept = lookup_join(data, current, [BATCH_ID, WRITE_ID], how="left_semi",
+                       max_rows=MAX_BROADCAST_COMMITS)
+    return kept.drop(WRITE_ID)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(f"{path}/_commits").limit(1).count()
+        return True
+    except Exception:
+        return False

@@ -1,16 +1,16 @@
 """The warehouse on plain Parquet: raw table, quarantine, mart partials.
 
-Layout under one root folder::
+Layout under one root folder (each table a ``batch_table``)::
 
-    raw_events/event_date=D/batch_id=B/part-*.parquet
-    quarantine/batch_id=B/part-*.parquet
-    marts/<mart>/<period>=P/batch_id=B/part-*.parquet
-    counters/batch_id=B/part-*.parquet
+    raw_events/data/event_date=D/part-*.parquet   + raw_events/_commits
+    quarantine/data/part-*.parquet                + quarantine/_commits
+    marts/<mart>/data/<period>=P/part-*.parquet   + marts/<mart>/_commits
+    counters/data/part-*.parquet                  + counters/_commits
 
-Every write is keyed by its load batch and uses dynamic partition overwrite,
-so writing a batch again replaces exactly that batch's files: a replayed
-stream batch or a re-run load adds no rows.  Readers of the marts always go
-through the merge functions, so they never see partial rows.
+Every write is keyed by its load batch, and writing a batch again replaces
+that batch's rows: a replayed stream batch or a re-run load adds no rows.
+Readers of the marts always go through the merge functions, so they never
+see partial rows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from clickmart.functions import event_date, month_start
 from clickmart.operators import marts
 from clickmart.schemas import LOADED_EVENT_SCHEMA, RAW_EVENT_COLUMNS, REJECT_SCHEMA
+from clickmart.sources.batch_table import read_batches, write_batches
 
 RAW_SORT_KEYS = ("event_type", "user_id", "timestamp")
 
@@ -66,73 +67,67 @@ def with_retries(action: Callable[[], None], first_wait_s: float = 1.0, max_wait
             wait = min(wait * 2, max_wait_s)
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+RAW_TABLE_SCHEMA = T.StructType(list(LOADED_EVENT_SCHEMA.fields)
+                                + [T.StructField("event_date", T.DateType(), True)])
+_RAW_FILE_SCHEMA = ", ".join(
+    [f"`{f.name}` {f.dataType.simpleString()}" for f in LOADED_EVENT_SCHEMA.fields]
+    + ["write_id string", "event_date date"])
 
 
 def write_raw_events(events: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write raw rows partitioned by UTC event day and load batch.
+    """Write raw rows to the raw table, partitioned by UTC event day.
 
-    ``batch_id`` tags every row; without it the rows' own ``batch_id`` column
-    is used.  Rewriting a batch replaces its partitions.  ``rebalance`` lets
-    AQE split a heavy day across tasks and merge light ones, and each file is
-    sorted by the table's key for row-group skipping.
+    ``batch_id`` tags every row as one load batch; without it the rows' own
+    ``batch_id`` column says which batch each belongs to.  Writing a batch
+    again replaces its rows (see ``batch_table``).  ``rebalance`` lets AQE
+    split a heavy day over several tasks and merge light ones, and each file
+    is sorted by the table key for row-group skipping.
     """
     rows = events if batch_id is None else events.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     rows = (rows.select(*RAW_EVENT_COLUMNS, F.col("batch_id").cast("bigint"))
-            .withColumn("event_date", event_date())
-            .hint("rebalance", "event_date")
-            .sortWithinPartitions("event_date", "batch_id", *RAW_SORT_KEYS))
-    _replace_partitions(rows, path, ["event_date", "batch_id"])
-
-
-RAW_TABLE_SCHEMA = T.StructType(list(LOADED_EVENT_SCHEMA.fields)
-                                + [T.StructField("event_date", T.DateType(), True)])
+            .withColumn("event_date", event_date()))
+    write_batches(rows, path, ["event_date"], batch_ids=None if batch_id is None else [batch_id],
+                  sort_cols=list(RAW_SORT_KEYS), rebalance_col="event_date")
 
 
-def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
-    """The raw table with its partition columns ``batch_id`` and ``event_date``."""
-    return (spark.read.schema(RAW_TABLE_SCHEMA).option("basePath", path).parquet(path)
+def read_raw_events(spark: SparkSession, path: str, where=None) -> DataFrame:
+    """The raw table's current rows, with ``batch_id`` and ``event_date``."""
+    return (read_batches(spark, path, schema=_RAW_FILE_SCHEMA, where=where)
             .select(*[f.name for f in RAW_TABLE_SCHEMA.fields]))
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                   partition_cols: list[str]) -> None:
-    """Expose a Parquet folder as a catalog table and register its partitions.
+def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
+    """Expose the raw table to SQL as ``name``.
 
-    Files written by path are invisible to SQL until their partitions are
-    registered, so writers call this after each write.
+    The files are registered as the partitioned table ``<name>_files`` (its
+    day partitions are recovered from storage, so new days become visible),
+    and ``name`` is a view over it that keeps each batch's latest commit.
     """
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    files = f"{name}_files"
     # The table is external: dropping it forgets metadata and leaves the files.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(partition_cols)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
-              f"LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-
-
-def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
-    fields = [f for f in RAW_TABLE_SCHEMA.fields if f.name not in ("event_date", "batch_id")]
-    schema = T.StructType(fields + [T.StructField("event_date", T.DateType()),
-                                    T.StructField("batch_id", T.LongType())])
-    register_table(spark, name, path, schema, ["event_date", "batch_id"])
+    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    spark.sql(f"CREATE TABLE {files} ({_RAW_FILE_SCHEMA}) USING parquet "
+              f"PARTITIONED BY (event_date) LOCATION '{path}/data'")
+    spark.catalog.recoverPartitions(files)
+    cols = ", ".join(f"f.`{c}`" for c in [f.name for f in RAW_TABLE_SCHEMA.fields])
+    spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
+        SELECT {cols} FROM {files} f LEFT SEMI JOIN (
+          SELECT batch_id, max(write_id) AS write_id FROM parquet.`{path}/_commits` GROUP BY batch_id) c
+        ON f.batch_id = c.batch_id AND f.write_id = c.write_id""")
 
 
 def write_rejects(rejected: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rejected messages to the quarantine table."""
-    rows = rejected.select(*[F.col(f.name) for f in REJECT_SCHEMA.fields]) \
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _replace_partitions(rows.coalesce(1), path, ["batch_id"])
+    rows = (rejected.select(*[F.col(f.name) for f in REJECT_SCHEMA.fields])
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    write_batches(rows, path, [], batch_ids=[batch_id])
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(list(REJECT_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return read_batches(spark, path).select(*[f.name for f in REJECT_SCHEMA.fields], "batch_id")
 
 
 # ---- mart partials ---------------------------------------------------------
@@ -152,18 +147,18 @@ def mart_partials(events: DataFrame, batch_col: str = "batch_id") -> dict[str, D
 
 
 def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse,
-                        batch_col: str = "batch_id") -> None:
+                        batch_col: str = "batch_id", batch_ids: list[int] | None = None) -> None:
     """Append (replace per batch) partial rows, partitioned by month, or by day for the funnel."""
     for name, df in partials.items():
         period = "day" if name == marts.CONVERSION_FUNNEL.name else "month"
         bucket = "event_hour" if name == marts.CONVERSION_FUNNEL.name else "event_date"
         pcol, pexpr = _period_column(period, bucket)
         rows = df.withColumn(pcol, pexpr).withColumnRenamed(batch_col, "batch_id")
-        _replace_partitions(rows.hint("rebalance", pcol), wh.mart(name), [pcol, "batch_id"])
+        write_batches(rows, wh.mart(name), [pcol], batch_ids=batch_ids, rebalance_col=pcol)
 
 
 def read_mart_partials(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return spark.read.option("basePath", wh.mart(name)).parquet(wh.mart(name))
+    return read_batches(spark, wh.mart(name))
 
 
 def merged_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:

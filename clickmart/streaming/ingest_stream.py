@@ -8,10 +8,10 @@ goes through ``IngestBatchWriter``, which
 * writes rejects to the quarantine table,
 * writes the batch's partial rows of all four marts,
 * writes the batch's ingest outcome counts (the service's own counters), and
-* writes each kept event as a JSON line to the tap folder.
+* appends each kept event as a JSON line to the tap folder.
 
-Every write is keyed by the micro-batch id and replaces that batch's
-partitions, so a batch replayed after a failure (Spark re-runs the last
+Every table write is keyed by the micro-batch id and replaces that batch's
+rows (see ``batch_table``), so a batch replayed after a failure (Spark re-runs the last
 uncommitted batch with the same id) rewrites its own rows instead of adding
 to them.  Writes are retried with backoff from 1 s up to 30 s.
 
@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.operators.ingest import classify_messages, conform, rejects, tap_lines
 from clickmart.plans.wire import outcome_counts, series_rows
 from clickmart.schemas import MESSAGE_ID, WIRE_SCHEMA
+from clickmart.sources.batch_table import read_batches, write_batches
 from clickmart.sources.warehouse import (
     Warehouse, mart_partials, with_retries, write_mart_partials, write_raw_events, write_rejects,
 )
@@ -102,12 +103,16 @@ class IngestBatchWriter:
             with_retries(lambda: write_rejects(rejects(classified), self.wh.quarantine, batch_id))
             if self.maintain_marts:
                 tagged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                with_retries(lambda: write_mart_partials(mart_partials(tagged), self.wh))
+                with_retries(lambda: write_mart_partials(mart_partials(tagged), self.wh,
+                                                         batch_ids=[batch_id]))
             counts = (outcome_counts(classified, [])
                       .select(F.lit(now).alias("ts"), "J", "M", "R", "K"))
-            with_retries(lambda: _write_batch(series_rows(counts, ["ts"]), self.wh.counters, batch_id))
+            samples = series_rows(counts, ["ts"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            with_retries(lambda: write_batches(samples, self.wh.counters, [], batch_ids=[batch_id]))
+            # The tap is for watching the stream, like a console: at-least-once
+            # text lines, appended per batch.
             lines = tap_lines(clean)
-            with_retries(lambda: _write_batch(lines, f"{self.wh.root}/tap", batch_id, fmt="text"))
+            with_retries(lambda: lines.write.mode("append").text(f"{self.wh.root}/tap"))
             if self.tap_to_console:
                 lines.show(20, truncate=False)
         finally:
@@ -117,16 +122,6 @@ class IngestBatchWriter:
         self.write_tables(batch, batch_id)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    writer = (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id"))
-    if fmt == "text":
-        writer.text(path)
-    else:
-        writer.parquet(path)
-
-
 def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
                       trigger: str = "5 seconds", dedupe_within: str | None = "1 hour",
                       writer: Callable[[DataFrame, int], None] | None = None,
@@ -157,5 +152,5 @@ def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
 
 def stream_counter_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Current value of every ingest counter: the sum of all batches' counts."""
-    samples = spark.read.parquet(warehouse.counters)
+    samples = read_batches(spark, warehouse.counters)
     return samples.groupBy("metric", "component_id").agg(F.sum("value").cast("bigint").alias("value"))
