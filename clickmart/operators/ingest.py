@@ -42,12 +42,20 @@ _NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 PAYLOAD = "_payload"      # the value decoded as UTF-8 text
 DOC = "_doc"              # the parsed object, NULL unless the value is one JSON object
+FIELDS = "_fields"        # the stored keys of the object, each as a VARIANT
+EVENT_TIME = "_event_time"
 REASON = "reject_reason"  # NULL for kept messages
 
+# Payload keys read by ingest: the raw-table columns a payload may carry.
+PAYLOAD_FIELDS = RAW_EVENT_COLUMNS[:-1]
+_FIELDS_TYPE = "struct<" + ", ".join(f"{k} variant" for k in PAYLOAD_FIELDS) + ">"
+
 
 def field(key: str) -> Column:
     """A top-level payload field as a VARIANT: SQL NULL when absent, a variant
     null when the payload holds an explicit null."""
+    if key in PAYLOAD_FIELDS:
+        return F.col(f"{FIELDS}.{key}")
     return F.try_variant_get(F.col(DOC), f"$.{key}", "variant")
 
 
@@ -61,7 +69,7 @@ def is_json_null(key: str) -> Column:
 
 def text_field(key: str) -> Column:
     """A field as text: strings as is, numbers and booleans as their JSON text."""
-    return F.try_variant_get(F.col(DOC), f"$.{key}", "string")
+    return F.try_variant_get(field(key), "$", "string")
 
 
 def distinct_messages(wire: DataFrame) -> DataFrame:
@@ -70,14 +78,23 @@ def distinct_messages(wire: DataFrame) -> DataFrame:
 
 
 def decode_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded payload text and the parsed JSON object."""
+    """Add the decoded payload text, the parsed JSON object and its stored keys.
+
+    Each step is its own column so the parse runs once per message and later
+    expressions read its result instead of repeating it.
+    """
     raw = F.col(value_col)
-    valid = F.is_valid_utf8(raw)
-    text = F.when(valid, raw.cast("string"))
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    return (wire.withColumn(PAYLOAD, F.make_valid_utf8(raw).cast("string"))
-            .withColumn(DOC, F.when(is_object, parsed)))
+    parse = F.try_parse_json(F.when(F.is_valid_utf8(raw), raw.cast("string")))
+    # The optimizer copies a deterministic expression into every expression
+    # that reads it, which would parse each payload dozens of times.  An
+    # always-true partition-id test makes the parse non-deterministic, so it
+    # is evaluated once and its result is reused.
+    parsed = wire.withColumn("_parsed", F.when(F.spark_partition_id() >= 0, parse))
+    is_object = F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
+    doc = (parsed.withColumn(PAYLOAD, F.make_valid_utf8(raw).cast("string"))
+           .withColumn(DOC, F.when(is_object, F.col("_parsed"))).drop("_parsed"))
+    # One extraction of all stored keys; each later test reads a small variant.
+    return doc.withColumn(FIELDS, F.try_variant_get(F.col(DOC), "$", _FIELDS_TYPE))
 
 
 def timestamp_text() -> Column:
@@ -104,19 +121,23 @@ def _price_ok() -> Column:
 
 
 def reject_reason() -> Column:
-    """The first failing rule of a decoded message, or NULL when it is kept."""
+    """The first failing rule of a decoded message, or NULL when it is kept.
+    Needs the ``EVENT_TIME`` column."""
     missing = ~(has("event_type") & has("user_id") & has("timestamp"))
     bad_type = F.schema_of_variant(field("event_type")) != F.lit("STRING")
     return (F.when(F.col(DOC).isNull(), F.lit("bad_json"))
             .when(missing, F.lit("missing_field"))
             .when(bad_type, F.lit("bad_event_type"))
-            .when(event_time().isNull(), F.lit("bad_timestamp"))
+            .when(F.col(EVENT_TIME).isNull(), F.lit("bad_timestamp"))
             .when(~_price_ok(), F.lit("bad_price")))
 
 
 def classify_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decode every message and add its reject reason (NULL when kept)."""
-    return decode_messages(wire, value_col).withColumn(REASON, reject_reason())
+    """Decode every message, parse its event time and add its reject reason
+    (NULL when kept)."""
+    return (decode_messages(wire, value_col)
+            .withColumn(EVENT_TIME, event_time())
+            .withColumn(REASON, reject_reason()))
 
 
 def resolve_now(now: datetime | str | None) -> Column:
@@ -144,7 +165,7 @@ def conformed_columns(now: Column) -> list[Column]:
     exprs = {
         "event_id": or_empty("event_id"),
         "event_type": F.lower(text_field("event_type")),
-        "timestamp": event_time(),
+        "timestamp": F.col(EVENT_TIME),
         "user_id": or_empty("user_id"),
         "session_id": or_empty("session_id"),
         "product_id": text_field("product_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import event_date, seconds_between
 from clickmart.operators.ingest import (
-    DOC, REASON, classify_messages, distinct_messages, event_time, field, payload_keys,
+    DOC, EVENT_TIME, REASON, classify_messages, distinct_messages, field, payload_keys,
 )
 from clickmart.schemas import RAW_EVENT_COLUMNS
 
@@ -30,7 +30,7 @@ def _timed_messages(wire: DataFrame) -> DataFrame:
     """Distinct decodable messages with a valid event time, and their delay."""
     decoded = classify_messages(distinct_messages(wire))
     return (decoded.where(F.col(DOC).isNotNull())
-            .withColumn("event_time", event_time())
+            .withColumn("event_time", F.col(EVENT_TIME))
             .where(F.col("event_time").isNotNull())
             .withColumn("delay_s", seconds_between("timestamp", "event_time")))
 
@@ -49,7 +49,7 @@ def clock_skew_report(wire: DataFrame, tolerance_s: float = 60.0) -> DataFrame:
     timed = _timed_messages(wire).where(
         F.schema_of_variant(field("user_id")) == F.lit("STRING"))
     ahead_s = -F.col("delay_s")
-    return (timed.groupBy(F.try_variant_get(F.col(DOC), "$.user_id", "string").alias("user_id"))
+    return (timed.groupBy(F.try_variant_get(field("user_id"), "$", "string").alias("user_id"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(ahead_s > tolerance_s).alias("ahead"),
                  F.max(ahead_s).alias("max_ahead_s"))
