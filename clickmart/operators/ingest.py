@@ -72,6 +72,18 @@ def text_field(key: str) -> Column:
     return F.try_variant_get(field(key), "$", "string")
 
 
+def evaluated_once(c: Column) -> Column:
+    """Mark an expensive column so it is computed once per row.
+
+    The optimizer copies a deterministic expression into every expression
+    that reads it, and moves filters below the projection that computes it,
+    which would parse a payload or extract its fields dozens of times.  An
+    always-true partition-id test makes the column non-deterministic, so it is
+    evaluated once where it is defined and its result is reused.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def distinct_messages(wire: DataFrame) -> DataFrame:
     """Drop re-read copies: one row per (topic, partition, offset)."""
     return wire.dropDuplicates(list(MESSAGE_ID))
@@ -85,16 +97,12 @@ def decode_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
     """
     raw = F.col(value_col)
     parse = F.try_parse_json(F.when(F.is_valid_utf8(raw), raw.cast("string")))
-    # The optimizer copies a deterministic expression into every expression
-    # that reads it, which would parse each payload dozens of times.  An
-    # always-true partition-id test makes the parse non-deterministic, so it
-    # is evaluated once and its result is reused.
-    parsed = wire.withColumn("_parsed", F.when(F.spark_partition_id() >= 0, parse))
+    parsed = wire.withColumn("_parsed", evaluated_once(parse))
     is_object = F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
     doc = (parsed.withColumn(PAYLOAD, F.make_valid_utf8(raw).cast("string"))
            .withColumn(DOC, F.when(is_object, F.col("_parsed"))).drop("_parsed"))
     # One extraction of all stored keys; each later test reads a small variant.
-    return doc.withColumn(FIELDS, F.try_variant_get(F.col(DOC), "$", _FIELDS_TYPE))
+    return doc.withColumn(FIELDS, evaluated_once(F.try_variant_get(F.col(DOC), "$", _FIELDS_TYPE)))
 
 
 def timestamp_text() -> Column:
@@ -136,7 +144,7 @@ def classify_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode every message, parse its event time and add its reject reason
     (NULL when kept)."""
     return (decode_messages(wire, value_col)
-            .withColumn(EVENT_TIME, event_time())
+            .withColumn(EVENT_TIME, evaluated_once(event_time()))
             .withColumn(REASON, reject_reason()))
 
 
