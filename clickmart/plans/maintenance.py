@@ -149,9 +149,14 @@ def maintain_marts(events: DataFrame, wh: Warehouse) -> None:
     Grouping by ``batch_id`` computes every batch's partials from that
     batch's rows alone (late events go to their own day or hour), all in one
     distributed job per mart.  Each batch's partials replace any earlier
-    write of the same batch.
+    write of the same batch.  The batch ids are read once (one column) and
+    committed for all four marts.
     """
-    write_mart_partials(mart_partials(events), wh)
+    batch_ids = events.select("batch_id").distinct().persist()
+    try:
+        write_mart_partials(mart_partials(events), wh, batch_ids=batch_ids)
+    finally:
+        batch_ids.unpersist()
 
 
 _POINTER = "_compactions"

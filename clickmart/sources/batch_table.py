@@ -41,14 +41,14 @@ def new_write_id() -> str:
 
 
 def write_batches(df: DataFrame, path: str, partition_cols: list[str],
-                  batch_ids: list[int] | None = None, sort_cols: list[str] | None = None,
+                  batch_ids: list[int] | DataFrame | None = None, sort_cols: list[str] | None = None,
                   rebalance_col: str | None = None,
                   layout: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Append rows (which carry ``batch_id``) and commit their batches.
 
     ``batch_ids`` names the batches this write replaces even if it holds no
-    rows for them (a stream batch that was all rejects); without it the
-    batches are taken from the rows.  ``layout`` may reorder rows before the
+    rows for them (a stream batch that was all rejects), as a list or as a
+    one-column DataFrame; without it the batches are taken from the rows.  ``layout`` may reorder rows before the
     write (for example range partitioning and sorting).
     """
     write_id = new_write_id()
@@ -61,7 +61,9 @@ def write_batches(df: DataFrame, path: str, partition_cols: list[str],
         rows = rows.sortWithinPartitions(*partition_cols, *sort_cols)
     rows.write.mode("append").partitionBy(*partition_cols).parquet(f"{path}/data")
     spark = df.sparkSession
-    if batch_ids is not None:
+    if isinstance(batch_ids, DataFrame):
+        commits = batch_ids.select(F.col(BATCH_ID).cast("bigint"))
+    elif batch_ids is not None:
         commits = spark.createDataFrame([(int(b),) for b in batch_ids], f"{BATCH_ID} bigint")
     else:
         commits = df.select(F.col(BATCH_ID).cast("bigint")).distinct()

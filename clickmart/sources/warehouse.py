@@ -147,7 +147,8 @@ def mart_partials(events: DataFrame, batch_col: str = "batch_id") -> dict[str, D
 
 
 def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse,
-                        batch_col: str = "batch_id", batch_ids: list[int] | None = None) -> None:
+                        batch_col: str = "batch_id",
+                        batch_ids: list[int] | DataFrame | None = None) -> None:
     """Append (replace per batch) partial rows, partitioned by month, or by day for the funnel."""
     for name, df in partials.items():
         period = "day" if name == marts.CONVERSION_FUNNEL.name else "month"
