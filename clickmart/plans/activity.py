@@ -18,6 +18,7 @@ from clickmart.functions import (
     count_where, event_date, hour_start, month_start, safe_ratio, seconds_between,
     sum_where, users_estimate, users_state,
 )
+from clickmart.operators.lookup import lookup_join
 from clickmart.plans.text import normalize_search_text
 
 
@@ -176,12 +177,22 @@ FROM u WHERE carted GROUP BY event_date
 """
 
 
+def _with_day_share(per: DataFrame, measure: str) -> DataFrame:
+    """Add ``share``: a row's measure over its day's total.
+
+    Day totals are a small aggregate (one row per day) joined back, so no
+    task ever holds all of a day's rows, however many users a day has.
+    """
+    totals = per.groupBy("event_date").agg(F.sum(measure).alias("_day_total"))
+    return (lookup_join(per, totals, "event_date", how="inner")
+            .withColumn("share", F.col(measure) / F.col("_day_total")).drop("_day_total"))
+
+
 def device_mix_daily(events: DataFrame) -> DataFrame:
     """Daily events per device and their share of the day."""
     per = events.groupBy(event_date().alias("event_date"), "device") \
         .agg(F.count(F.lit(1)).alias("events"))
-    day_total = F.sum("events").over(Window.partitionBy("event_date"))
-    return per.withColumn("share", F.col("events") / day_total)
+    return _with_day_share(per, "events").select("event_date", "device", "events", "share")
 
 
 DEVICE_MIX_DAILY_SQL = """
@@ -317,8 +328,8 @@ def hot_user_detection(events: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Users whose share of a day's events exceeds ``threshold``."""
     per = events.groupBy(event_date().alias("event_date"), "user_id") \
         .agg(F.count(F.lit(1)).alias("events"))
-    share = F.col("events") / F.sum("events").over(Window.partitionBy("event_date"))
-    return per.withColumn("share", share).where(F.col("share") > threshold)
+    return (_with_day_share(per, "events").where(F.col("share") > threshold)
+            .select("event_date", "user_id", "events", "share"))
 
 
 HOT_USER_DETECTION_SQL = """

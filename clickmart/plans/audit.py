@@ -28,9 +28,10 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids stored more than once: rows, distinct loads, exact copies, load span."""
     slim = events.select("event_id", "processed_at",
                          row_digest(LOADED_EVENT_COLUMNS).alias("digest"))
-    # Both aggregations group by event_id first, so one shuffle on it serves both.
-    per_row = (slim.repartition("event_id")
-               .groupBy("event_id", "processed_at", "digest").agg(F.count(F.lit(1)).alias("n")))
+    # Two aggregations, each combined map-side: exact copies collapse before
+    # the first shuffle, and an event id shared by very many rows (such as '')
+    # is spread over tasks by its row digests, then merged as partial counts.
+    per_row = slim.groupBy("event_id", "processed_at", "digest").agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy("event_id")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  F.count_distinct("processed_at").alias("loads"),
