@@ -69,10 +69,6 @@ def scan_events(raw: DataFrame, start: datetime | str, end: datetime | str,
 
 # ---- retention ---------------------------------------------------------------
 
-def retention_cutoff(as_of: datetime | str, days: int) -> Column:
-    return _ts(as_of) - F.expr(f"INTERVAL {days} DAYS")
-
-
 def retained(ts: str = "timestamp", as_of: datetime | str = None, days: int = 90) -> Column:
     """True for rows still inside retention: whole-second event time + days > as_of."""
     return F.date_trunc("second", F.col(ts)) + F.expr(f"INTERVAL {days} DAYS") > _ts(as_of)

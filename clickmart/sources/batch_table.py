@@ -95,11 +95,3 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None,
     kept = lookup_join(data, current, [BATCH_ID, WRITE_ID], how="left_semi",
                        max_rows=MAX_BROADCAST_COMMITS)
     return kept.drop(WRITE_ID)
-
-
-def has_table(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/_commits").limit(1).count()
-        return True
-    except Exception:
-        return False

@@ -92,3 +92,38 @@ SELECT p.id AS product_id, p.name AS product_name, p.brand AS brand, p.price AS
        category_id, category_name
 FROM (SELECT category_id, category_name, unnest(products) AS p FROM product_catalog)
 """
+
+# One catalogue entry per product id (smallest category id, then list order).
+_CATALOG_BY_PRODUCT_SQL = """
+WITH flat AS (
+  SELECT category_id, category_name, unnest(products) AS p, generate_subscripts(products, 1) AS pos
+  FROM product_catalog),
+ranked AS (
+  SELECT p.id AS id, p.name AS name, p.brand AS brand, p.price AS price, p.url AS url,
+         category_id, category_name,
+         row_number() OVER (PARTITION BY p.id ORDER BY category_id NULLS FIRST, pos) AS rn
+  FROM flat WHERE p.id IS NOT NULL)
+SELECT * FROM ranked WHERE rn = 1
+"""
+
+ATTACH_PRODUCT_SQL = f"""
+WITH one AS ({_CATALOG_BY_PRODUCT_SQL})
+SELECT e.event_id, e.event_type, e.product_id, o.name AS product_name, o.category_id,
+       o.category_name, o.brand, o.price, o.url
+FROM stored_events e LEFT JOIN one o
+  ON e.event_type IN ('product_view', 'add_to_cart', 'add_to_wishlist', 'remove_from_cart', 'checkout')
+ AND e.product_id = o.id
+"""
+
+CATALOG_MISMATCHES_SQL = f"""
+WITH one AS ({_CATALOG_BY_PRODUCT_SQL}),
+m AS (
+  SELECT e.product_id, CAST(count(*) AS BIGINT) AS events, bool_and(o.id IS NULL) AS unknown,
+         CAST(count(*) FILTER (WHERE e.price IS NULL OR (o.price IS NOT NULL AND e.price <> o.price)) AS BIGINT)
+           AS price_differs,
+         CAST(count(*) FILTER (WHERE o.id IS NOT NULL AND e.product_name IS DISTINCT FROM o.name) AS BIGINT)
+           AS name_differs
+  FROM stored_events e LEFT JOIN one o ON e.product_id = o.id
+  WHERE e.product_id IS NOT NULL GROUP BY e.product_id)
+SELECT * FROM m WHERE unknown OR price_differs > 0 OR name_differs > 0
+"""

@@ -18,7 +18,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,12 +168,3 @@ def merged_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
         return marts.estimate_daily_summary(marts.merge_daily_summary(partials))
     spec = {s.name: s for s in marts.SUMMED_MARTS}[name]
     return marts.finish_mart(marts.merge_mart(partials, spec), spec)
-
-
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc)
-
-
-def as_date(d: date | str) -> date:
-    return d if isinstance(d, date) else date.fromisoformat(d)
-

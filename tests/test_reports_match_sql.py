@@ -38,6 +38,8 @@ CASES = [
     (jobs.category_name_conflicts, audit.CATEGORY_NAME_CONFLICTS_SQL, 1e-9),
     (jobs.unknown_event_types, audit.UNKNOWN_EVENT_TYPES_SQL, 1e-9),
     (jobs.load_catalog, catalog.LOAD_CATALOG_SQL, 1e-9),
+    (jobs.attach_product, catalog.ATTACH_PRODUCT_SQL, 1e-9),
+    (jobs.catalog_mismatches, catalog.CATALOG_MISMATCHES_SQL, 1e-9),
     (jobs.key_skew_by_partition, wire.KEY_SKEW_BY_PARTITION_SQL, 1e-9),
     (jobs.throughput_per_minute, wire.THROUGHPUT_PER_MINUTE_SQL, 1e-9),
     (jobs.partition_lag, wire.PARTITION_LAG_SQL, 1e-9),
