@@ -283,3 +283,34 @@ WHERE "timestamp" >= TIMESTAMPTZ '2026-02-10 00:00:00+00' AND "timestamp" < TIME
 LOADED_TABLE_SQL = """
 SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date FROM stored_events
 """
+
+BACKFILL_MARTS_SQL = """
+WITH e AS (
+  SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS d FROM stored_events
+  WHERE CAST(timezone('UTC', "timestamp") AS DATE) BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'),
+summary AS (SELECT d, count(DISTINCT (event_type, device)) AS n FROM e GROUP BY d),
+cat AS (
+  SELECT d, count(*) AS n FROM (
+    SELECT d, category_id,
+           count(*) FILTER (WHERE event_type IN ('product_view', 'add_to_cart', 'checkout')) AS c,
+           coalesce(sum(coalesce(price, 0)) FILTER (WHERE event_type = 'checkout'), 0) AS rev
+    FROM e WHERE category_id IS NOT NULL GROUP BY d, category_id) WHERE c > 0 OR rev <> 0 GROUP BY d),
+brand AS (
+  SELECT d, count(*) AS n FROM (
+    SELECT d, brand,
+           count(*) FILTER (WHERE event_type IN ('product_view', 'add_to_cart', 'checkout')) AS c,
+           coalesce(sum(coalesce(price, 0)) FILTER (WHERE event_type = 'checkout'), 0) AS rev
+    FROM e WHERE brand IS NOT NULL GROUP BY d, brand) WHERE c > 0 OR rev <> 0 GROUP BY d),
+funnel AS (
+  SELECT d, count(*) AS n FROM (
+    SELECT d, date_trunc('hour', timezone('UTC', "timestamp")) AS h,
+           count(*) FILTER (WHERE event_type IN ('page_view', 'product_view', 'add_to_cart', 'checkout')) AS c
+    FROM e GROUP BY d, h) WHERE c > 0 GROUP BY d),
+raw AS (SELECT d, count(*) AS all_rows, count(category_id) AS cat_rows, count(brand) AS brand_rows
+        FROM e GROUP BY d)
+SELECT 'daily_events_summary' AS mart, s.d AS event_date, CAST(s.n AS BIGINT) AS rows,
+       CAST(r.all_rows AS BIGINT) AS events FROM summary s JOIN raw r USING (d)
+UNION ALL SELECT 'category_stats', c.d, CAST(c.n AS BIGINT), CAST(r.cat_rows AS BIGINT) FROM cat c JOIN raw r USING (d)
+UNION ALL SELECT 'brand_stats', b.d, CAST(b.n AS BIGINT), CAST(r.brand_rows AS BIGINT) FROM brand b JOIN raw r USING (d)
+UNION ALL SELECT 'conversion_funnel', f.d, CAST(f.n AS BIGINT), CAST(r.all_rows AS BIGINT) FROM funnel f JOIN raw r USING (d)
+"""

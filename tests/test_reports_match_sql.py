@@ -57,6 +57,7 @@ CASES = [
     (jobs.compact_brand_stats, marts.MERGED_BRAND_STATS_SQL, 1e-9),
     (jobs.compact_conversion_funnel, marts.MERGED_CONVERSION_FUNNEL_SQL, 1e-9),
     (jobs.compact_daily_summary, marts.DAILY_EVENTS_SUMMARY_SQL, 0.011),
+    (jobs.backfill_marts, maintenance.BACKFILL_MARTS_SQL, 1e-9),
 ]
 
 
