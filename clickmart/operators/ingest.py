@@ -114,7 +114,9 @@ def timestamp_text() -> Column:
 def parse_event_time(text: Column) -> Column:
     """Event time from ISO-8601 text, in UTC, truncated to milliseconds; NULL if invalid."""
     shaped = text.rlike(ISO_TIMESTAMP_PATTERN)
-    return F.when(shaped, truncate_ms(F.try_to_timestamp(text)))
+    # Any number of fraction digits is valid text; only microseconds are kept.
+    micros = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.when(shaped, truncate_ms(F.try_to_timestamp(micros)))
 
 
 def event_time() -> Column:
