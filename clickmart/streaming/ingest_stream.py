@@ -11,9 +11,10 @@ goes through ``IngestBatchWriter``, which
 * appends each kept event as a JSON line to the tap folder.
 
 Every table write is keyed by the micro-batch id and replaces that batch's
-rows (see ``batch_table``), so a batch replayed after a failure (Spark re-runs the last
-uncommitted batch with the same id) rewrites its own rows instead of adding
-to them.  Writes are retried with backoff from 1 s up to 30 s.
+rows (see ``batch_table``), so a batch replayed after a failure (Spark re-runs
+the last uncommitted batch with the same id) rewrites its own rows instead of
+adding to them.  The writes run concurrently and each is retried with backoff
+from 1 s up to 30 s; an empty batch writes nothing.
 
 Marts keep no streaming state: an event of any age adds a partial row to its
 own day or hour, and readers merge partial rows.  The only state is the
@@ -23,6 +24,7 @@ bounded de-duplication of re-read topic messages.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,21 +100,31 @@ class IngestBatchWriter:
         now = self.clock()
         classified = classify_messages(batch).persist()
         try:
+            if classified.isEmpty():
+                return
             clean = conform(classified, now)
-            with_retries(lambda: write_raw_events(clean, self.wh.raw, batch_id))
-            with_retries(lambda: write_rejects(rejects(classified), self.wh.quarantine, batch_id))
+            writes = [
+                lambda: write_raw_events(clean, self.wh.raw, batch_id),
+                lambda: write_rejects(rejects(classified), self.wh.quarantine, batch_id),
+            ]
             if self.maintain_marts:
                 tagged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                with_retries(lambda: write_mart_partials(mart_partials(tagged), self.wh,
-                                                         batch_ids=[batch_id]))
+                for name, partials in mart_partials(tagged).items():
+                    writes.append(lambda one={name: partials}: write_mart_partials(
+                        one, self.wh, batch_ids=[batch_id]))
             counts = (outcome_counts(classified, [])
                       .select(F.lit(now).alias("ts"), "J", "M", "R", "K"))
             samples = series_rows(counts, ["ts"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            with_retries(lambda: write_batches(samples, self.wh.counters, [], batch_ids=[batch_id]))
+            writes.append(lambda: write_batches(samples, self.wh.counters, [], batch_ids=[batch_id]))
             # The tap is for watching the stream, like a console: at-least-once
             # text lines, appended per batch.
             lines = tap_lines(clean)
-            with_retries(lambda: lines.write.mode("append").text(f"{self.wh.root}/tap"))
+            writes.append(lambda: lines.write.mode("append").text(f"{self.wh.root}/tap"))
+            # The writes read the same persisted batch and touch different
+            # tables, so they run as concurrent Spark jobs.
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for done in [pool.submit(with_retries, w) for w in writes]:
+                    done.result()
             if self.tap_to_console:
                 lines.show(20, truncate=False)
         finally:
