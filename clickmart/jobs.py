@@ -25,7 +25,7 @@ from clickmart.sources import catalog as catalog_src
 from clickmart.sources import publish
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import (
-    Warehouse, read_raw_events, write_raw_events, write_rejects,
+    Warehouse, read_raw_events, run_concurrently, write_raw_events, write_rejects,
 )
 
 
@@ -205,8 +205,10 @@ def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     and return the raw table's 16 columns."""
     wh = Warehouse(new_work_dir(spark, "ingest"))
     classified = ingest.classify_messages(ingest.distinct_messages(_wire(spark, tables_dir)))
-    write_raw_events(ingest.conform(classified), wh.raw, batch_id=0)
-    write_rejects(ingest.rejects(classified), wh.quarantine, batch_id=0)
+    run_concurrently([
+        lambda: write_raw_events(ingest.conform(classified), wh.raw, batch_id=0),
+        lambda: write_rejects(ingest.rejects(classified), wh.quarantine, batch_id=0),
+    ])
     return read_raw_events(spark, wh.raw).select(*RAW_EVENT_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,14 +149,27 @@ def mart_partials(events: DataFrame, batch_col: str = "batch_id") -> dict[str, D
 def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse,
                         batch_col: str = "batch_id",
                         batch_ids: list[int] | DataFrame | None = None) -> None:
-    """Append (replace per batch) partial rows, partitioned by month, or by day for the funnel."""
-    for name, df in partials.items():
+    """Append (replace per batch) partial rows, partitioned by month, or by day
+    for the funnel.  Different marts are written as concurrent jobs."""
+    def write_one(name: str, df: DataFrame) -> None:
         period = "day" if name == marts.CONVERSION_FUNNEL.name else "month"
         bucket = "event_hour" if name == marts.CONVERSION_FUNNEL.name else "event_date"
         pcol, pexpr = _period_column(period, bucket)
         rows = df.withColumn(pcol, pexpr).withColumnRenamed(batch_col, "batch_id")
         write_batches(rows, wh.mart(name), [pcol], batch_ids=batch_ids, rebalance_col=pcol)
 
+    run_concurrently([lambda n=name, d=df: write_one(n, d) for name, df in partials.items()])
+
+
+def run_concurrently(actions: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them."""
+    if len(actions) == 1:
+        actions[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for done in [pool.submit(a) for a in actions]:
+            done.result()
+
 
 def read_mart_partials(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     return read_batches(spark, wh.mart(name))
