@@ -6,9 +6,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.functions import USER_SKETCH_LG_ENTRIES
 from clickmart.operators import marts
 from clickmart.plans.maintenance import read_mart
-from clickmart.sources.warehouse import Warehouse, read_raw_events, read_rejects
+from clickmart.sources.warehouse import (
+    Warehouse, read_raw_events, read_rejects, register_raw_table,
+)
 
 MART_NAMES = (marts.DAILY_SUMMARY_NAME, marts.CATEGORY_STATS.name, marts.BRAND_STATS.name,
               marts.CONVERSION_FUNNEL.name)
@@ -30,3 +33,45 @@ def register_warehouse(spark: SparkSession, wh: Warehouse, marts_present: bool =
 def run_sql(spark: SparkSession, text: str, params: dict[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL with named parameters (``:name`` markers), never by string pasting."""
     return spark.sql(text, args=params or {})
+
+
+def _current_rows(path: str) -> str:
+    """SQL for a batch table's current rows (each batch's latest commit)."""
+    return (f"SELECT f.* FROM parquet.`{path}/data` f LEFT SEMI JOIN ("
+            f"SELECT batch_id, max(write_id) AS write_id FROM parquet.`{path}/_commits` "
+            f"GROUP BY batch_id) c ON f.batch_id = c.batch_id AND f.write_id = c.write_id")
+
+
+def mart_view_sql(wh: Warehouse, name: str) -> str:
+    """A SELECT that merges a mart's partial rows, as readers should see them."""
+    rows = _current_rows(wh.mart(name))
+    if name == marts.DAILY_SUMMARY_NAME:
+        keys = ", ".join(marts.DAILY_SUMMARY_KEYS)
+        return (f"SELECT {keys}, CAST(sum(event_count) AS BIGINT) AS event_count, "
+                f"CAST(theta_sketch_estimate(theta_union_agg({marts.USERS_STATE}, "
+                f"{USER_SKETCH_LG_ENTRIES})) AS DOUBLE) AS unique_users "
+                f"FROM ({rows}) GROUP BY {keys}")
+    spec = {m.name: m for m in marts.SUMMED_MARTS}[name]
+    keys = ", ".join(spec.keys)
+    sums = [f"CAST(sum({m}) AS BIGINT) AS {m}" for m, _ in spec.counts]
+    if spec.revenue:
+        sums.append(f"CAST(sum({spec.revenue}) AS DOUBLE) AS {spec.revenue}")
+    label = [f"coalesce(min({spec.label}), '') AS {spec.label}"] if spec.label else []
+    nonzero = " OR ".join(f"sum({m}) <> 0" for m in spec.measures)
+    return (f"SELECT {keys}, {', '.join(label + sums)} FROM ({rows}) "
+            f"GROUP BY {keys} HAVING {nonzero}")
+
+
+def create_warehouse(spark: SparkSession, wh: Warehouse, raw_db: str = "dwh",
+                     marts_db: str = "marts") -> None:
+    """Create the two namespaces, the raw table and the merging mart views.
+
+    Safe to repeat: databases are created if missing, the raw table's
+    partitions are re-registered and the views are replaced.  Mart views read
+    every committed partial row and merge them in the query.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {marts_db}")
+    register_raw_table(spark, f"{raw_db}.raw_events", wh.raw)
+    for name in MART_NAMES:
+        spark.sql(f"CREATE OR REPLACE VIEW {marts_db}.{name} AS {mart_view_sql(wh, name)}")
