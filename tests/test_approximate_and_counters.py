@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from clickmart.plans import audit, wire
 from clickmart.sources.tables import read_table
-from tests.ingest_reference import classify
+from tests.plain_ingest import classify
 
 
 def _within_rank(sorted_vals, value, q):

@@ -9,7 +9,7 @@ from clickmart.operators import ingest
 from clickmart.schemas import RAW_EVENT_COLUMNS
 from clickmart.sources.tables import read_table
 from clickmart.testing import diff_rows
-from tests.ingest_reference import classify
+from tests.plain_ingest import classify
 
 COLUMNS = [c for c in RAW_EVENT_COLUMNS if c != "processed_at"]
 
@@ -35,7 +35,7 @@ def _utc(rows):
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_ingest_matches_reference(spark, data_root, which):
+def test_ingest_matches_plain_python(spark, data_root, which):
     tables_dir = os.path.join(data_root, which)
     kept, rejected = _expected(spark, tables_dir)
     clean, rej = ingest.ingest_events(read_table(spark, tables_dir, "wire_events"),

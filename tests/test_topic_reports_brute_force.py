@@ -8,7 +8,7 @@ from clickmart.operators import ingest
 from clickmart.plans import wire
 from clickmart.schemas import RAW_EVENT_COLUMNS
 from clickmart.sources.tables import read_table
-from tests.ingest_reference import _no_repeats, _Repeated, classify, parse_time
+from tests.plain_ingest import _no_repeats, _Repeated, classify, parse_time
 
 
 def _messages(spark, tables_dir):
