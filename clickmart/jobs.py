@@ -275,6 +275,10 @@ def events_sent_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    RATES_FROM, METRICS_TO)
 
 
+def stage_drop_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.stage_drop_ratio(_metrics(spark, tables_dir), RATES_FROM, METRICS_TO)
+
+
 def total_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.total_errors(_metrics(spark, tables_dir), METRICS_FROM, METRICS_TO)
 

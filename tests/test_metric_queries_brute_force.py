@@ -77,3 +77,21 @@ def test_total_errors_and_lag(spark, small_dir):
     lag = _latest_sums(_series(spark, small_dir, "vector_kafka_consumer_lag", ("host", "kafka_partition")))
     got = {r.ts.astimezone(timezone.utc): r.lag for r in jobs.consumer_lag(spark, small_dir).collect()}
     assert got == lag
+
+
+def test_stage_drop_ratio(spark, small_dir):
+    rec = _series(spark, small_dir, "vector_component_received_events_total", ("component_id", "host"))
+    sent = _series(spark, small_dir, "vector_component_sent_events_total", ("component_id", "host"))
+    want = {}
+    t = START + timedelta(minutes=1)
+    while t <= END:
+        for key in set(rec) & set(sent):
+            a, b = _rate(rec[key], t), _rate(sent[key], t)
+            if a is not None and b is not None:
+                want[key + (t,)] = (1 - b / a) if a > 0 else None
+        t += timedelta(seconds=15)
+    got = {(r.component_id, r.host, r.ts.astimezone(timezone.utc)): r.drop_ratio
+           for r in jobs.stage_drop_ratio(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or abs(got[k] - v) <= 1e-9
