@@ -188,17 +188,22 @@ FROM l GROUP BY metric, component_id, host, hr HAVING count(*) >= 2
 
 
 def stage_drop_ratio(samples: DataFrame, start: datetime | str, end: datetime | str,
+                     from_component: str = "kafka_source", to_component: str = "validate_events",
                      received_metric: str = "vector_component_received_events_total",
                      sent_metric: str = "vector_component_sent_events_total") -> DataFrame:
-    """Per stage, host and instant: received and sent rates and the share of
-    received events not sent on (filtered or failed); NULL when nothing arrived.
+    """Per host and instant: the rate of events received by ``from_component``,
+    the rate sent on by ``to_component``, and the share of received events
+    lost in between (filtered or failed); NULL when nothing arrived.
 
-    Both rates are computed as in ``counter_rate`` and joined on their keys;
-    instants where either rate is missing give no row.
+    Both rates are computed as in ``counter_rate`` and joined on host and
+    instant; instants where either rate is missing give no row.
     """
-    keys = ["component_id", "host", "ts"]
-    received = counter_rate(samples, received_metric, start, end).withColumnRenamed("rate", "received_rate")
-    sent = counter_rate(samples, sent_metric, start, end).withColumnRenamed("rate", "sent_rate")
+    keys = ["host", "ts"]
+    received = (counter_rate(samples.where(F.col("component_id") == from_component),
+                             received_metric, start, end)
+                .select(*keys, F.col("rate").alias("received_rate")))
+    sent = (counter_rate(samples.where(F.col("component_id") == to_component), sent_metric, start, end)
+            .select(*keys, F.col("rate").alias("sent_rate")))
     ratio = F.when(F.col("received_rate") > 0, 1 - F.col("sent_rate") / F.col("received_rate"))
     return received.join(sent, keys).select(*keys, "received_rate", "sent_rate",
                                             ratio.alias("drop_ratio"))

@@ -82,15 +82,18 @@ def test_total_errors_and_lag(spark, small_dir):
 def test_stage_drop_ratio(spark, small_dir):
     rec = _series(spark, small_dir, "vector_component_received_events_total", ("component_id", "host"))
     sent = _series(spark, small_dir, "vector_component_sent_events_total", ("component_id", "host"))
+    rec = {k[1]: v for k, v in rec.items() if k[0] == "kafka_source"}
+    sent = {k[1]: v for k, v in sent.items() if k[0] == "validate_events"}
     want = {}
     t = START + timedelta(minutes=1)
     while t <= END:
-        for key in set(rec) & set(sent):
-            a, b = _rate(rec[key], t), _rate(sent[key], t)
+        for host in set(rec) & set(sent):
+            a, b = _rate(rec[host], t), _rate(sent[host], t)
             if a is not None and b is not None:
-                want[key + (t,)] = (1 - b / a) if a > 0 else None
+                want[(host, t)] = (1 - b / a) if a > 0 else None
         t += timedelta(seconds=15)
-    got = {(r.component_id, r.host, r.ts.astimezone(timezone.utc)): r.drop_ratio
+    assert want
+    got = {(r.host, r.ts.astimezone(timezone.utc)): r.drop_ratio
            for r in jobs.stage_drop_ratio(spark, small_dir).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
