@@ -137,7 +137,8 @@ class IngestBatchWriter:
 def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
                       trigger: str = "5 seconds", dedupe_within: str | None = "1 hour",
                       writer: Callable[[DataFrame, int], None] | None = None,
-                      query_name: str | None = None) -> StreamingQuery:
+                      query_name: str | None = None,
+                      shuffle_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest stream.
 
     ``trigger`` is a processing-time interval, or ``"available-now"`` to
@@ -146,6 +147,9 @@ def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
     broker-time watermark passes it); ``None`` turns de-duplication off for
     sources that deliver each record once.  Progress is saved in
     ``checkpoint``, so a restart continues with the first unfinished batch.
+    ``shuffle_partitions`` sizes the stream's shuffles and its de-duplication
+    state (fixed by the checkpoint once the stream has run); the stream copies
+    the session's settings when it starts, so the session itself is unchanged.
     """
     messages = source
     if dedupe_within:
@@ -159,7 +163,15 @@ def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
         stream = stream.trigger(availableNow=True)
     else:
         stream = stream.trigger(processingTime=trigger)
-    return stream.start()
+    if shuffle_partitions is None:
+        return stream.start()
+    conf = source.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    try:
+        return stream.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_counter_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
