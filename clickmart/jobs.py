@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators import ingest, marts
 from clickmart.plans import activity, audit, maintenance, monitoring, wire
@@ -205,10 +207,19 @@ def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     and return the raw table's 16 columns."""
     wh = Warehouse(new_work_dir(spark, "ingest"))
     classified = ingest.classify_messages(ingest.distinct_messages(_wire(spark, tables_dir)))
-    run_concurrently([
-        lambda: write_raw_events(ingest.conform(classified), wh.raw, batch_id=0),
-        lambda: write_rejects(ingest.rejects(classified), wh.quarantine, batch_id=0),
-    ])
+    # One parse feeds both tables: the slim outcome rows are kept on disk
+    # (recomputed from the source if an executor is lost) for the two writes.
+    done = ingest.outcomes(classified).persist(StorageLevel.DISK_ONLY)
+    kept = done.where(F.col(ingest.REASON).isNull()).select(*RAW_EVENT_COLUMNS)
+    rejected = done.where(F.col(ingest.REASON).isNotNull()).select(
+        "topic", "partition", "offset", "payload", F.col(ingest.REASON).alias("reason"))
+    try:
+        run_concurrently([
+            lambda: write_raw_events(kept, wh.raw, batch_id=0),
+            lambda: write_rejects(rejected, wh.quarantine, batch_id=0),
+        ])
+    finally:
+        done.unpersist()
     return read_raw_events(spark, wh.raw).select(*RAW_EVENT_COLUMNS)
 
 

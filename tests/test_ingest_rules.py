@@ -44,3 +44,13 @@ def test_ingest_matches_plain_python(spark, data_root, which):
     assert diff_rows(_utc(got), kept) is None
     got_rej = [(r["topic"], r["partition"], r["offset"], r["reason"]) for r in rej.collect()]
     assert diff_rows(got_rej, rejected) is None
+
+
+def test_ingest_job_stores_the_kept_rows(spark, odd_dir):
+    from clickmart import jobs
+
+    clean, _ = ingest.ingest_events(read_table(spark, odd_dir, "wire_events"))
+    stored = jobs.ingest_events(spark, odd_dir)
+    got = [tuple(r[c] for c in COLUMNS) for r in stored.collect()]
+    want = [tuple(r[c] for c in COLUMNS) for r in clean.collect()]
+    assert diff_rows(got, want) is None
