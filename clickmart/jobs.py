@@ -363,6 +363,11 @@ def maintain_marts_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     return maintenance.read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)
 
 
+def mart_fragmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the marts batch by batch, then report how fragmented they are."""
+    return maintenance.mart_fragmentation(spark, _maintained(spark, tables_dir, "fragments"))
+
+
 def compact_category_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _maintained(spark, tables_dir, "compact")
     return maintenance.compact_mart(spark, wh, marts.CATEGORY_STATS.name)

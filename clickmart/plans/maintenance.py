@@ -314,3 +314,23 @@ UNION ALL SELECT 'category_stats', c.d, CAST(c.n AS BIGINT), CAST(r.cat_rows AS
 UNION ALL SELECT 'brand_stats', b.d, CAST(b.n AS BIGINT), CAST(r.brand_rows AS BIGINT) FROM brand b JOIN raw r USING (d)
 UNION ALL SELECT 'conversion_funnel', f.d, CAST(f.n AS BIGINT), CAST(r.all_rows AS BIGINT) FROM funnel f JOIN raw r USING (d)
 """
+
+
+def mart_fragmentation(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per mart and storage period: committed partial rows, batches that wrote
+    them, and rows after merging; a high ratio says compaction will pay."""
+    out = None
+    for name in (marts.DAILY_SUMMARY_NAME, *[m.name for m in marts.SUMMED_MARTS]):
+        hourly = name == marts.CONVERSION_FUNNEL.name
+        bucket = F.to_date("event_hour") if hourly else F.trunc("event_date", "month")
+        partials = read_mart_partials(spark, wh, name).withColumn("period_start", bucket)
+        per = partials.groupBy("period_start").agg(
+            F.count(F.lit(1)).alias("partial_rows"), F.count_distinct("batch_id").alias("batches"))
+        merged = (read_mart(spark, wh, name).withColumn("period_start", bucket)
+                  .groupBy("period_start").agg(F.count(F.lit(1)).alias("merged_rows")))
+        rows = (per.join(merged, "period_start", "left")
+                .select(F.lit(name).alias("mart"), "period_start", "partial_rows", "batches",
+                        F.coalesce(F.col("merged_rows"), F.lit(0)).alias("merged_rows")))
+        out = rows if out is None else out.unionByName(rows)
+    return out.withColumn("rows_per_merged_row",
+                          F.when(F.col("merged_rows") > 0, F.col("partial_rows") / F.col("merged_rows")))
