@@ -35,15 +35,16 @@ BATCH_ID = "batch_id"
 MAX_BROADCAST_COMMITS = 5_000_000
 
 
-def new_write_id() -> str:
-    """Sortable and unique: nanoseconds since the epoch, then a random suffix."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_write_id() -> int:
+    """Increasing and unique: microseconds since the epoch times 1000 plus a
+    random 0-999, a BIGINT so the latest write per batch is a hash aggregate."""
+    return (time.time_ns() // 1000) * 1000 + uuid.uuid4().int % 1000
 
 
 def write_batches(df: DataFrame, path: str, partition_cols: list[str],
                   batch_ids: list[int] | DataFrame | None = None, sort_cols: list[str] | None = None,
                   rebalance_col: str | None = None,
-                  layout: Callable[[DataFrame], DataFrame] | None = None) -> str:
+                  layout: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Append rows (which carry ``batch_id``) and commit their batches.
 
     ``batch_ids`` names the batches this write replaces even if it holds no
@@ -52,7 +53,7 @@ def write_batches(df: DataFrame, path: str, partition_cols: list[str],
     write (for example range partitioning and sorting).
     """
     write_id = new_write_id()
-    rows = df.withColumn(WRITE_ID, F.lit(write_id))
+    rows = df.withColumn(WRITE_ID, F.lit(write_id).cast("bigint"))
     if layout:
         rows = layout(rows)
     if rebalance_col:
@@ -67,14 +68,14 @@ def write_batches(df: DataFrame, path: str, partition_cols: list[str],
         commits = spark.createDataFrame([(int(b),) for b in batch_ids], f"{BATCH_ID} bigint")
     else:
         commits = df.select(F.col(BATCH_ID).cast("bigint")).distinct()
-    (commits.withColumn(WRITE_ID, F.lit(write_id)).coalesce(1)
+    (commits.withColumn(WRITE_ID, F.lit(write_id).cast("bigint")).coalesce(1)
      .write.mode("append").parquet(f"{path}/_commits"))
     return write_id
 
 
 def latest_writes(spark: SparkSession, path: str) -> DataFrame:
     """The current write of every committed batch."""
-    return (spark.read.schema(f"{BATCH_ID} bigint, {WRITE_ID} string").parquet(f"{path}/_commits")
+    return (spark.read.schema(f"{BATCH_ID} bigint, {WRITE_ID} bigint").parquet(f"{path}/_commits")
             .groupBy(BATCH_ID).agg(F.max(WRITE_ID).alias(WRITE_ID)))
 
 

@@ -71,7 +71,7 @@ RAW_TABLE_SCHEMA = T.StructType(list(LOADED_EVENT_SCHEMA.fields)
                                 + [T.StructField("event_date", T.DateType(), True)])
 _RAW_FILE_SCHEMA = ", ".join(
     [f"`{f.name}` {f.dataType.simpleString()}" for f in LOADED_EVENT_SCHEMA.fields]
-    + ["write_id string", "event_date date"])
+    + ["write_id bigint", "event_date date"])
 
 
 def write_raw_events(events: DataFrame, path: str, batch_id: int | None = None) -> None:

@@ -43,7 +43,7 @@ def test_uncommitted_write_is_invisible(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "batch_id bigint, v string")
     write_batches(df, path, [])
     # Files written without a commit, as after a crash before the commit step.
-    df.withColumn("write_id", F.lit("99999999999999999999-crashed")).write.mode("append").parquet(f"{path}/data")
+    df.withColumn("write_id", F.lit(9_000_000_000_000_000_000)).write.mode("append").parquet(f"{path}/data")
     assert sorted(tuple(r) for r in read_batches(spark, path).collect()) == [(1, "a"), (2, "b")]
 
 
