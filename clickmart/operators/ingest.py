@@ -248,6 +248,6 @@ def tap_lines(clean: DataFrame) -> DataFrame:
     return clean.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "true"}).alias("line"))
 
 
-def payload_keys(classified: DataFrame) -> Column:
-    """Top-level key names of a decoded object (NULL for rejects at decode)."""
+def payload_keys() -> Column:
+    """Top-level key names of a decoded object (NULL when the value is not one)."""
     return F.map_keys(F.try_variant_get(F.col(DOC), "$", "map<string,variant>"))

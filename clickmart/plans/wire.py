@@ -21,7 +21,7 @@ from clickmart.schemas import RAW_EVENT_COLUMNS
 def unexpected_payload_keys(wire: DataFrame) -> DataFrame:
     """Top-level payload keys the raw table does not store, with message counts."""
     decoded = classify_messages(distinct_messages(wire)).where(F.col(DOC).isNotNull())
-    keys = decoded.select(F.explode(payload_keys(decoded)).alias("key_name"))
+    keys = decoded.select(F.explode(payload_keys()).alias("key_name"))
     return (keys.where(~F.col("key_name").isin(*RAW_EVENT_COLUMNS))
             .groupBy("key_name").agg(F.count(F.lit(1)).alias("messages")))
 
