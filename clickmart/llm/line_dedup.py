@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.columns import computed_once, row_identity
 from clickmart.llm.storage import free_name, join_counted, stored
 
 WINDOW_LINES = 3
@@ -30,14 +31,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     stays.  Where a window overlaps its own first occurrence, only the lines
     after that are removed, so a line said ten times stays three times.  Texts
     of fewer than three filled lines, nulls and all other columns are unchanged.
-    Repeated rows are repeats like any other.  With ``removed``, a column of that
-    name says how many lines went.
+    Rows with equal id and text count as one document and are treated alike.
+    With ``removed``, a column of that name says how many lines went.
     """
-    key = free_name(docs, "row_key")
-    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "documents")
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    keys = [free_name(docs, "row_h1"), free_name(docs, "row_h2")]
+    identity = [h.alias(k) for h, k in zip(row_identity(id_col, text_col), keys)]
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), *identity)
     # Each filled line with the two after it: the array beside itself, moved by one and two.
-    lines = rows.select(place.alias("doc"), _filled_lines(F.col(text_col)).alias("lines"))
+    lines = docs.select(place.alias("doc"), _filled_lines(F.col(text_col)).alias("lines"))
     lines = lines.where(F.size("lines") >= WINDOW_LINES)
     count = F.size("lines")
     moved = [F.slice("lines", F.lit(i + 1), count - (WINDOW_LINES - 1)).alias(f"l{i}") for i in range(WINDOW_LINES)]
@@ -50,16 +51,17 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
         .where("n > 1"), "repeats")
     later = join_counted(windows, found, ["h1", "h2"], windows.count())
-    later = later.where((F.col("doc") != F.col("first.doc")) | (F.col("at") != F.col("first.at")))
     same = F.col("doc") == F.col("first.doc")
+    later = later.where(~same | (F.col("at") != F.col("first.at")))
     covered = F.array(*[F.when(~same | (F.col("at") + i > F.col("first.at") + WINDOW_LINES - 1), F.col(f"n{i}"))
                         for i in range(WINDOW_LINES)])
-    cut = (later.select(F.col("doc.key").alias(key), F.explode(covered).alias("line")).where("line is not null")
-           .groupBy(key).agg(F.collect_set("line").alias("lines")))
-    gone = free_name(rows, "gone_lines")
-    joined = rows.join(cut.withColumnRenamed("lines", gone), key, "left")
-    kept = F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains(F.col(gone), i))
-    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    gone = free_name(docs, "gone_lines")
+    cut = (later.select(*[F.col(f"doc.{k}") for k in keys], F.explode(covered).alias("line")).where("line is not null")
+           .groupBy(*keys).agg(F.collect_set("line").alias(gone)))
+    joined = docs.select("*", *identity).join(cut, keys, "left")
+    kept = computed_once(F.split(F.col(text_col), "\n", -1), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)), lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(kept)
     out = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     if removed:
         out.append(F.coalesce(F.size(gone), F.lit(0)).alias(removed))

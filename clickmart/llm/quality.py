@@ -9,11 +9,11 @@ judged by the probability that follows from all votes together.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.columns import computed_once
 from clickmart.llm.storage import free_name, stored
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -30,11 +30,6 @@ START_VOTES = {GOOD: {GOOD: 0.99, BAD: 0.01}, BAD: {GOOD: 0.7, BAD: 0.3}}
 IMAGINED = 20
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _count(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
@@ -43,17 +38,17 @@ def _repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more."""
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        places = _let(placed, lambda s: F.transform(
+        places = computed_once(placed, lambda s: F.transform(
             F.filter(s, lambda e, k: (F.get(s, k - 1)["h"] == e["h"]) | (F.coalesce(F.get(s, k + 1)["h"] == e["h"], F.lit(False)))),
             lambda e: e["i"]))
         # Windows overlap: each adds three words, or as many as lie before the next one.
-        return _let(F.sort_array(places), lambda p: F.aggregate(
+        return computed_once(F.sort_array(places), lambda p: F.aggregate(
             F.transform(p, lambda at, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - at, F.lit(3)))),
             F.lit(0), lambda total, n: total + n))
 
     hashes = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
                          lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+    return computed_once(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
 
 
 def text_figures(text: Column) -> dict[str, Column]:
@@ -64,9 +59,9 @@ def text_figures(text: Column) -> dict[str, Column]:
     # A line has a word if anything is left of it without white space.
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.translate(line, SPACE, "") != "")
     return {
-        "words": _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+        "words": computed_once(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                 _repeated_words(w).cast("long").alias("n_repeat_words"))),
-        "lines": _let(lines, lambda x: F.struct(
+        "lines": computed_once(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))),
         "word_chars": F.length(F.translate(text, SPACE, "")).cast("long"),

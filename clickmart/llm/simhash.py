@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.columns import row_identity
 from clickmart.llm.components import connected_components
-from clickmart.llm.storage import free_name, stored
+from clickmart.llm.storage import free_name, join_counted, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -215,14 +216,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise TypeError("the id column must be an integer")
     ids = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = stored(add_fingerprints(ids, "text", shingle_words, "print"), "fingerprints")
-    first = prints.groupBy("print").agg(F.min("id").alias("first_id"))
+    first = stored(prints.groupBy("print").agg(F.min("id").alias("first_id"), F.count("*").alias("n")), "fingerprints")
     roots = connected_components(fingerprint_links(first.select("print"), max_bits))
     placed = stored(
         first.join(roots, first["print"] == roots["node"], "left")
-        .select(first["print"], F.coalesce("root", "print").alias("root"), "first_id"), "groups")
+        .select(first["print"], F.coalesce("root", "print").alias("root"), "first_id", "n"), "groups")
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(placed.join(smallest, "root").select("print", "component_id"), "groups")
-    return (prints.join(groups, "print")
+    groups = stored(placed.join(smallest, "root").select("print", "component_id", "n"), "groups")
+    return (join_counted(prints, groups, ["print"], prints.count())
             .select(F.col("id").alias(id_col), _hex(F.col("print")).alias("fingerprint"), "component_id"))
 
 
@@ -235,18 +236,17 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each near-duplicate group, all columns unchanged.
 
     The row with the smallest id stays; among rows that share it, and in groups
-    without any id, the first by content.
+    without any id, the first by a hash of the content.
     """
-    key, place = free_name(docs, "row_key"), free_name(docs, "row_place")
-    # Rows are told apart by a number given once: ids may repeat or be null.
-    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "documents")
-    ordered = rows.select(F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
-                                   F.xxhash64(F.col(text_col)).alias("content"), F.col(key).alias("key")).alias("place"),
-                          F.col(text_col).alias("text"))
-    prints = stored(add_fingerprints(ordered, "text", shingle_words, "print"), "fingerprints")
+    keys = [free_name(docs, "row_h1"), free_name(docs, "row_h2")]
+    identity = [h.alias(k) for h, k in zip(row_identity(id_col, text_col), keys)]
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), *identity)
+    prints = stored(add_fingerprints(docs.select(place.alias("place"), F.col(text_col).alias("text")), "text",
+                                     shingle_words, "print"), "fingerprints")
     first = prints.groupBy("print").agg(F.min("place").alias("place"))
     roots = connected_components(fingerprint_links(first.select("print"), max_bits))
     kept = (first.join(roots, first["print"] == roots["node"], "left")
-            .groupBy(F.coalesce("root", "print")).agg(F.min("place").alias(place))
-            .select(F.col(f"{place}.key").alias(key)))
-    return rows.join(kept, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+            .groupBy(F.coalesce("root", "print")).agg(F.min("place").alias("place"))
+            .select(*[f"place.{k}" for k in keys]))
+    # Rows with equal id and text are still together after the join.
+    return docs.select("*", *identity).join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
