@@ -332,11 +332,10 @@ def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expire_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw table, apply 90-day retention to it, return what it holds."""
-    work = new_work_dir(spark, "expire")
-    wh = Warehouse(work)
+    wh = Warehouse(new_work_dir(spark, "expire"))
     table = _table_name("raw_events")
     maintenance.load_raw_events(spark, _stored(spark, tables_dir), wh.raw, table=table)
-    kept = maintenance.expire_raw_table(spark, table, work, RAW_RETENTION_AS_OF)
+    kept = maintenance.expire_raw_table(spark, table, wh.raw, RAW_RETENTION_AS_OF)
     return kept.select(*LOADED_EVENT_COLUMNS)
 
 

@@ -5,7 +5,7 @@ must hold ``event_type``, ``user_id`` and ``timestamp`` (an explicit null
 counts as present); ``event_type`` must be a string; ``timestamp`` must be
 ISO-8601 text (date, ``T`` or space, ``hh:mm:ss``, optional fraction,
 optional ``Z`` or ``+hh:mm``/``-hh:mm``; no zone means UTC); and a present,
-non-null ``price`` must be a JSON number or numeric text.  A failing message
+non-null ``price`` must be a finite JSON number or numeric text.  A failing message
 gets the first reason that applies, in that order: ``bad_json``,
 ``missing_field``, ``bad_event_type``, ``bad_timestamp``, ``bad_price``.
 
@@ -34,7 +34,7 @@ from clickmart.schemas import MESSAGE_ID, RAW_EVENT_COLUMNS
 
 # ISO-8601 date-time text accepted as an event time.
 ISO_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 # Text accepted as a numeric price.
 NUMERIC_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Variant types that are JSON numbers.
@@ -68,8 +68,12 @@ def is_json_null(key: str) -> Column:
 
 
 def text_field(key: str) -> Column:
-    """A field as text: strings as is, numbers and booleans as their JSON text."""
-    return F.try_variant_get(field(key), "$", "string")
+    """A field as text: strings as is, numbers and booleans as their JSON text.
+    Whole numbers written with an exponent are spelled out."""
+    whole = F.try_variant_get(field(key), "$", "decimal(38,0)")
+    number = F.try_variant_get(field(key), "$", "double")
+    spelled = (F.schema_of_variant(field(key)) == F.lit("DOUBLE")) & (whole.cast("double") == number)
+    return F.when(spelled, whole.cast("string")).otherwise(F.try_variant_get(field(key), "$", "string"))
 
 
 def evaluated_once(c: Column) -> Column:
@@ -96,8 +100,14 @@ def decode_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
     expressions read its result instead of repeating it.
     """
     raw = F.col(value_col)
-    parse = F.try_parse_json(F.when(F.is_valid_utf8(raw), raw.cast("string")))
+    # A parser stops after the first value, so the payload is put into an array
+    # before its own hash: only a single JSON value leaves the hash in second place.
+    mark = F.xxhash64(raw)
+    parse = F.try_parse_json(F.when(F.is_valid_utf8(raw), F.concat(
+        F.lit("["), raw.cast("string"), F.lit(","), mark.cast("string"), F.lit("]"))))
     parsed = wire.withColumn("_parsed", evaluated_once(parse))
+    parsed = parsed.withColumn("_parsed", evaluated_once(F.when(
+        F.try_variant_get("_parsed", "$[1]", "bigint") == mark, F.try_variant_get("_parsed", "$[0]", "variant"))))
     is_object = F.schema_of_variant(F.col("_parsed")).startswith("OBJECT")
     doc = (parsed.withColumn(PAYLOAD, F.make_valid_utf8(raw).cast("string"))
            .withColumn(DOC, F.when(is_object, F.col("_parsed"))).drop("_parsed"))
@@ -126,8 +136,10 @@ def event_time() -> Column:
 def _price_ok() -> Column:
     kind = F.schema_of_variant(field("price"))
     numeric_text = (kind == F.lit("STRING")) & text_field("price").rlike(NUMERIC_TEXT_PATTERN)
-    return (~has("price") | (kind == F.lit("VOID")) | kind.rlike(_NUMBER_TYPE_PATTERN)
-            | numeric_text)
+    # A number too large for a double would spoil every sum it enters.
+    finite = F.abs(F.trim(text_field("price")).try_cast("double")) < F.lit(float("inf"))
+    return (~has("price") | (kind == F.lit("VOID"))
+            | ((kind.rlike(_NUMBER_TYPE_PATTERN) | numeric_text) & finite))
 
 
 def reject_reason() -> Column:

@@ -7,8 +7,7 @@ left for the operator's storage lifecycle rules.
 
 from __future__ import annotations
 
-import uuid
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,12 @@ from pyspark.sql import functions as F
 from clickmart.functions import event_date
 from clickmart.operators import marts
 from clickmart.schemas import LOADED_EVENT_COLUMNS
-from clickmart.sources.batch_table import write_batches
+from clickmart.sources.batch_table import (
+    BATCH_ID, WRITE_ID, latest_writes, new_write_id, path_exists, read_batches, write_batches,
+)
 from clickmart.sources.warehouse import (
-    RAW_SORT_KEYS, Warehouse, mart_partials, merged_mart, read_mart_partials,
-    read_raw_events, register_raw_table, write_mart_partials, write_raw_events,
+    RAW_SORT_KEYS, Warehouse, ensure_mart, mart_partials, read_mart_partials, read_raw_events,
+    record_retention, register_raw_table, write_mart_partials, write_raw_events,
 )
 
 
@@ -87,30 +88,24 @@ def expiry_counts(events: DataFrame, as_of: datetime | str, days: int = 90) -> D
         F.count_if(~retained("timestamp", as_of, days)).alias("expiring"))
 
 
-def expire_raw_table(spark: SparkSession, table: str, work_dir: str, as_of: datetime | str,
+def expire_raw_table(spark: SparkSession, table: str, path: str, as_of: datetime | str,
                      days: int = 90) -> DataFrame:
-    """Apply retention to a registered raw table and return what it holds after.
+    """Apply retention to the raw table at ``path``, registered as ``table``.
 
-    Wholly expired day partitions are dropped from the table's file listing
-    (the table is external, so this only changes metadata).  The boundary day
-    is rewritten with its surviving rows into a new folder and its partition
-    is pointed there.  Marts are not touched: their totals keep expired days.
+    The limit is recorded with the table, so every reader leaves out older rows
+    from then on, also when they are loaded again.  Day partitions that lie
+    wholly before it are dropped from the table's file listing.  Marts are not
+    touched: their totals keep expired days.  Returns what the table holds.
     """
     files = f"{table}_files"
     cutoff = _as_datetime(as_of) - timedelta(days=days)
-    boundary = cutoff.date()
-    days_held = [date.fromisoformat(r[0].split("=", 1)[1])
-                 for r in spark.sql(f"SHOW PARTITIONS {files}").collect()]
-    for day in days_held:
-        if day < boundary:
-            spark.sql(f"ALTER TABLE {files} DROP IF EXISTS PARTITION (event_date='{day.isoformat()}')")
-    if boundary in days_held:
-        kept = (spark.table(files).where(F.col("event_date") == F.lit(boundary))
-                .where(retained("timestamp", as_of, days)).drop("event_date"))
-        new_dir = f"{work_dir}/retention-{uuid.uuid4().hex[:8]}/event_date={boundary.isoformat()}"
-        kept.write.mode("errorifexists").parquet(new_dir)
-        spark.sql(f"ALTER TABLE {files} PARTITION (event_date='{boundary.isoformat()}') "
-                  f"SET LOCATION '{new_dir}'")
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=timezone.utc)
+    record_retention(spark, path, cutoff)
+    for row in spark.sql(f"SHOW PARTITIONS {files}").collect():
+        day = row[0].split("=", 1)[1]
+        if date.fromisoformat(day) < cutoff.date():
+            spark.sql(f"ALTER TABLE {files} DROP IF EXISTS PARTITION (event_date='{day}')")
     spark.catalog.refreshTable(files)
     return spark.table(table)
 
@@ -155,33 +150,43 @@ def maintain_marts(events: DataFrame, wh: Warehouse) -> None:
         batch_ids.unpersist()
 
 
-_POINTER = "_compactions"
+_PAIR = [BATCH_ID, WRITE_ID]
 
 
 def compact_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """Merge a mart's committed partial rows into one row per key, write them
     as a new compacted copy, then record it; return the merged rows.
 
-    Batches committed after the compaction started are not in the copy and
-    stay as partial rows, so nothing is lost; readers use ``read_mart``.
+    The copy names the writes it holds.  Whatever is committed later, with
+    whatever batch id, stays as partial rows that readers add.
     """
-    partials = read_mart_partials(spark, wh, name)
-    upto = partials.agg(F.max("batch_id")).first()[0]
-    base = _compacted_base(spark, wh, name)
-    pending = partials.where(F.col("batch_id") <= upto)
-    if base is not None:
-        base_df, base_upto = base
-        pending = partials.where((F.col("batch_id") > base_upto) & (F.col("batch_id") <= upto))
-        rows = _merge_rows(base_df.unionByName(_drop_partition_cols(pending), allowMissingColumns=True), name)
-    else:
-        rows = _merge_rows(_drop_partition_cols(pending), name)
-    version = f"{wh.mart(name)}{_POINTER}/upto={upto}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(f"{version}/data")
-    spark.createDataFrame([(int(upto), f"{version}/data")], "upto bigint, path string") \
-        .coalesce(1).write.mode("append").json(f"{wh.mart(name)}{_POINTER}/index")
+    root = f"{wh.mart(name)}/_compactions"
+    made = new_write_id()
+    latest_writes(spark, wh.mart(name)).write.parquet(f"{root}/{made}/merged")
+    merged = spark.read.parquet(f"{root}/{made}/merged")
+    partials = read_batches(spark, wh.mart(name), keep_write_id=True).join(merged, _PAIR, "left_semi")
+    _merge_rows(_drop_partition_cols(partials), name).write.parquet(f"{root}/{made}/data")
+    spark.createDataFrame([(made,)], "made bigint").coalesce(1).write.mode("append").parquet(f"{root}/index")
     return read_mart(spark, wh, name)
 
 
+def _copy_and_rest(spark: SparkSession, wh: Warehouse, name: str) -> tuple[DataFrame | None, DataFrame]:
+    """The latest compacted copy, if it is still right, and the partial rows it lacks.
+
+    A batch that was written again makes the copy wrong; then all partial rows
+    are merged anew until the next compaction.
+    """
+    root = f"{wh.mart(name)}/_compactions"
+    partials = read_batches(spark, wh.mart(name), keep_write_id=True)
+    if not path_exists(spark, f"{root}/index"):
+        return None, partials
+    made = spark.read.parquet(f"{root}/index").agg(F.max("made")).first()[0]
+    merged = spark.read.parquet(f"{root}/{made}/merged")
+    if not merged.join(latest_writes(spark, wh.mart(name)), _PAIR, "left_anti").isEmpty():
+        return None, partials
+    return spark.read.parquet(f"{root}/{made}/data"), partials.join(merged, _PAIR, "left_anti")
+
+
 def _drop_partition_cols(df: DataFrame) -> DataFrame:
     return df.drop("batch_id", "event_month", "event_day", "write_id")
 
@@ -194,26 +199,11 @@ def _merge_rows(rows: DataFrame, name: str) -> DataFrame:
     return marts.merge_mart(rows, spec)
 
 
-def _compacted_base(spark: SparkSession, wh: Warehouse, name: str):
-    index_path = f"{wh.mart(name)}{_POINTER}/index"
-    try:
-        latest = spark.read.schema("upto bigint, path string").json(index_path) \
-            .orderBy(F.col("upto").desc()).first()
-    except Exception:
-        return None
-    if latest is None:
-        return None
-    return spark.read.parquet(latest["path"]), latest["upto"]
-
-
 def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A mart as readers see it: latest compacted copy plus newer partial rows, merged."""
-    base = _compacted_base(spark, wh, name)
-    if base is None:
-        return merged_mart(spark, wh, name)
-    base_df, upto = base
-    newer = _drop_partition_cols(read_mart_partials(spark, wh, name).where(F.col("batch_id") > upto))
-    rows = _merge_rows(base_df.unionByName(newer, allowMissingColumns=True), name)
+    """A mart as readers see it: the compacted copy plus newer partial rows, merged."""
+    copy, rest = _copy_and_rest(spark, wh, name)
+    rest = _drop_partition_cols(rest)
+    rows = _merge_rows(rest if copy is None else copy.unionByName(rest, allowMissingColumns=True), name)
     if name == marts.DAILY_SUMMARY_NAME:
         return marts.estimate_daily_summary(rows)
     spec = {s.name: s for s in marts.SUMMED_MARTS}[name]
@@ -222,43 +212,42 @@ def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 
 def backfill_marts(spark: SparkSession, events: DataFrame, wh: Warehouse,
                    first_day: date | str, last_day: date | str) -> DataFrame:
-    """Rebuild all four marts for [first_day, last_day] from raw rows.
-
-    Rebuilt rows go to day-partitioned tables under ``backfill/`` with
-    dynamic partition overwrite, so only the affected days are replaced and
-    running it twice gives the same tables.  Returns, per (mart, day), the
-    merged rows kept (all-zero rows dropped) and the raw rows each mart grouped.
+    """Replace the content of all four marts for [first_day, last_day] by what
+    ``events`` (raw rows with their ``batch_id``) give for those days.
+
+    Every batch with rows in these days, before or now, is written again: its
+    partial rows for other days as they are, those for these days rebuilt.  So
+    running it twice gives the same marts, and a day without events becomes
+    empty.  Returns, per (mart, day), the merged rows and the raw rows each
+    mart grouped.
     """
     lo = first_day if isinstance(first_day, date) else date.fromisoformat(first_day)
     hi = last_day if isinstance(last_day, date) else date.fromisoformat(last_day)
     d = event_date()
-    in_range = events.where((d >= F.lit(lo)) & (d <= F.lit(hi)))
-    built = {marts.DAILY_SUMMARY_NAME: marts.daily_summary_states(in_range)}
-    for spec in marts.SUMMED_MARTS:
-        built[spec.name] = marts.merge_mart(marts.build_mart(in_range, spec), spec)
-    for name, df in built.items():
-        day = F.to_date("event_hour") if name == marts.CONVERSION_FUNNEL.name else F.col("event_date")
-        (df.withColumn("day", day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{wh.root}/backfill/{name}"))
-    summaries = []
+    # The range on the time itself is what reaches the file reader.
+    in_range = events.where((F.col("timestamp") >= _ts(lo.isoformat())) & (
+        F.col("timestamp") < _ts((hi + timedelta(days=1)).isoformat())))
     raw_counts = in_range.groupBy(d.alias("event_date")).agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(F.col("category_id").isNotNull()).alias("category_rows"),
         F.count_if(F.col("brand").isNotNull()).alias("brand_rows"))
-    event_col = {marts.DAILY_SUMMARY_NAME: "all_rows", marts.CONVERSION_FUNNEL.name: "all_rows",
-                 marts.CATEGORY_STATS.name: "category_rows", marts.BRAND_STATS.name: "brand_rows"}
-    for name in built:
-        stored = spark.read.parquet(f"{wh.root}/backfill/{name}") \
-            .where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-        per_day = stored.groupBy(F.col("day").alias("event_date")).agg(F.count(F.lit(1)).alias("rows"))
-        summaries.append(
-            per_day.join(raw_counts.select("event_date", F.col(event_col[name]).alias("events")),
-                         "event_date", "left")
-            .select(F.lit(name).alias("mart"), "event_date", "rows",
-                    F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
+    grouped = {marts.DAILY_SUMMARY_NAME: "all_rows", marts.CONVERSION_FUNNEL.name: "all_rows",
+               marts.CATEGORY_STATS.name: "category_rows", marts.BRAND_STATS.name: "brand_rows"}
+    out = None
+    for name, rebuilt in mart_partials(in_range).items():
+        ensure_mart(spark, wh, name)
+        day = F.to_date("event_hour") if name == marts.CONVERSION_FUNNEL.name else F.col("event_date")
+        held = read_mart_partials(spark, wh, name)
+        inside = day.between(F.lit(lo), F.lit(hi))
+        batches = held.where(inside).select(BATCH_ID).union(in_range.select(BATCH_ID)).distinct()
+        others = held.where(~inside).join(batches, BATCH_ID, "left_semi").drop("event_month", "event_day")
+        write_mart_partials({name: others.unionByName(rebuilt)}, wh, batch_ids=batches)
+        per_day = (read_mart(spark, wh, name).where(inside)
+                   .groupBy(day.alias("event_date")).agg(F.count(F.lit(1)).alias("rows")))
+        part = (per_day.join(raw_counts.select("event_date", F.col(grouped[name]).alias("events")), "event_date", "left")
+                .select(F.lit(name).alias("mart"), "event_date", "rows",
+                        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -317,13 +306,13 @@ UNION ALL SELECT 'conversion_funnel', f.d, CAST(f.n AS BIGINT), CAST(r.all_rows
 
 
 def mart_fragmentation(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Per mart and storage period: committed partial rows, batches that wrote
-    them, and rows after merging; a high ratio says compaction will pay."""
+    """Per mart and storage period: partial rows not compacted yet, batches that
+    wrote them, and rows after merging; a high ratio says compaction will pay."""
     out = None
     for name in (marts.DAILY_SUMMARY_NAME, *[m.name for m in marts.SUMMED_MARTS]):
         hourly = name == marts.CONVERSION_FUNNEL.name
         bucket = F.to_date("event_hour") if hourly else F.trunc("event_date", "month")
-        partials = read_mart_partials(spark, wh, name).withColumn("period_start", bucket)
+        partials = _copy_and_rest(spark, wh, name)[1].withColumn("period_start", bucket)
         per = partials.groupBy("period_start").agg(
             F.count(F.lit(1)).alias("partial_rows"), F.count_distinct("batch_id").alias("batches"))
         merged = (read_mart(spark, wh, name).withColumn("period_start", bucket)

@@ -47,6 +47,14 @@ def _deltas(order_window: Window) -> tuple[Column, Column]:
     return delta, reset
 
 
+def _in_reach(samples: DataFrame, metric: str, start: datetime | str, end: datetime | str,
+              back_s: int) -> DataFrame:
+    """Samples that any instant in [start, end] looks back to; the reader skips all others."""
+    ts = F.col("ts")
+    return samples.where((F.col("metric") == metric) & (ts >= _ts(start) - F.expr(f"INTERVAL {back_s} SECONDS"))
+                         & (ts <= _ts(end)))
+
+
 def counter_rate(samples: DataFrame, metric: str, start: datetime | str, end: datetime | str,
                  step_s: int = 15, range_s: int = 60,
                  series: tuple[str, ...] = ("component_id", "host")) -> DataFrame:
@@ -58,7 +66,7 @@ def counter_rate(samples: DataFrame, metric: str, start: datetime | str, end: da
     computed (edges capped at the zero crossing, long edges replaced by half
     the mean sample gap).  Fewer than two samples give no row.
     """
-    s = samples.where(F.col("metric") == metric).select(*series, "ts", "value")
+    s = _in_reach(samples, metric, start, end, range_s).select(*series, "ts", "value")
     # Sample at ts is in the range of instants t with ts < t <= ts + range_s.
     t = F.explode(F.sequence(_grid_after(F.col("ts"), step_s, inclusive=False),
                              F.col("ts") + F.expr(f"INTERVAL {range_s} SECONDS"),
@@ -92,7 +100,7 @@ def latest_values(samples: DataFrame, metric: str, series: tuple[str, ...],
                   lookback_s: int = 300) -> DataFrame:
     """Each series' newest value at every grid instant t, from samples in
     (t - lookback_s, t]; series without one are left out."""
-    s = samples.where(F.col("metric") == metric).select(*series, "ts", "value")
+    s = _in_reach(samples, metric, start, end, lookback_s).select(*series, "ts", "value")
     # Sample at ts is the candidate for instants ts <= t < ts + lookback_s.
     t = F.explode(F.sequence(_grid_after(F.col("ts"), step_s, inclusive=True),
                              F.col("ts") + F.expr(f"INTERVAL {lookback_s} SECONDS")

@@ -41,6 +41,12 @@ def new_write_id() -> int:
     return (time.time_ns() // 1000) * 1000 + uuid.uuid4().int % 1000
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_batches(df: DataFrame, path: str, partition_cols: list[str],
                   batch_ids: list[int] | DataFrame | None = None, sort_cols: list[str] | None = None,
                   rebalance_col: str | None = None,
@@ -80,8 +86,8 @@ def latest_writes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None,
-                 where: Column | None = None) -> DataFrame:
-    """Rows of each batch's latest committed write (``write_id`` dropped).
+                 where: Column | None = None, keep_write_id: bool = False) -> DataFrame:
+    """Rows of each batch's latest committed write (without ``write_id`` unless kept).
 
     ``where`` is applied before the commit filter, so partition and Parquet
     filters still prune the scan.
@@ -95,4 +101,4 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None,
     current = latest_writes(spark, path)
     kept = lookup_join(data, current, [BATCH_ID, WRITE_ID], how="left_semi",
                        max_rows=MAX_BROADCAST_COMMITS)
-    return kept.drop(WRITE_ID)
+    return kept if keep_write_id else kept.drop(WRITE_ID)

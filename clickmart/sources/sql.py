@@ -10,7 +10,7 @@ from clickmart.functions import USER_SKETCH_LG_ENTRIES
 from clickmart.operators import marts
 from clickmart.plans.maintenance import read_mart
 from clickmart.sources.warehouse import (
-    Warehouse, read_raw_events, read_rejects, register_raw_table,
+    Warehouse, ensure_mart, read_raw_events, read_rejects, register_raw_table,
 )
 
 MART_NAMES = (marts.DAILY_SUMMARY_NAME, marts.CATEGORY_STATS.name, marts.BRAND_STATS.name,
@@ -67,11 +67,13 @@ def create_warehouse(spark: SparkSession, wh: Warehouse, raw_db: str = "dwh",
     """Create the two namespaces, the raw table and the merging mart views.
 
     Safe to repeat: databases are created if missing, the raw table's
-    partitions are re-registered and the views are replaced.  Mart views read
+    partitions are re-registered and the views are replaced.  In a new
+    warehouse all five are empty until something is written.  Mart views read
     every committed partial row and merge them in the query.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_db}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {marts_db}")
     register_raw_table(spark, f"{raw_db}.raw_events", wh.raw)
     for name in MART_NAMES:
+        ensure_mart(spark, wh, name)
         spark.sql(f"CREATE OR REPLACE VIEW {marts_db}.{name} AS {mart_view_sql(wh, name)}")

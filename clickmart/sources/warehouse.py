@@ -6,6 +6,10 @@ Layout under one root folder (each table a ``batch_table``)::
     quarantine/data/part-*.parquet                + quarantine/_commits
     marts/<mart>/data/<period>=P/part-*.parquet   + marts/<mart>/_commits
     counters/data/part-*.parquet                  + counters/_commits
+    ledger/data/part-*.parquet                    + ledger/_commits
+
+``raw_events/_retention`` records how far back the raw table reaches; every
+reader leaves out what is older, also when it is loaded again.
 
 Every write is keyed by its load batch, and writing a batch again replaces
 that batch's rows: a replayed stream batch or a re-run load adds no rows.
@@ -15,10 +19,12 @@ see partial rows.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +33,9 @@ from pyspark.sql import types as T
 from clickmart.functions import event_date, month_start
 from clickmart.operators import marts
 from clickmart.schemas import LOADED_EVENT_SCHEMA, RAW_EVENT_COLUMNS, REJECT_SCHEMA
-from clickmart.sources.batch_table import read_batches, write_batches
+from clickmart.sources.batch_table import path_exists, read_batches, write_batches
+
+log = logging.getLogger(__name__)
 
 RAW_SORT_KEYS = ("event_type", "user_id", "timestamp")
 
@@ -48,21 +56,30 @@ class Warehouse:
     def counters(self) -> str:
         return f"{self.root}/counters"
 
+    @property
+    def ledger(self) -> str:
+        """Identities of all messages the ingest stream has taken in."""
+        return f"{self.root}/ledger"
+
     def mart(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
 
 def with_retries(action: Callable[[], None], first_wait_s: float = 1.0, max_wait_s: float = 30.0,
-                 attempts: int = 6) -> None:
-    """Run ``action``; on failure wait 1 s, 2 s, 4 s ... (capped at 30 s) and retry."""
+                 attempts: int | None = None) -> None:
+    """Run ``action``; on failure wait 1 s, 2 s, 4 s ... (capped at 30 s) and retry,
+    without end unless ``attempts`` limits it."""
     wait = first_wait_s
-    for attempt in range(attempts):
+    attempt = 0
+    while True:
+        attempt += 1
         try:
             action()
             return
-        except Exception:
-            if attempt == attempts - 1:
+        except Exception as error:
+            if attempt == attempts:
                 raise
+            log.warning("attempt %d failed, next in %.0f s: %s", attempt, wait, error)
             time.sleep(wait)
             wait = min(wait * 2, max_wait_s)
 
@@ -92,8 +109,44 @@ def write_raw_events(events: DataFrame, path: str, batch_id: int | None = None)
 
 def read_raw_events(spark: SparkSession, path: str, where=None) -> DataFrame:
     """The raw table's current rows, with ``batch_id`` and ``event_date``."""
-    return (read_batches(spark, path, schema=_RAW_FILE_SCHEMA, where=where)
+    rows = (read_batches(spark, path, schema=_RAW_FILE_SCHEMA, where=where)
             .select(*[f.name for f in RAW_TABLE_SCHEMA.fields]))
+    if not path_exists(spark, f"{path}/_retention"):
+        return rows
+    cutoff = spark.read.schema(_RETENTION_SCHEMA).parquet(f"{path}/_retention").agg(F.max("keep_after")).first()[0]
+    if cutoff is None:
+        return rows
+    return rows.where((F.col("event_date") >= F.to_date(F.lit(cutoff)))
+                      & (F.date_trunc("second", "timestamp") > F.lit(cutoff)))
+
+
+_RETENTION_SCHEMA = "keep_after timestamp"
+
+
+def record_retention(spark: SparkSession, path: str, keep_after: datetime) -> None:
+    """From now on the raw table holds only events later than ``keep_after``."""
+    (spark.createDataFrame([(keep_after,)], _RETENTION_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{path}/_retention"))
+
+
+def ensure_logs(spark: SparkSession, path: str) -> None:
+    """Give a batch table without any write its (empty) commit and retention logs."""
+    for log_name, schema in (("_commits", "batch_id bigint, write_id bigint"), ("_retention", _RETENTION_SCHEMA)):
+        if not path_exists(spark, f"{path}/{log_name}"):
+            spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{path}/{log_name}")
+
+
+def ensure_mart(spark: SparkSession, wh: Warehouse, name: str) -> None:
+    """Let a mart without any write be read: one row that no commit names carries its columns."""
+    ensure_logs(spark, wh.mart(name))
+    if path_exists(spark, f"{wh.mart(name)}/data"):
+        return
+    partials = mart_partials(spark.createDataFrame([], LOADED_EVENT_SCHEMA))[name]
+    empty = spark.createDataFrame([()], T.StructType()).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in partials.schema.fields if f.name != "batch_id"],
+        F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("write_id"))
+    column, value = _mart_period(name)
+    empty.withColumn(column, value).write.partitionBy(column).parquet(f"{wh.mart(name)}/data")
 
 
 def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
@@ -107,16 +160,20 @@ def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     files = f"{name}_files"
+    ensure_logs(spark, path)
     # The table is external: dropping it forgets metadata and leaves the files.
     spark.sql(f"DROP TABLE IF EXISTS {files}")
     spark.sql(f"CREATE TABLE {files} ({_RAW_FILE_SCHEMA}) USING parquet "
               f"PARTITIONED BY (event_date) LOCATION '{path}/data'")
-    spark.catalog.recoverPartitions(files)
+    if path_exists(spark, f"{path}/data"):
+        spark.catalog.recoverPartitions(files)
     cols = ", ".join(f"f.`{c}`" for c in [f.name for f in RAW_TABLE_SCHEMA.fields])
     spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
         SELECT {cols} FROM {files} f LEFT SEMI JOIN (
           SELECT batch_id, max(write_id) AS write_id FROM parquet.`{path}/_commits` GROUP BY batch_id) c
-        ON f.batch_id = c.batch_id AND f.write_id = c.write_id""")
+        ON f.batch_id = c.batch_id AND f.write_id = c.write_id
+        WHERE date_trunc('second', f.`timestamp`) > (
+          SELECT coalesce(max(keep_after), TIMESTAMP '0001-01-01 00:00:00') FROM parquet.`{path}/_retention`)""")
 
 
 def write_rejects(rejected: DataFrame, path: str, batch_id: int) -> None:
@@ -138,6 +195,13 @@ def _period_column(period: str, bucket: str) -> tuple[str, object]:
     return "event_month", month_start(F.col(bucket))
 
 
+def _mart_period(name: str) -> tuple[str, object]:
+    """The column a mart is partitioned by, and its value."""
+    if name == marts.CONVERSION_FUNNEL.name:
+        return _period_column("day", "event_hour")
+    return _period_column("month", "event_date")
+
+
 def mart_partials(events: DataFrame, batch_col: str = "batch_id") -> dict[str, DataFrame]:
     """Partial rows of all four marts, one group per load batch, in one pass each."""
     out = {marts.DAILY_SUMMARY_NAME: marts.daily_summary_states(events, by=(batch_col,))}
@@ -152,9 +216,7 @@ def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse,
     """Append (replace per batch) partial rows, partitioned by month, or by day
     for the funnel.  Different marts are written as concurrent jobs."""
     def write_one(name: str, df: DataFrame) -> None:
-        period = "day" if name == marts.CONVERSION_FUNNEL.name else "month"
-        bucket = "event_hour" if name == marts.CONVERSION_FUNNEL.name else "event_date"
-        pcol, pexpr = _period_column(period, bucket)
+        pcol, pexpr = _mart_period(name)
         rows = df.withColumn(pcol, pexpr).withColumnRenamed(batch_col, "batch_id")
         write_batches(rows, wh.mart(name), [pcol], batch_ids=batch_ids, rebalance_col=pcol)
 

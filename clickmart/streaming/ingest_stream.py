@@ -14,11 +14,12 @@ Every table write is keyed by the micro-batch id and replaces that batch's
 rows (see ``batch_table``), so a batch replayed after a failure (Spark re-runs
 the last uncommitted batch with the same id) rewrites its own rows instead of
 adding to them.  The writes run concurrently and each is retried with backoff
-from 1 s up to 30 s; an empty batch writes nothing.
+from 1 s up to 30 s until it succeeds; an empty batch writes nothing.
 
 Marts keep no streaming state: an event of any age adds a partial row to its
-own day or hour, and readers merge partial rows.  The only state is the
-bounded de-duplication of re-read topic messages.
+own day or hour, and readers merge partial rows.  Re-read topic messages are
+found in a ledger of all message identities, however late they come, so no
+message is dropped for its time.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.operators.ingest import classify_messages, conform, rejects, tap_lines
+from clickmart.operators.ingest import (
+    REASON, classify_messages, distinct_messages, outcomes, tap_lines,
+)
 from clickmart.plans.wire import outcome_counts, series_rows
-from clickmart.schemas import MESSAGE_ID, WIRE_SCHEMA
-from clickmart.sources.batch_table import read_batches, write_batches
+from clickmart.schemas import MESSAGE_ID, RAW_EVENT_COLUMNS, WIRE_SCHEMA
+from clickmart.sources.batch_table import path_exists, read_batches, write_batches
 from clickmart.sources.warehouse import (
     Warehouse, mart_partials, with_retries, write_mart_partials, write_raw_events, write_rejects,
 )
@@ -89,30 +92,58 @@ def read_landing_lines(spark: SparkSession, path: str, **options: str) -> DataFr
 class IngestBatchWriter:
     """The per-micro-batch work of the ingest stream (a ``foreachBatch`` function)."""
 
-    def __init__(self, warehouse: Warehouse, maintain_marts: bool = True,
-                 tap_to_console: bool = False, clock: Callable[[], datetime] | None = None):
+    def __init__(self, warehouse: Warehouse, maintain_marts: bool = True, tap_to_console: bool = False,
+                 dedupe: bool = True, clock: Callable[[], datetime] | None = None):
+        """``dedupe`` drops messages that were taken in before; turn it off for
+        sources that deliver each record once."""
         self.wh = warehouse
         self.maintain_marts = maintain_marts
         self.tap_to_console = tap_to_console
+        self.dedupe = dedupe
         self.clock = clock or (lambda: datetime.now(timezone.utc))
 
+    def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages, once each, without those of earlier batches.
+
+        Only the ledger's rows within the batch's offset ranges are read.  What
+        this batch itself wrote before a failure does not count as earlier.
+        """
+        once = distinct_messages(batch)
+        spark = batch.sparkSession
+        if not path_exists(spark, f"{self.wh.ledger}/_commits"):
+            return once
+        ranges = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
+        inside = F.lit(False)
+        for topic, partition, first, last in ranges:
+            inside = inside | ((F.col("topic") == topic) & (F.col("partition") == partition)
+                               & F.col("offset").between(first, last))
+        taken = read_batches(spark, self.wh.ledger, where=inside & (F.col("batch_id") != batch_id))
+        return once.join(taken, list(MESSAGE_ID), "left_anti")
+
     def write_tables(self, batch: DataFrame, batch_id: int) -> None:
         now = self.clock()
-        classified = classify_messages(batch).persist()
+        messages = self.new_messages(batch, batch_id) if self.dedupe else batch
+        # Parsed once: the writes share the typed rows, not the payloads.
+        done = outcomes(classify_messages(messages), now).persist()
         try:
-            if classified.isEmpty():
+            if done.isEmpty():
                 return
-            clean = conform(classified, now)
+            clean = done.where(F.col(REASON).isNull()).select(*RAW_EVENT_COLUMNS)
+            rejected = done.where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
             writes = [
                 lambda: write_raw_events(clean, self.wh.raw, batch_id),
-                lambda: write_rejects(rejects(classified), self.wh.quarantine, batch_id),
+                lambda: write_rejects(rejected, self.wh.quarantine, batch_id),
             ]
+            if self.dedupe:
+                taken = done.select(*MESSAGE_ID, F.lit(batch_id).cast("bigint").alias("batch_id"))
+                writes.append(lambda: write_batches(taken, self.wh.ledger, [], batch_ids=[batch_id],
+                                                    sort_cols=list(MESSAGE_ID)))
             if self.maintain_marts:
                 tagged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 for name, partials in mart_partials(tagged).items():
                     writes.append(lambda one={name: partials}: write_mart_partials(
                         one, self.wh, batch_ids=[batch_id]))
-            counts = (outcome_counts(classified, [])
+            counts = (outcome_counts(done, [])
                       .select(F.lit(now).alias("ts"), "J", "M", "R", "K"))
             samples = series_rows(counts, ["ts"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             writes.append(lambda: write_batches(samples, self.wh.counters, [], batch_ids=[batch_id]))
@@ -123,39 +154,31 @@ class IngestBatchWriter:
             # The writes read the same persisted batch and touch different
             # tables, so they run as concurrent Spark jobs.
             with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for done in [pool.submit(with_retries, w) for w in writes]:
-                    done.result()
+                for written in [pool.submit(with_retries, w) for w in writes]:
+                    written.result()
             if self.tap_to_console:
-                lines.show(20, truncate=False)
+                for row in lines.toLocalIterator():
+                    print(row["line"])
         finally:
-            classified.unpersist()
+            done.unpersist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write_tables(batch, batch_id)
 
 
 def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
-                      trigger: str = "5 seconds", dedupe_within: str | None = "1 hour",
-                      writer: Callable[[DataFrame, int], None] | None = None,
+                      trigger: str = "5 seconds", writer: Callable[[DataFrame, int], None] | None = None,
                       query_name: str | None = None,
                       shuffle_partitions: int | None = None) -> StreamingQuery:
     """Start the ingest stream.
 
     ``trigger`` is a processing-time interval, or ``"available-now"`` to
-    process everything present and stop.  ``dedupe_within`` bounds how long a
-    message id is remembered to drop re-read copies (state is evicted once the
-    broker-time watermark passes it); ``None`` turns de-duplication off for
-    sources that deliver each record once.  Progress is saved in
+    process everything present and stop.  Progress is saved in
     ``checkpoint``, so a restart continues with the first unfinished batch.
-    ``shuffle_partitions`` sizes the stream's shuffles and its de-duplication
-    state (fixed by the checkpoint once the stream has run); the stream copies
+    ``shuffle_partitions`` sizes the stream's shuffles; the stream copies
     the session's settings when it starts, so the session itself is unchanged.
     """
-    messages = source
-    if dedupe_within:
-        messages = (source.withWatermark("timestamp", dedupe_within)
-                    .dropDuplicatesWithinWatermark(list(MESSAGE_ID)))
-    stream = (messages.writeStream.foreachBatch(writer or IngestBatchWriter(warehouse))
+    stream = (source.writeStream.foreachBatch(writer or IngestBatchWriter(warehouse))
               .option("checkpointLocation", checkpoint))
     if query_name:
         stream = stream.queryName(query_name)

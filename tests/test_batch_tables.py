@@ -62,7 +62,7 @@ def test_sql_readers_see_written_rows_and_retention(spark):
     maintenance.load_raw_events(spark, events, f"{work}/raw", table=table)
     assert spark.sql(f"SELECT count(*) FROM {table}").first()[0] == 41
     as_of = "2026-04-01 10:00:30"  # the boundary day is 2026-01-01 10:00:30
-    kept = maintenance.expire_raw_table(spark, table, work, as_of)
+    kept = maintenance.expire_raw_table(spark, table, f"{work}/raw", as_of)
     expected = maintenance.apply_retention(events, as_of)
     assert _multiset(kept) == _multiset(expected)
     assert 0 < kept.count() < 41

@@ -47,6 +47,12 @@ CASES = [
     ("stale processed_at", _with(processed_at="2020-01-01 00:00:00.000"), None),
     ("truncated", b'{"event_id": "e1", "event_type', "bad_json"),
     ("array", b"[1]", "bad_json"),
+    ("two objects", _with() + _with(), "bad_json"),
+    ("two objects in a list's place", _with() + b"," + _with(), "bad_json"),
+    ("text after the object", _with() + b" junk", "bad_json"),
+    ("closed list after the object", _with() + b"]", "bad_json"),
+    ("line break after the time", _with(timestamp="2026-03-01T10:15:30Z\n"), "bad_timestamp"),
+    ("price beyond any double", _with(price="1e400"), "bad_price"),
     ("null", b"null", "bad_json"),
     ("empty", b"", "bad_json"),
     ("repeated key", b'{"event_id":"e1","event_type":"page_view","event_type":"x","user_id":"u1",'
