@@ -24,10 +24,12 @@ message is dropped for its time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,28 +69,47 @@ def read_event_stream(spark: SparkSession, source: str = "kafka", path: str | No
 def read_landing_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A landing folder of JSON-lines files as a stream of topic-shaped records.
 
-    Each line's identity is its file (as ``topic``) and line number (as
+    Each line's identity is its file (as ``topic``) and place in it (as
     ``offset``); ``timestamp`` is when the micro-batch read it.  The schema
-    is fixed; nothing is inferred.  Files are read whole, one row per file,
-    and split into lines, so line numbers are exact.
+    is fixed; nothing is inferred.  Large files are read by several tasks, and
+    bytes are passed on as they are, so invalid text can be rejected.
+
+    The place is the line's byte offset.  In later splits of a large file it is
+    short by most of the line that the split cuts, and still unique and rising.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     for k, v in options.items():
         reader = reader.option(k, v)
-    files = reader.load(path).select(F.input_file_name().alias("file"), F.col("value").alias("text"))
-    body = F.regexp_replace("text", r"\n$", "")
-    lines = files.select("file", F.posexplode(F.split(body, "\n")).alias("line_no", "line"))
-    return lines.select(
+    lines = reader.load(path).select(
+        F.col("_metadata.file_path").alias("topic"), F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").cast("binary").alias("value"))
+    return lines.mapInArrow(_place_lines, "topic string, offset bigint, value binary").select(
         F.lit(None).cast("binary").alias("key"),
-        F.encode("line", "UTF-8").alias("value"),
-        F.col("file").alias("topic"),
+        "value",
+        "topic",
         F.lit(0).alias("partition"),
-        F.col("line_no").cast("bigint").alias("offset"),
+        "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.lit(None).cast(WIRE_SCHEMA["headers"].dataType).alias("headers"))
 
 
+def _place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the start of each line's split by the line's own place in the file."""
+    split, place = None, 0
+    for batch in batches:
+        places = []
+        for file, start, size in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                     pc.binary_length(batch.column(2)).to_pylist()):
+            if split != (file, start):
+                # A line that begins where a split ends belongs to that split.
+                split, place = (file, start), start + (start > 0)
+            places.append(place)
+            place += size + 1
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.int64()), batch.column(2)],
+                                         names=["topic", "offset", "value"])
+
+
 class IngestBatchWriter:
     """The per-micro-batch work of the ingest stream (a ``foreachBatch`` function)."""
 

@@ -1,4 +1,4 @@
-"""Landing-folder lines keep exact line numbers per file."""
+"""Landing-folder lines keep their bytes and their places in the file."""
 
 import os
 
@@ -6,19 +6,37 @@ from clickmart.session import new_work_dir
 from clickmart.streaming.ingest_stream import read_landing_lines
 
 
-def test_line_identities(spark):
-    folder = new_work_dir(spark, "landing")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    # Made-up payload lines for the test.
-    with open(os.path.join(local, "a.txt"), "w", encoding="utf-8") as f:
-        f.write('{"x": 1}\n\n{"y": "Ж"}\n')
-    with open(os.path.join(local, "b.txt"), "w", encoding="utf-8") as f:
-        f.write('{"z": 3}')  # no final newline
-    stream = read_landing_lines(spark, folder)
-    query = (stream.writeStream.format("memory").queryName("landing_lines_test")
+def _read(spark, folder, name):
+    query = (read_landing_lines(spark, folder).writeStream.format("memory").queryName(name)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    rows = spark.sql("SELECT topic, offset, CAST(value AS STRING) AS line FROM landing_lines_test").collect()
-    got = sorted((os.path.basename(r.topic), r.offset, r.line) for r in rows)
-    assert got == [("a.txt", 0, '{"x": 1}'), ("a.txt", 1, ""), ("a.txt", 2, '{"y": "Ж"}'),
-                   ("b.txt", 0, '{"z": 3}')]
+    return sorted((os.path.basename(r.topic), r.offset, bytes(r.value)) for r in spark.table(name).collect())
+
+
+def _landing(spark, files):
+    folder = new_work_dir(spark, "landing")
+    for name, content in files.items():
+        with open(os.path.join(folder.removeprefix("file:"), name), "wb") as f:
+            f.write(content)
+    return folder
+
+
+def test_line_identities(spark):
+    # Made-up payload lines for the test, one of them deliberately not UTF-8.
+    folder = _landing(spark, {"a.txt": b'{"x": 1}\n\n{"y": "\xff"}\n', "b.txt": b'{"z": 3}', "c.txt": b""})
+    assert _read(spark, folder, "landing_lines_test") == [
+        ("a.txt", 0, b'{"x": 1}'), ("a.txt", 9, b""), ("a.txt", 10, b'{"y": "\xff"}'), ("b.txt", 0, b'{"z": 3}')]
+
+
+def test_a_file_read_by_several_tasks(spark):
+    lines = [b"x" * (i % 7) + str(i).encode() for i in range(500)]
+    folder = _landing(spark, {"a.txt": b"\n".join(lines)})
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        got = _read(spark, folder, "split_landing_test")
+    finally:
+        spark.conf.set(key, before)
+    assert [value for _, _, value in got] == lines
+    assert len({place for _, place, _ in got}) == len(lines)
