@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import ingest, marts
-from clickmart.plans import activity, audit, maintenance, monitoring, wire
+from clickmart.plans import activity, audit, journeys, maintenance, monitoring, wire
 from clickmart.schemas import (
     LOADED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC,
 )
@@ -121,6 +121,22 @@ def hot_user_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.hot_user_detection(_stored(spark, tables_dir))
 
 
+def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.sessionize_visits(_stored(spark, tables_dir))
+
+
+def weekly_user_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.weekly_user_cohorts(_stored(spark, tables_dir))
+
+
+def product_path_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.product_path_conversion(_stored(spark, tables_dir))
+
+
+def revenue_by_last_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.revenue_by_last_page(_stored(spark, tables_dir))
+
+
 def exact_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.exact_daily_users(_stored(spark, tables_dir))
 
@@ -227,6 +243,10 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_events(_wire(spark, tables_dir))[1]
 
 
+def event_time_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wire.event_time_sources(_wire(spark, tables_dir))
+
+
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.reject_reason_counts(_wire(spark, tables_dir))
 

@@ -142,24 +142,38 @@ def _price_ok() -> Column:
             | ((kind.rlike(_NUMBER_TYPE_PATTERN) | numeric_text) & finite))
 
 
-def reject_reason() -> Column:
+def reject_reason(time_source: str = "payload") -> Column:
     """The first failing rule of a decoded message, or NULL when it is kept.
-    Needs the ``EVENT_TIME`` column."""
-    missing = ~(has("event_type") & has("user_id") & has("timestamp"))
+    Needs the ``EVENT_TIME`` column unless the time is the topic record's."""
+    from_payload = time_source == "payload"
+    missing = ~(has("event_type") & has("user_id") & (has("timestamp") if from_payload else F.lit(True)))
     bad_type = F.schema_of_variant(field("event_type")) != F.lit("STRING")
     return (F.when(F.col(DOC).isNull(), F.lit("bad_json"))
             .when(missing, F.lit("missing_field"))
             .when(bad_type, F.lit("bad_event_type"))
-            .when(F.col(EVENT_TIME).isNull(), F.lit("bad_timestamp"))
+            .when(F.col(EVENT_TIME).isNull() if from_payload else F.lit(False), F.lit("bad_timestamp"))
             .when(~_price_ok(), F.lit("bad_price")))
 
 
-def classify_messages(wire: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decode every message, parse its event time and add its reject reason
-    (NULL when kept)."""
+def classify_messages(wire: DataFrame, value_col: str = "value", time_source: str = "payload") -> DataFrame:
+    """Decode every message, find its event time and add its reject reason
+    (NULL when kept).
+
+    The event time is the payload's ``timestamp`` or, with ``time_source="record"``,
+    the broker's; then the payload needs none.
+    """
+    if time_source not in ("payload", "record"):
+        raise ValueError(f"unknown time source: {time_source}")
+    time = evaluated_once(event_time()) if time_source == "payload" else truncate_ms("timestamp")
     return (decode_messages(wire, value_col)
-            .withColumn(EVENT_TIME, evaluated_once(event_time()))
-            .withColumn(REASON, reject_reason()))
+            .withColumn(EVENT_TIME, time)
+            .withColumn(REASON, reject_reason(time_source)))
+
+
+def distinct_outcomes(wire: DataFrame) -> DataFrame:
+    """Identity, broker time and reject reason of each message, re-read copies once.
+    Payloads are parsed where they are read; only these columns are shuffled."""
+    return distinct_messages(classify_messages(wire).select(*MESSAGE_ID, "timestamp", REASON))
 
 
 def resolve_now(now: datetime | str | None) -> Column:
@@ -233,21 +247,21 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 
 def ingest_events(wire: DataFrame, now: datetime | str | None = None,
-                  dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+                  dedupe: bool = True, time_source: str = "payload") -> tuple[DataFrame, DataFrame]:
     """The whole ingest chain: (clean rows, rejected messages).
 
     ``dedupe`` removes re-read copies of a (topic, partition, offset); turn it
-    off only when the source guarantees each message once.
+    off only when the source guarantees each message once.  ``time_source`` is
+    as in :func:`classify_messages`.
     """
     messages = distinct_messages(wire) if dedupe else wire
-    classified = classify_messages(messages)
+    classified = classify_messages(messages, time_source=time_source)
     return conform(classified, now), rejects(classified)
 
 
 def reject_reason_counts(wire: DataFrame) -> DataFrame:
     """Distinct rejected messages per reason and UTC day of broker receipt."""
-    classified = classify_messages(distinct_messages(wire))
-    return (classified.where(F.col(REASON).isNotNull())
+    return (distinct_outcomes(wire).where(F.col(REASON).isNotNull())
             .groupBy(F.to_date("timestamp").alias("receipt_date"), F.col(REASON).alias("reason"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

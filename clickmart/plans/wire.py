@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions import event_date, seconds_between
 from clickmart.operators.ingest import (
-    DOC, EVENT_TIME, REASON, classify_messages, distinct_messages, field, payload_keys,
+    DOC, EVENT_TIME, REASON, classify_messages, distinct_messages, distinct_outcomes, field, payload_keys,
+    reject_reason,
 )
-from clickmart.schemas import RAW_EVENT_COLUMNS
+from clickmart.schemas import MESSAGE_ID, RAW_EVENT_COLUMNS
 
 
 def unexpected_payload_keys(wire: DataFrame) -> DataFrame:
@@ -26,6 +27,26 @@ def unexpected_payload_keys(wire: DataFrame) -> DataFrame:
             .groupBy("key_name").agg(F.count(F.lit(1)).alias("messages")))
 
 
+def event_time_sources(wire: DataFrame) -> DataFrame:
+    """Kept messages per UTC day when event time is the payload's, and when it is the broker's.
+
+    Each payload is parsed once for both readings.
+    """
+    days = distinct_messages(classify_messages(wire).select(
+        *MESSAGE_ID, F.when(F.col(REASON).isNull(), event_date(EVENT_TIME)).alias("by_payload"),
+        F.when(reject_reason("record").isNull(), event_date("timestamp")).alias("by_record")))
+    pairs = days.groupBy("by_payload", "by_record").agg(F.count(F.lit(1)).alias("n"))
+    day = F.explode(F.array_distinct(F.array_compact(F.array("by_payload", "by_record"))))
+
+    def events(matches: Column) -> Column:
+        return F.sum(F.when(matches, F.col("n")).otherwise(0))
+
+    in_payload, in_record = (F.col(c) == F.col("event_date") for c in ("by_payload", "by_record"))
+    return (pairs.withColumn("event_date", day).groupBy("event_date")
+            .agg(events(in_payload).alias("payload_events"), events(in_record).alias("record_events"),
+                 events(in_payload & in_record).alias("same_day")))
+
+
 def _timed_messages(wire: DataFrame) -> DataFrame:
     """Distinct decodable messages with a valid event time, and their delay."""
     decoded = classify_messages(distinct_messages(wire))
@@ -135,11 +156,11 @@ def component_counters(wire: DataFrame, every_s: int = 15) -> DataFrame:
     ``every_s``-second window end (epoch-aligned, by broker time), from the
     first window holding a message to the last."""
     step = F.expr(f"INTERVAL {every_s} SECONDS")
-    classified = classify_messages(distinct_messages(wire))
-    per_window = outcome_counts(
-        classified.withColumn("e", F.window("timestamp", f"{every_s} seconds").end), ["e"])
-    # Dense grid of window ends, generated one day at a time in parallel.
-    bounds = per_window.agg(F.min("e").alias("lo"), F.max("e").alias("hi"))
+    window_end = F.window("timestamp", f"{every_s} seconds").end
+    per_window = outcome_counts(distinct_outcomes(wire).withColumn("e", window_end), ["e"])
+    # Dense grid of window ends, generated one day at a time in parallel.  Its
+    # bounds need the broker times only, not another parse.
+    bounds = wire.select(window_end.alias("e")).agg(F.min("e").alias("lo"), F.max("e").alias("hi"))
     days = bounds.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
     day_lo = F.greatest(F.col("lo"), F.to_timestamp("day"))
     day_hi = F.least(F.col("hi"), F.to_timestamp(F.date_add("day", 1)) - F.expr("INTERVAL 1 MICROSECOND"))

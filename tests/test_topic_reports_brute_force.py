@@ -60,6 +60,26 @@ def test_reject_counts_keys_and_skew(spark, odd_dir):
     assert got == want
 
 
+def test_days_by_payload_time_and_by_broker_time(spark, odd_dir):
+    want = defaultdict(lambda: [0, 0, 0])
+    for m in _messages(spark, odd_dir):
+        reason, row = classify(m.value)
+        by_payload = None if reason else parse_time(_doc(m.value)["timestamp"]).date()
+        doc, by_record = _doc(m.value), None
+        # With the broker's time any payload time will do, so a valid one is put in.
+        if doc is not None and classify(json.dumps(doc | {"timestamp": "2026-03-01T00:00:00Z"}).encode())[0] is None:
+            by_record = m.timestamp.astimezone(timezone.utc).date()
+        for day in {by_payload, by_record} - {None}:
+            want[day][0] += day == by_payload
+            want[day][1] += day == by_record
+            want[day][2] += by_payload == by_record
+    got = {r.event_date: [r.payload_events, r.record_events, r.same_day]
+           for r in wire.event_time_sources(read_table(spark, odd_dir, "wire_events")).collect()}
+    assert got == dict(want)
+    clean, _ = ingest.ingest_events(read_table(spark, odd_dir, "wire_events"), time_source="record")
+    assert clean.count() == sum(n for _, n, _ in want.values())
+
+
 def test_tap_lines_hold_the_cleaned_rows(spark, odd_dir):
     wire_df = read_table(spark, odd_dir, "wire_events")
     clean, _ = ingest.ingest_events(wire_df, now="2026-04-01 00:00:00")
