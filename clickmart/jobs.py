@@ -12,6 +12,7 @@ uses; the underlying functions take them as arguments.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from clickmart.schemas import (
 )
 from clickmart.session import apply_job_conf, new_work_dir
 from clickmart.sources import catalog as catalog_src
-from clickmart.sources import publish
+from clickmart.sources import publish, sql
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import (
     Warehouse, read_raw_events, run_concurrently, write_raw_events, write_rejects,
@@ -377,6 +378,36 @@ def _maintained(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
     return wh
 
 
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create an empty warehouse, load events into it and create it again.
+
+    Returns, per table as SQL readers see it, its rows before and after the
+    load and how many events these rows stand for.
+    """
+    root = new_work_dir(spark, "warehouse")
+    wh = Warehouse(root)
+    run = uuid.uuid4().hex[:8]
+    spaces = {"dwh": f"dwh_{run}", "marts": f"marts_{run}"}
+    tables = [("dwh", "raw_events", "1"), ("marts", marts.DAILY_SUMMARY_NAME, "event_count"),
+              *[("marts", mart.name, " + ".join(m for m, _ in mart.counts)) for mart in marts.SUMMED_MARTS]]
+
+    def contents(rows: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [spark.sql(
+            f"SELECT '{space}' AS namespace, '{name}' AS table_name, count(*) AS {rows}, "
+            f"CAST(coalesce(sum({counted}), 0) AS BIGINT) AS events FROM {spaces[space]}.{name}")
+            for space, name, counted in tables])
+
+    sql.create_warehouse(spark, wh, spaces["dwh"], spaces["marts"])
+    before = f"{root}/rows_before"
+    contents("rows_before").drop("events").write.parquet(before)
+    stored = _stored(spark, tables_dir)
+    maintenance.load_raw_events(spark, stored, wh.raw, table=f"{spaces['dwh']}.raw_events")
+    maintenance.maintain_marts(stored, wh)
+    sql.create_warehouse(spark, wh, spaces["dwh"], spaces["marts"])
+    return (spark.read.parquet(before).join(contents("rows_after"), ["namespace", "table_name"])
+            .select("namespace", "table_name", "rows_before", "rows_after", "events"))
+
+
 def maintain_marts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _maintained(spark, tables_dir, "marts")
     return maintenance.read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)

@@ -1,5 +1,6 @@
 """SQL readers: the warehouse's views show merged marts and all raw rows."""
 
+from clickmart import jobs
 from clickmart.operators import marts
 from clickmart.plans import maintenance
 from clickmart.session import new_work_dir
@@ -30,3 +31,16 @@ def test_views_equal_merged_marts(spark, odd_dir):
     n = run_sql(spark, f"SELECT count(*) FROM {marts_db}.conversion_funnel WHERE checkouts > :k",
                 {"k": 0}).first()[0]
     assert n > 0
+
+
+def test_a_warehouse_is_created_empty_and_filled_by_loads(spark, odd_dir):
+    got = {r.table_name: r for r in jobs.build_warehouse(spark, odd_dir).collect()}
+    events = read_table(spark, odd_dir, "stored_events")
+    assert set(got) == {"raw_events", *MART_NAMES} and {r.rows_before for r in got.values()} == {0}
+    assert got["raw_events"].rows_after == got["raw_events"].events == events.count()
+    assert got[marts.DAILY_SUMMARY_NAME].events == events.count()
+    for mart, query in ((marts.CATEGORY_STATS, marts.category_stats), (marts.BRAND_STATS, marts.brand_stats),
+                        (marts.CONVERSION_FUNNEL, marts.conversion_funnel)):
+        # Merging drops rows that measure nothing.
+        rows = [sum(r[m] for m, _ in mart.counts) for r in query(events).collect() if any(r[m] for m in mart.measures)]
+        assert (got[mart.name].rows_after, got[mart.name].events) == (len(rows), sum(rows))
