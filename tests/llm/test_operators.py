@@ -155,6 +155,19 @@ def test_reworded_benchmark_items_are_found(spark, odd, none):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == 4
 
 
+@pytest.mark.parametrize("holders", [20, 60])
+def test_benchmark_items_that_many_documents_hold_are_found(spark, holders):
+    draw = random.Random(6)
+    common = [f"c{i}" for i in range(15)]
+    noise = lambda n: [f"n{draw.randrange(10**6)}" for _ in range(n)]
+    texts = [noise(90) + (common if i < holders else []) + noise(90) for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(common))] + [(i, " ".join(f"r{i}x{k}" for k in range(30))) for i in range(1, 9)],
+                                  "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_contamination(docs, bench).collect()}
+    assert found == {(i, 0) for i in range(holders)}
+
+
 def test_shards_are_even_and_gapless(spark, none):
     rows = spark.range(0, 1003, 1, 7).selectExpr("id", "'x' as shard")
     got = sharding.shuffle_into_shards(rows, 5, seed=3).collect()
