@@ -2,14 +2,15 @@
 
 Each rule looks at one figure of a text and votes good or bad, or abstains.
 No rule is trusted outright: expectation-maximisation over how often each
-combination of votes occurs estimates how reliable every rule is, and a text is
-judged by the probability that follows from all votes together.
+combination of votes occurs estimates how good texts and several kinds of poor
+ones are voted on, and a text is judged by the probability that follows from all
+votes together.  Each rule has a poor kind of its own, so that one large group of
+poor texts does not set the idea of what poor is.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,10 @@ MAX_REPEATED_PERCENT = 50
 KEPT_PROBABILITY = 0.5
 GOOD, BAD = "g", "b"
 ROUNDS = 100
-# Where the estimates start: good texts seldom get a bad vote, while a poor text
-# is usually poor in one or two respects only.
+# Where the estimates start, as shares of good and bad votes: good texts seldom get
+# a bad vote; a poor text usually gets one from its kind's own rule and few others.
 START_SHARE = 0.9
-START_VOTES = {GOOD: {GOOD: 0.99, BAD: 0.01}, BAD: {GOOD: 0.7, BAD: 0.3}}
+GOOD_TEXT, POOR_TEXT, OWN_RULE = (0.99, 0.01), (0.7, 0.3), (0.1, 0.9)
 IMAGINED = 20
 
 
@@ -98,37 +99,36 @@ def rules() -> dict[str, Column]:
     }
 
 
-def estimate(patterns: list[tuple[str, int]]) -> tuple[float, list[dict[str, float]]]:
+def estimate(patterns: list[tuple[str, int]]) -> list[tuple[float, list[dict[str, float]]]]:
     """Expectation-maximisation over vote patterns (one character a rule) and their counts.
 
-    Returns the log odds of a good text before any vote, and what each vote of
-    each rule adds to them.  There are at most 3^rules patterns, whatever the
-    size of the corpus.  A rule starts as right four times in five, and one
-    imagined text for each outcome keeps every estimate off 0 and 1.
+    Returns for each poor kind its log odds against a good text before any vote,
+    and what each vote of each rule adds to them.  There are at most 3^rules
+    patterns, whatever the size of the corpus.  A few imagined texts, voted on as
+    at the start, keep every estimate off 0 and 1.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
-    good_share = START_SHARE
-    right = [START_VOTES] * n_rules
+    if not patterns:
+        return []
+    n_rules = len(patterns[0][0])
+    given = np.array([[[v == GOOD, v == BAD] for v in votes] for votes, _ in patterns], dtype=float)
+    counts = np.array([[count] for _, count in patterns], dtype=float)
+    # Kind 0 is the good one; the others have a rule each.
+    first_votes = np.array([[GOOD_TEXT] * n_rules] + [
+        [OWN_RULE if rule == kind else POOR_TEXT for rule in range(n_rules)] for kind in range(n_rules)])
+    first_shares = np.array([START_SHARE] + [(1 - START_SHARE) / n_rules] * n_rules)
+    votes, shares = first_votes, first_shares
     for _ in range(ROUNDS):
-        good_total = total = 0.0
-        seen = [{kind: {v: IMAGINED * START_VOTES[kind][v] for v in (GOOD, BAD)} for kind in (GOOD, BAD)}
-                for _ in range(n_rules)]
-        for votes, count in patterns:
-            odds = math.log(good_share / (1 - good_share))
-            odds += sum(math.log(r[GOOD][v] / r[BAD][v]) for r, v in zip(right, votes) if v in (GOOD, BAD))
-            good = 1 / (1 + math.exp(-max(-700.0, min(700.0, odds))))
-            good_total += good * count
-            total += count
-            for s, v in zip(seen, votes):
-                if v in (GOOD, BAD):
-                    s[GOOD][v] += good * count
-                    s[BAD][v] += (1 - good) * count
-        before, good_share = good_share, (good_total + IMAGINED * START_SHARE) / (total + IMAGINED)
-        right = [{kind: {v: s[kind][v] / sum(s[kind].values()) for v in (GOOD, BAD)} for kind in (GOOD, BAD)} for s in seen]
-        if abs(before - good_share) < 1e-9:
+        fit = np.log(shares) + np.einsum("prv,krv->pk", given, np.log(votes))
+        belongs = np.exp(fit - fit.max(axis=1, keepdims=True))
+        belongs *= counts / belongs.sum(axis=1, keepdims=True)
+        seen = IMAGINED * first_votes + np.einsum("pk,prv->krv", belongs, given)
+        votes = seen / seen.sum(axis=2, keepdims=True)
+        before, shares = shares, IMAGINED * first_shares + belongs.sum(axis=0)
+        shares = shares / shares.sum()
+        if np.abs(before - shares).max() < 1e-9:
             break
-    weights = [{v: math.log(r[GOOD][v] / r[BAD][v]) for v in (GOOD, BAD)} for r in right]
-    return math.log(good_share / (1 - good_share)), weights
+    odds, added = np.log(shares[1:] / shares[0]), np.log(votes[1:] / votes[0])
+    return [(float(o), [{GOOD: float(g), BAD: float(b)} for g, b in rule]) for o, rule in zip(odds, added)]
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -148,14 +148,16 @@ def judge_quality(docs: DataFrame, text_col: str = "text", keep: list[str] | Non
     votes = F.concat(*[F.coalesce(v, F.lit("-")) for v in rules().values()])
     judged = stored(flat.select(row, *FIGURES, votes.alias("votes")), "figures")
     counts = [(r["votes"], r["count"]) for r in judged.groupBy("votes").count().orderBy("votes").collect()]
-    start, weights = estimate(counts)
-    odds = F.lit(start)
-    for i, weight in enumerate(weights):
-        vote = F.substring("votes", i + 1, 1)
-        odds = odds + F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0.0)
+    poor = F.lit(0.0)
+    for start, weights in estimate(counts):
+        odds = F.lit(start)
+        for i, weight in enumerate(weights):
+            vote = F.substring("votes", i + 1, 1)
+            odds = odds + F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0.0)
+        poor = poor + F.exp(odds)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    good = 1 / (1 + F.exp(-odds))
+    good = 1 / (1 + poor)
     quality = F.struct(*FIGURES, base_failed.alias("base_failed"), good.alias("good_probability"),
                        (~base_failed & (good >= KEPT_PROBABILITY)).alias("kept"))
     return judged.select(*[F.col(f"{row}.`{c}`") for c in columns], quality.alias("quality"))

@@ -128,6 +128,16 @@ def test_quality_figures_and_verdict(spark, odd, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def test_a_large_group_of_poor_texts_does_not_excuse_others(spark):
+    draw = random.Random(7)
+    plain = [" ".join(draw.choices([f"word{i}," for i in range(900)], k=80)) + "." for _ in range(400)]
+    noisy = [t.replace(",", "$$$,") for t in plain[:40]]
+    shouted = ["GREAT OFFER TODAY! " * 30] * 200  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(plain + noisy + shouted)), "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality.judge_quality(docs).where("quality.kept").collect()}
+    assert kept == set(range(400))
+
+
 def test_repeated_passages_stay_once(spark, odd, none):
     passage = "one\ntwo\n\nthree\nfour"
     texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", "z\nz\nz\nz\nz", None, "one\ntwo"]
