@@ -61,6 +61,6 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the passages of three lines and more that occurred before."""
+    """Documents without the passages that occurred before."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_passages(docs, removed="removed_lines")

@@ -148,6 +148,16 @@ def test_repeated_passages_stay_once(spark, odd, none):
     assert line_dedup.drop_repeated_passages(none).count() == 0
 
 
+def test_passages_of_one_or_two_lines_stay_once(spark):
+    line = " ".join(f"word{i}" for i in range(60))
+    pair = "one two three four five six seven\neight nine ten eleven twelve"
+    texts = [f"a\n{line}\nb", f"c\n{line}\nd", line, f"e\n{pair}", f"{pair}\nf", "漢字" * 12, "漢字" * 12, "- " * 40, "- " * 40,
+             f"{line} x\ng\nh\ni", f"{line} x\ng\nh\nj", "stock phrase", "stock phrase"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert got == dict(enumerate(texts)) | {1: "c\nd", 2: "", 4: "f", 6: "", 10: "j"}
+
+
 def test_reworded_benchmark_items_are_found(spark, odd, none):
     draw = random.Random(2)
     words = [f"{a}{b}" for a in "bcdfghklm" for b in ("at", "en", "il", "or", "um", "ay")]
