@@ -17,7 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 512
@@ -141,18 +141,21 @@ def train(samples: list[tuple[bytes, str]], seed: int = 0) -> ByteNetwork | None
 def sample_labelled(labelled: DataFrame, text_col: str, lang_col: str, per_language: int = TRAINED_TEXTS) -> list[tuple[bytes, str]]:
     """A random stretch of about ``per_language`` random texts of each language.
 
+    Equal texts count as one, so that many copies do not crowd out the others.
     Only that many stretches, at most twice ``per_language`` each, reach the driver.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(lang_col).agg(F.approx_count_distinct(text_col)).collect()}
     if not counts:
         return []
-    share = F.coalesce(*[F.when(F.col(lang_col) == lang, min(1.0, per_language / n)) for lang, n in counts.items()])
+    share = F.coalesce(*[F.when(F.col(lang_col) == lang, min(1.0, per_language / max(1, n))) for lang, n in counts.items()])
     place = F.pmod(F.xxhash64(text_col, F.lit(1)), F.greatest(F.length(text_col) - WINDOW, F.lit(1))).cast("int") + 1
     rank = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) / 1_000_000
-    rows = (known.where(rank < share).select(F.substring(F.col(text_col), place, F.lit(WINDOW)).cast("binary").alias("text"),
-                                             F.col(lang_col).alias("lang"))
-            .limit(2 * per_language * len(counts)).collect())
+    drawn = known.where(rank < share).select(F.substring(F.col(text_col), place, F.lit(WINDOW)).alias("text"),
+                                             F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")).distinct()
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    rows = (drawn.withColumn("number", number).where(F.col("number") <= 2 * per_language)
+            .select(F.col("text").cast("binary").alias("text"), "lang").collect())
     return sorted((bytes(r["text"]), r["lang"]) for r in rows)
 
 

@@ -241,3 +241,10 @@ def test_language_network_on_held_out_texts(odd, none):
     got = {r["doc_id"]: r for r in language_id.predict_languages(odd, network).collect()}
     assert got[0]["lang_pred"] == got[2]["lang_pred"] == "und" and 0 <= got[4]["score"] <= 1
     assert language_id.predict_languages(none, language_id.train([])).count() == 0
+
+
+def test_copies_do_not_crowd_out_other_texts_of_the_language_sample(spark):
+    texts = [("same text", "aa")] * 3000 + [(f"text {i}", lang) for lang in ("aa", "bb") for i in range(40)]
+    labelled = spark.createDataFrame(texts, "text string, lang string")
+    samples = language_id.sample_labelled(labelled, "text", "lang", per_language=100)
+    assert Counter(lang for _, lang in samples) == {"aa": 41, "bb": 40}
