@@ -17,6 +17,8 @@ from clickmart.llm.storage import stored
 
 # Rows of a shard that one task puts in order, on average.
 ORDERED_AT_ONCE = 1_000_000
+# Spark adds the partition's number to a seed; seeds this far apart never meet.
+SEEDS_APART = 1 << 40
 
 
 def communication_matrix(held: list[int], n_shards: int, seed: int) -> np.ndarray:
@@ -67,7 +69,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0,
     # Written once: a partition that is computed again would draw other numbers.
     dealt = stored(own.select(
         F.struct(*columns).alias("row"), F.spark_partition_id().alias("part"),
-        F.rand(seed).alias("first"), F.rand(seed + 1).alias("second")), "shuffle")
+        F.rand(seed).alias("first"), F.rand(seed + SEEDS_APART).alias("second")), "shuffle")
     held = {r["part"]: r["count"] for r in dealt.groupBy("part").count().collect()}
     parts = sorted(held)
     upto = np.cumsum(communication_matrix([held[p] for p in parts], n_shards, seed), axis=1)

@@ -201,6 +201,14 @@ def test_shards_are_even_and_gapless(spark, none):
     assert sent.sum(axis=1).tolist() == [10, 0, 7] and sorted(sent.sum(axis=0)) == [4, 4, 4, 5]
 
 
+def test_random_columns_of_neighbouring_partitions_differ(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(sharding, "stored", lambda df, label: written.append(df.localCheckpoint()) or written[-1])
+    sharding.shuffle_into_shards(spark.range(0, 400, 1, 4), 3, seed=5)
+    rows = written[0].collect()
+    assert not {r["first"] for r in rows} & {r["second"] for r in rows}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org/", "allow"), ("b.org/x/", "block"), ("b.org/x/y", "allow")], "rule string, verdict string")
     urls = {"http://a.B.org/x/1?q": ("a.b.org", "/x/1", "b.org/x/", "block"), "http://b.org/x/yz#f": ("b.org", "/x/yz", "b.org/x/y", "allow"),
