@@ -46,10 +46,17 @@ def _hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int)
         return taken
     if good + bad < 1_000_000_000:
         return int(draw.hypergeometric(good, bad, taken))
-    # Beyond the generator's range: the normal limit, held to the possible counts.
-    share = good / (good + bad)
-    spread = (taken * share * (1 - share) * (good + bad - taken) / (good + bad - 1)) ** 0.5
-    return min(good, taken, max(0, taken - bad, round(draw.normal(taken * share, spread))))
+    # Beyond the generator's range: the distribution itself, from the ratios of
+    # neighbouring counts, as far around its peak as a double can tell from 0.
+    total = good + bad
+    peak = (good + 1) * (taken + 1) // (total + 2)
+    spread = (taken * (good / total) * (bad / total) * ((total - taken) / (total - 1))) ** 0.5
+    reach = int(12 * spread) + 50
+    counts = np.arange(max(0, taken - bad, peak - reach), min(good, taken, peak + reach) + 1, dtype=np.float64)
+    k = counts[:-1]
+    logs = np.r_[0.0, np.cumsum(np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1)))]
+    upto = np.cumsum(np.exp(logs - logs.max()))
+    return int(counts[np.searchsorted(upto, draw.random() * upto[-1], side="right")])
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0,

@@ -209,6 +209,12 @@ def test_random_columns_of_neighbouring_partitions_differ(spark, monkeypatch):
     assert not {r["first"] for r in rows} & {r["second"] for r in rows}
 
 
+def test_single_rows_of_a_huge_table_go_to_each_shard_alike():
+    draw = np.random.default_rng(8)
+    hits = sum(sharding._hypergeometric(draw, 10**9, 23 * 10**9, 1) for _ in range(4800))
+    assert 150 < hits < 250
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org/", "allow"), ("b.org/x/", "block"), ("b.org/x/y", "allow")], "rule string, verdict string")
     urls = {"http://a.B.org/x/1?q": ("a.b.org", "/x/1", "b.org/x/", "block"), "http://b.org/x/yz#f": ("b.org", "/x/yz", "b.org/x/y", "allow"),
