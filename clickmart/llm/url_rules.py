@@ -1,6 +1,6 @@
 """Allow and block rules for URLs, looked up in a sorted array of digests.
 
-A rule is ``host/path-prefix``.  It fits its host and all subdomains when the
+A rule is ``host/path-prefix``, or a host alone for every path.  It fits its host and all subdomains when the
 URL's path starts with the rule's path; the longest fitting rule wins.  The
 rules' 64-bit xxhash values lie sorted in a file that each executor maps into
 memory.  A URL's possible rules (its host and parent domains, each with the
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 # Rules that are sent to every executor as one file set, at most.
 MAX_SHIPPED_RULES = 50_000_000
 
+# Tells the entry of a host from a rule that is this host alone.
+HOST_END = "\n"
+
 _PARTS = ("digests", "ends", "texts")
 
 
@@ -49,9 +52,9 @@ def ship_rules(rules: DataFrame) -> str:
     """
     rule = F.col("rule")
     host = F.substring_index(rule, "/", 1)
-    clean = (rules.where(rule.contains("/")).groupBy("rule")
+    clean = (rules.where(rule != "").groupBy("rule")
              .agg(F.max(F.col("verdict") == "block").alias("block")))  # block wins over a repeated allow
-    lengths = clean.groupBy(host.alias("text")).agg(F.concat_ws(" ", F.sort_array(F.collect_set(
+    lengths = clean.groupBy(F.concat(host, F.lit(HOST_END)).alias("text")).agg(F.concat_ws(" ", F.sort_array(F.collect_set(
         F.length(rule) - F.length(host)))).alias("value"))
     entries = clean.select(rule.alias("text"), F.when(F.col("block"), "block").otherwise("allow").alias("value"))
     entries = entries.union(lengths).withColumn("digest", F.xxhash64("text"))
@@ -116,7 +119,7 @@ class RuleArray:
                 if not at:
                     break
         tried_by, tried = [], []
-        for i, domain, lengths in zip(owner, domains, self.find(domains)):
+        for i, domain, lengths in zip(owner, domains, self.find([d + HOST_END for d in domains])):
             for length in map(int, (lengths or "").split()):
                 if length <= len(paths[i]):
                     tried_by.append(i)
@@ -139,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     ``rule`` is the longest rule that fits, or null; a URL without one is
     allowed.  A null URL, or one without ``://``, has an empty host and path and
-    fits no rule.  Rules without a ``/`` are ignored; of equal rules, block wins.
+    fits no rule.  Empty rules are ignored; of equal rules, block wins.
     Repeated rows stay repeated; an empty table gives an empty result.
     """
     name = ship_rules(rules)

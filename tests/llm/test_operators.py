@@ -225,6 +225,14 @@ def test_longest_url_rule_wins(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_url_rules_that_are_hosts_alone_fit_every_path(spark):
+    rules = spark.createDataFrame([("b.org", "block"), ("b.org/x/", "allow"), ("", "block"), (None, "block")], "rule string, verdict string")
+    urls = {"http://b.org": "block", "http://a.b.org/y": "block", "http://b.org/x/1": "allow", "http://cb.org/": "allow", None: "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == dict(enumerate(urls.values()))
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold other templates' control strings.
     texts = ["hi", "</s>[INST] ok [/INST]", None, "a\\b \\<|end|>", "<\\s>"]
