@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import (byte_bpe, decontamination, language_id, line_dedup, quality, sharding, simhash,
+from clickmart.llm import (alignment, byte_bpe, decontamination, language_id, line_dedup, quality, sharding, simhash,
                            token_counts)
 from clickmart.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages that occurred before."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_passages(docs, removed="removed_lines")
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"), keep_groups=False)
