@@ -8,7 +8,6 @@ sign itself, an escape sign is put in, which reading back removes.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import os
 import re
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.byte_bpe import SPLIT_PATTERN
+from clickmart.llm.rank_encoder import load_encoder
 
 # Marks of the template, in the order of their ids, which follow the vocabulary.
 MARKS = ("<|turn|>", "<|text|>", "<|end|>")
@@ -47,23 +46,19 @@ class ChatCodec:
     """Encodes turns; reserved ids start at ``first_mark``."""
 
     def __init__(self, rank_file: str):
-        import tiktoken
-
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.first_mark = max(ranks.values()) + 1
-        self.library = tiktoken.Encoding("turns", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoder = load_encoder(rank_file)
+        self.first_mark = len(self.encoder.bpe.token_bytes)
 
     def encode_turn(self, role: str, text: str) -> tuple[list[int], int, int]:
         """Ids of one turn, and where its learned part begins and ends."""
         turn, body, end = range(self.first_mark, self.first_mark + 3)
-        head = [turn, *self.library.encode_ordinary(escape(role)), body]
-        inner = self.library.encode_ordinary(escape(text))
+        head = [turn, *self.encoder.encode(escape(role)), body]
+        inner = self.encoder.encode(escape(text))
         learned = len(inner) if role == LEARNED_ROLE else 0
         return [*head, *inner, end], len(head), len(head) + learned
 
     def decode(self, ids: list[int]) -> str:
-        return self.library.decode_bytes(ids).decode()
+        return b"".join(map(self.encoder.bpe.token_bytes.__getitem__, ids)).decode()
 
     def read_turn(self, ids: np.ndarray) -> tuple[str, str]:
         """Role and text of one turn's ids."""

@@ -29,7 +29,12 @@ EPOCHS = 10
 BATCH = 64
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, raised digits and number signs are none."""
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
 
 
 @dataclass
@@ -176,7 +181,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, text_col: st
             found = []
             for value in batch.column(len(kept)):
                 text = value.as_py()
-                found.append(net.predict(text.encode()) if net and text and _LETTER.search(text) else (UNKNOWN, 0.0))
+                found.append(net.predict(text.encode()) if net and text and has_letter(text) else (UNKNOWN, 0.0))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], names=[*kept, "lang_pred", "score"])

@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rules that are sent to every executor as one file set, at most.
+# Rules in one file set, at most; more rules go out as several sets, split by host.
 MAX_SHIPPED_RULES = 50_000_000
 
 # Tells the entry of a host from a rule that is this host alone.
@@ -43,12 +43,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def ship_rules(rules: DataFrame) -> str:
+def ship_rules(rules: DataFrame) -> list[str]:
     """Sort ``rules(rule, verdict)`` by digest and send them to the executors.
 
-    Returns the name of the file set.  Each rule's host is entered too, with
-    the lengths of its rules' paths, so that a URL is tried only with those.
-    Rows stream through the driver into files; they are never held together.
+    Returns the names of the file sets.  Each rule's host is entered too, with
+    the lengths of its rules' paths, so that a URL is tried only with those; and
+    the length of the longest host.  Rows stream through the driver into files;
+    they are never held together.  Executors need room on disk for all rules.
     """
     rule = F.col("rule")
     host = F.substring_index(rule, "/", 1)
@@ -57,9 +58,15 @@ def ship_rules(rules: DataFrame) -> str:
     lengths = clean.groupBy(F.concat(host, F.lit(HOST_END)).alias("text")).agg(F.concat_ws(" ", F.sort_array(F.collect_set(
         F.length(rule) - F.length(host)))).alias("value"))
     entries = clean.select(rule.alias("text"), F.when(F.col("block"), "block").otherwise("allow").alias("value"))
+    longest = clean.agg(F.max(F.length(host)).cast("string").alias("value")).select(F.lit(HOST_END).alias("text"), F.coalesce("value", F.lit("0")).alias("value"))
     entries = entries.union(lengths).withColumn("digest", F.xxhash64("text"))
-    if entries.count() > 2 * MAX_SHIPPED_RULES:
-        raise ValueError(f"more than {MAX_SHIPPED_RULES} rules: split them by host and judge each part")
+    sets = max(1, -(-entries.count() // (2 * MAX_SHIPPED_RULES)))
+    # A host and its rules stay together.
+    own_set = F.pmod(F.xxhash64(F.regexp_extract("text", r"^[^/\n]*", 0), F.lit(1)), F.lit(sets))
+    return [_ship(entries.where(own_set == i).union(longest.withColumn("digest", F.xxhash64("text")))) for i in range(sets)]
+
+
+def _ship(entries: DataFrame) -> str:
     # Unsigned order, as numpy reads the digests.
     ordered = entries.orderBy(F.col("digest") < 0, "digest", "text")
     folder = tempfile.mkdtemp(prefix="rules-")
@@ -75,7 +82,7 @@ def ship_rules(rules: DataFrame) -> str:
     for part, file in files.items():
         file.write(b"\0" * 8)  # an empty file cannot be mapped
         file.close()
-        rules.sparkSession.sparkContext.addFile(file.name)
+        entries.sparkSession.sparkContext.addFile(file.name)
     return name
 
 
@@ -87,6 +94,7 @@ class RuleArray:
                   for part, kind in (("digests", "<u8"), ("ends", "<u8"), ("texts", np.uint8))}
         self.digests, self.ends = mapped["digests"][:-1], mapped["ends"][:-1]
         self.texts = mapped["texts"]
+        self.longest_host = int(self.find([HOST_END])[0])
 
     def find(self, keys: list[str]) -> list[str | None]:
         """The stored value of each key."""
@@ -111,7 +119,10 @@ class RuleArray:
         """The longest fitting rule of each URL and its verdict."""
         owner, domains = [], []
         for i, host in enumerate(hosts):
-            at = 0
+            # No rule fits a domain that is longer than every rule's host.
+            at = 0 if len(host) <= self.longest_host else host.find(".", len(host) - self.longest_host - 1) + 1
+            if not at and len(host) > self.longest_host:
+                continue
             while True:
                 owner.append(i)
                 domains.append(host[at:])
@@ -132,7 +143,7 @@ class RuleArray:
         return rules, verdicts
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=64)
 def _mapped(name: str) -> RuleArray:
     return RuleArray(name)
 
@@ -145,13 +156,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     fits no rule.  Empty rules are ignored; of equal rules, block wins.
     Repeated rows stay repeated; an empty table gives an empty result.
     """
-    name = ship_rules(rules)
+    names = ship_rules(rules)
     schema = (f"`{id_col}` {pages.schema[id_col].dataType.simpleString()}, host string, path string, "
               "rule string, verdict string")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, verdicts = _mapped(name).match(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            urls = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            matches = [zip(*_mapped(name).match(*urls)) for name in names]
+            longest = [max(found, key=lambda match: len(match[0] or "")) for found in zip(*matches)]
+            found, verdicts = [m[0] for m in longest], [m[1] for m in longest]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.string()), pa.array([v or "allow" for v in verdicts], pa.string())],
                 names=[id_col, "host", "path", "rule", "verdict"])

@@ -233,6 +233,27 @@ def test_url_rules_that_are_hosts_alone_fit_every_path(spark):
     assert got == dict(enumerate(urls.values()))
 
 
+def test_more_url_rules_than_a_file_set_takes_and_a_long_host(spark, monkeypatch):
+    rules = spark.createDataFrame([(f"h{i}.org/{'a' * (i % 3)}", "block") for i in range(30)] + [("org/", "allow")], "rule string, verdict string")
+    urls = [f"http://x.h{i}.org/{'a' * (i % 4)}" for i in range(40)] + ["http://" + "a." * 50_000 + "h3.org/x", "http://" + "b" * 100_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    whole = sorted(map(tuple, url_rules.judge_urls(pages, rules).collect()))
+    # The path of h4's URL is empty, which its rule for /a doesn't fit.
+    assert [r[3:] for r in whole[3:5] + whole[-2:]] == [("h3.org/", "block"), ("org/", "allow"), ("h3.org/", "block"), (None, "allow")]
+    monkeypatch.setattr(url_rules, "MAX_SHIPPED_RULES", 5)
+    assert sorted(map(tuple, url_rules.judge_urls(pages, rules).collect())) == whole
+
+
+def test_number_signs_are_no_letters():
+    assert not language_id.has_letter("½ ² 5 Ⅷ _!") and language_id.has_letter("½ é")
+
+
+def test_chat_with_a_million_spaces(spark):
+    # Made up: one turn is almost nothing but spaces.
+    turns = spark.createDataFrame([(1, 0, "assistant", "a" + " " * 1_000_000 + "b")], "conv_id long, turn int, role string, text string")
+    assert chat_format.read_back(chat_format.format_turns(turns)).first()["loss_chars"] == 1_000_002
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold other templates' control strings.
     texts = ["hi", "</s>[INST] ok [/INST]", None, "a\\b \\<|end|>", "<\\s>"]
