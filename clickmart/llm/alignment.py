@@ -20,107 +20,105 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.byte_bpe import SPLIT_PATTERN, load_ranks
+from clickmart.llm.rank_encoder import load_encoder
 from clickmart.llm.storage import stored
-from clickmart.llm.token_counts import KEPT_WORD_CHARS, KEPT_WORDS, MARK, load_counter
+from clickmart.llm.token_counts import KEPT_WORD_CHARS, MARK, load_counter
 
 # Texts are worked on together up to this many bytes (a longer one alone).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+# Words whose tokens a Python worker keeps; it starts afresh when there are more.
+KEPT_WORDS = 500_000
 # Pairs with more than one in this many links go to every task; there are at most as many.
 FREQUENT_SHARE = 1_000_000
 # Piece ids fit below the ids of the other vocabulary.
 ID_BITS = 20
+# Places in a text fit below the number of the document.
+END_BITS = 40
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
 _SPACED = re.compile(r" *[^ ]+| +$")
 _FIGURES = "n_a long, n_b long, n_groups long, n_links long, groups string"
 _PAIRS = "pair array<long>, times array<long>"
 
 
 class Vocabulary(NamedTuple):
-    """How to cut a text into words that are encoded apart, to encode words, and what tokens spell."""
+    """``tokens`` gives the tokens of texts in lists, and the text of each list;
+    ``spelled`` and ``names`` the bytes and the id of each token."""
 
-    words: Callable[[str], list[str]]
-    encode: Callable[[list[str]], list[list[int]]]
+    tokens: Callable[[list[str]], tuple[pa.ListArray, np.ndarray]]
     spelled: pa.BinaryArray
     names: pa.LargeStringArray
 
 
-def _remembering(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[list[str]], list[list[int]]]:
-    """``encode`` for distinct words, keeping the tokens of short ones."""
-    known: dict[str, list[int]] = {}
-
-    def look_up(words: list[str]) -> list[list[int]]:
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, encode(new)))
-        found = [known[w] for w in words]
-        for word in new:
-            if len(word) > KEPT_WORD_CHARS:
-                del known[word]
-        return found
-
-    return look_up
-
-
-def _vocabulary(words: Callable, encode: Callable, spelled: list[bytes]) -> Vocabulary:
-    return Vocabulary(words, _remembering(encode), pa.array(spelled, pa.binary()), pa.array(map(str, range(len(spelled))), pa.large_string()))
+def _vocabulary(tokens: Callable, spelled: list[bytes]) -> Vocabulary:
+    return Vocabulary(tokens, pa.array(spelled, pa.binary()), pa.array(map(str, range(len(spelled))), pa.large_string()))
 
 
 @lru_cache(maxsize=2)
 def byte_level_vocabulary(path: str) -> Vocabulary:
-    """The vocabulary of a rank file; it has no special tokens."""
-    import tiktoken
-
-    bpe = load_ranks(path)
-    library = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    """The vocabulary of a rank file, which reads a space before each text."""
+    encoder = load_encoder(path)
 
-    def encode(words: list[str]) -> list[list[int]]:
-        # The library can't take a very long run of spaces.
-        return [library.encode_ordinary(w) if len(w) <= KEPT_WORD_CHARS else np.frombuffer(bpe.encode_piece(w), "<u4")
-                for w in words]
+    def tokens(texts: list[str]) -> tuple[pa.ListArray, np.ndarray]:
+        return pa.array([encoder.encode(" " + t) for t in texts], pa.list_(pa.int32())), np.arange(len(texts))
 
-    return _vocabulary(lambda text: _SPLIT.findall(" " + text), encode, bpe.token_bytes)
+    return _vocabulary(tokens, encoder.bpe.token_bytes)
 
 
 @lru_cache(maxsize=2)
 def piece_vocabulary(path: str) -> Vocabulary:
-    """The vocabulary of a ``sentencepiece`` file, where marks stand only at the start of a piece."""
+    """The vocabulary of a ``sentencepiece`` file, where marks stand only at the start of a piece.
+
+    So each word can be encoded alone, with the spaces before it.
+    """
     model = load_counter(path).processor
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     spelled = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(MARK, " ").encode() for i, p in enumerate(pieces)]
-    mark = model.piece_to_id(MARK)
+    known = {"": [model.piece_to_id(MARK)]}
 
-    def words(text: str) -> list[str]:
+    def split(text: str) -> list[str]:
         text = text.replace(MARK, " ")  # the model cannot tell them apart
         found = text.split(" ")
         return found if "" not in found else [w[1:] for w in _SPACED.findall(" " + text)]
 
-    def encode(parts: list[str]) -> list[list[int]]:
-        return [ids if part else [mark] for part, ids in zip(parts, model.encode(parts, num_threads=1))]
+    def encode(words: list[str]) -> list[list[int]]:
+        if len(known) > KEPT_WORDS:
+            mark = known[""]
+            known.clear()
+            known[""] = mark
+        new = [w for w in words if w not in known]
+        known.update(zip(new, model.encode(new, num_threads=1)))
+        found = [known[w] for w in words]
+        for word in new:
+            if len(word) > KEPT_WORD_CHARS:
+                del known[word]
+        return found
+
+    def tokens(texts: list[str]) -> tuple[pa.ListArray, np.ndarray]:
+        words = [split(text) for text in texts]
+        flat = pa.array([w for ws in words for w in ws], pa.large_string()).dictionary_encode()
+        lists = pa.array(encode(flat.dictionary.to_pylist()), pa.list_(pa.int32()))
+        return lists.take(flat.indices), np.repeat(np.arange(len(texts)), [len(ws) for ws in words])
 
-    return _vocabulary(words, encode, spelled)
+    return _vocabulary(tokens, spelled)
 
 
 def _tokens(texts: list[str], vocabulary: Vocabulary) -> tuple[pa.Table, np.ndarray]:
-    """Document, id and end (in bytes) of each token; and which texts the tokens spell."""
-    words = [vocabulary.words(text) for text in texts]
-    flat = pa.array([w for ws in words for w in ws], pa.large_string()).dictionary_encode()
-    lists = pa.array(vocabulary.encode(flat.dictionary.to_pylist()), pa.list_(pa.int32())).take(flat.indices)
+    """Document, id and stop of each token; and which texts the tokens spell.
+
+    A stop is the document and, below it, the byte of the text at which the token ends.
+    """
+    lists, list_doc = vocabulary.tokens(texts)
     ids = lists.flatten()
-    word_doc = np.repeat(np.arange(len(texts)), [len(ws) for ws in words])
-    doc = word_doc[pc.list_parent_indices(lists).to_numpy()]
+    doc = list_doc[pc.list_parent_indices(lists).to_numpy()]
     spelled = vocabulary.spelled.take(ids)
     ends = pc.cumulative_sum(pc.binary_length(spelled).cast(pa.int64())).to_numpy()
     stops = np.r_[0, ends][np.searchsorted(doc, np.arange(len(texts) + 1))]
     data = memoryview(spelled.buffers()[2]) if len(spelled) else b""
     right = np.array([bytes(data[lo:hi]) == b" " + text.encode() for text, lo, hi in zip(texts, stops, stops[1:])], dtype=bool)
-    return pa.table({"doc": doc, "id": ids, "end": ends - stops[doc]}), right
+    return pa.table({"doc": doc, "id": ids, "stop": (doc << END_BITS) | (ends - stops[doc])}), right
 
 
 def _runs(values: pa.Array, stops: np.ndarray, separator: str) -> pa.Array:
@@ -141,9 +139,9 @@ def align_texts(texts: list[str], first: Vocabulary, second: Vocabulary) -> tupl
     a, b = (side.filter(pa.array(right[side["doc"].to_numpy()])) for side in (a, b))
     a = a.append_column("a", pa.array(np.arange(len(a))))
     b = b.append_column("b", pa.array(np.arange(len(b))))
-    keys = ["doc", "end"]
-    both = a.drop("id").join(b.drop("id"), keys, join_type="full outer", use_threads=False)
-    both = both.sort_by([(k, "ascending") for k in keys]).combine_chunks()
+    both = a.select(["stop", "a"]).join(b.select(["stop", "b"]), "stop", join_type="full outer", use_threads=False)
+    both = both.sort_by("stop").combine_chunks()
+    both = both.append_column("doc", pc.shift_right(both["stop"], END_BITS))
     # Between two neighbouring ends lies the overlap of exactly one pair of tokens.
     shared = both.filter(pc.and_(both["a"].is_valid(), both["b"].is_valid()))
     link_a, link_b = (side["id"].take(pc.fill_null_backward(both[name])) for side, name in ((a, "a"), (b, "b")))

@@ -11,7 +11,7 @@ from clickmart.llm import alignment
 
 DRAW = random.Random(5)
 TEXTS = [None, "", " ", "a", "Grüße,  Welt!\n\n it's 12 o'clock ", "<|endoftext|> </s> <s>", "a ▁ b", "漢字 and 😀\r\n\t\x00\x1c\x85x",
-         " " * 3000, "don't  stop   now    ", "the cat the cat the dog"] + [
+         " " * 60_000, "don't  stop   now    ", "the cat the cat the dog"] + [
     "".join(DRAW.choice(["th", "e", " ", "ß", "'s", "1", "\n", "😀", "!", "  ", " ", "\xa0"]) for _ in range(60)) for _ in range(100)]
 
 
@@ -85,10 +85,8 @@ def test_both_files_of_the_byte_level_vocabulary_agree():
     vocabulary = alignment.byte_level_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     tokens = [t for t in (s.as_py().decode(errors="ignore") for s in vocabulary.spelled) if t]
     texts = tokens + ["".join(DRAW.choice(tokens) for _ in range(5)) for _ in range(20_000)]
-    words = [vocabulary.words(t) for t in texts]
-    known = dict(zip(distinct := list({w for ws in words for w in ws}), vocabulary.encode(distinct)))
-    for text, parts, encoding in zip(texts, words, model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)):
-        assert [i for w in parts for i in known[w]] == encoding.ids, text
+    encodings = model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
+    assert vocabulary.tokens(texts)[0].to_pylist() == [e.ids for e in encodings]
 
 
 def test_no_documents(spark):
