@@ -28,7 +28,7 @@ from clickmart.sources import catalog as catalog_src
 from clickmart.sources import publish, sql
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import (
-    Warehouse, read_raw_events, run_concurrently, write_raw_events, write_rejects,
+    Warehouse, read_mart, read_raw_events, run_concurrently, write_raw_events, write_rejects,
 )
 
 
@@ -401,16 +401,31 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = f"{root}/rows_before"
     contents("rows_before").drop("events").write.parquet(before)
     stored = _stored(spark, tables_dir)
-    maintenance.load_raw_events(spark, stored, wh.raw, table=f"{spaces['dwh']}.raw_events")
+    write_raw_events(stored, wh.raw)
     maintenance.maintain_marts(stored, wh)
     sql.create_warehouse(spark, wh, spaces["dwh"], spaces["marts"])
     return (spark.read.parquet(before).join(contents("rows_after"), ["namespace", "table_name"])
             .select("namespace", "table_name", "rows_before", "rows_after", "events"))
 
 
+def maintain_warehouse_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end runs of a new warehouse, one for each month of loads."""
+    wh = Warehouse(new_work_dir(spark, "months"))
+    return maintenance.run_months(spark, _stored(spark, tables_dir), wh, _table_name("raw_events"))
+
+
+def deduplicate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw table and the marts, then keep each event once."""
+    wh = Warehouse(new_work_dir(spark, "repair"))
+    stored = _stored(spark, tables_dir)
+    write_raw_events(stored, wh.raw)
+    maintenance.maintain_marts(stored, wh)
+    return maintenance.deduplicate_raw_table(spark, wh, f"{wh.root}/repaired").select(*LOADED_EVENT_COLUMNS)
+
+
 def maintain_marts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _maintained(spark, tables_dir, "marts")
-    return maintenance.read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)
+    return read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)
 
 
 def mart_fragmentation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,28 +1,30 @@
 """Warehouse maintenance: loads, scans, retention, layout, mart upkeep.
 
-These functions write tables.  They only ever add new files or folders and
-switch readers to them; nothing here deletes data.  Superseded folders are
-left for the operator's storage lifecycle rules.
+Tables are changed a day at a time (see ``sources/day_table``), so a step that
+fails can be run again.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions import event_date
+from clickmart.functions import event_date, month_start
 from clickmart.operators import marts
-from clickmart.schemas import LOADED_EVENT_COLUMNS
-from clickmart.sources.batch_table import (
-    BATCH_ID, WRITE_ID, latest_writes, new_write_id, path_exists, read_batches, write_batches,
-)
+from clickmart.schemas import LOADED_EVENT_COLUMNS, RAW_EVENT_COLUMNS
+from clickmart.sources.day_table import BATCH_ID, days_of, remove_rows, replace_days
 from clickmart.sources.warehouse import (
-    RAW_SORT_KEYS, Warehouse, ensure_mart, mart_partials, read_mart_partials, read_raw_events,
-    record_retention, register_raw_table, write_mart_partials, write_raw_events,
+    MART_DAY, MART_NAMES, RAW_DAY, RAW_SORT_KEYS, Warehouse, compact_rows, mart_partials, read_mart,
+    read_mart_rows, read_merged_batches, read_raw_events, register_raw_table, run_concurrently, write_mart_partials,
+    write_raw_events,
 )
 
+# The view property that says how far back a raw table reaches.
+KEPT_AFTER = "events.kept_after"
+
 
 def _ts(value: datetime | str) -> Column:
     return F.to_timestamp(F.lit(value)) if isinstance(value, str) else F.lit(value)
@@ -39,15 +41,23 @@ def load_raw_events(spark: SparkSession, events: DataFrame, raw_path: str,
     """Write loaded rows (with ``batch_id``) to the raw table and read it back.
 
     Rows land in their event day's folder; writing a batch again replaces
-    that batch's rows.  With ``table`` the day partitions are also registered
-    for SQL readers.
+    that batch's rows.  With ``table`` the raw table is also registered for SQL
+    readers, and events that its retention has removed before stay out.
     """
-    write_raw_events(events, raw_path)
     if table:
         register_raw_table(spark, table, raw_path)
+        kept_after = _kept_after(spark, table)
+        if kept_after:
+            events = events.where(F.date_trunc("second", "timestamp") > F.lit(kept_after))
+    write_raw_events(events, raw_path)
     return read_raw_events(spark, raw_path)
 
 
+def _kept_after(spark: SparkSession, table: str) -> datetime | None:
+    limits = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r["key"] == KEPT_AFTER]
+    return datetime.fromisoformat(limits[0]) if limits else None
+
+
 def scan_events(raw: DataFrame, start: datetime | str, end: datetime | str,
                 event_types: list[str] | tuple[str, ...] | None = None,
                 user_id: str | None = None) -> DataFrame:
@@ -92,21 +102,19 @@ def expire_raw_table(spark: SparkSession, table: str, path: str, as_of: datetime
                      days: int = 90) -> DataFrame:
     """Apply retention to the raw table at ``path``, registered as ``table``.
 
-    The limit is recorded with the table, so every reader leaves out older rows
-    from then on, also when they are loaded again.  Day partitions that lie
-    wholly before it are dropped from the table's file listing.  Marts are not
-    touched: their totals keep expired days.  Returns what the table holds.
+    Days wholly before the limit are emptied and the day it falls on is written
+    again with what remains.  The limit is kept as a property of the table and
+    never moves back, so older events stay gone when they are loaded again.
+    Marts are not touched: their totals keep expired days.  Returns what the
+    table holds.
     """
-    files = f"{table}_files"
-    cutoff = _as_datetime(as_of) - timedelta(days=days)
-    if cutoff.tzinfo is None:
-        cutoff = cutoff.replace(tzinfo=timezone.utc)
-    record_retention(spark, path, cutoff)
-    for row in spark.sql(f"SHOW PARTITIONS {files}").collect():
-        day = row[0].split("=", 1)[1]
-        if date.fromisoformat(day) < cutoff.date():
-            spark.sql(f"ALTER TABLE {files} DROP IF EXISTS PARTITION (event_date='{day}')")
-    spark.catalog.refreshTable(files)
+    limit = _as_datetime(as_of) - timedelta(days=days)
+    if limit.tzinfo is None:
+        limit = limit.replace(tzinfo=timezone.utc)
+    limit = max(limit, _kept_after(spark, table) or limit)
+    spark.sql(f"ALTER VIEW {table} SET TBLPROPERTIES ('{KEPT_AFTER}' = '{limit.isoformat()}')")
+    old = (F.col(RAW_DAY) <= F.lit(limit.date())) & (F.date_trunc("second", "timestamp") <= F.lit(limit))
+    remove_rows(read_raw_events(spark, path), path, RAW_DAY, lambda rows: rows.where(old), lambda rows: rows.where(~old), RAW_SORT_KEYS)
     return spark.table(table)
 
 
@@ -122,16 +130,49 @@ def cluster_raw_table(spark: SparkSession, events: DataFrame, new_path: str,
     row-group skipping.  The copy is written to a new location; readers are
     switched to it (``table`` re-pointed) only after the write has completed.
     """
-    keys = ["event_date", *RAW_SORT_KEYS]
-    rows = events.select(*LOADED_EVENT_COLUMNS).withColumn("event_date", event_date())
-    write_batches(rows, new_path, ["event_date"],
-                  layout=lambda df: df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    keys = [RAW_DAY, *RAW_SORT_KEYS]
+    rows = events.select(*LOADED_EVENT_COLUMNS).withColumn(RAW_DAY, event_date())
+    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.partitionBy(RAW_DAY).parquet(new_path)
     if table:
-        register_raw_table(spark, table, new_path)
+        register_raw_table(spark, table, new_path, replace=True)
         return spark.table(table)
     return read_raw_events(spark, new_path)
 
 
+# ---- repair --------------------------------------------------------------------
+
+def first_loads(events: DataFrame) -> DataFrame:
+    """Each event once: of the rows that share an ``event_id`` the first loaded.
+
+    The first is the one with the smallest ``processed_at``, then the smallest
+    ``batch_id``, then the smallest row by its other columns in table order,
+    nulls last.  Rows without an id (``''``) are different events and all stay.
+    An id shared by very many rows is reduced within each task first.
+    """
+    others = [c for c in RAW_EVENT_COLUMNS if c not in ("event_id", "processed_at")]
+    order = F.struct("processed_at", BATCH_ID, *[F.struct(F.col(c).isNull().alias("none"), F.col(c).alias("value")).alias(c) for c in others])
+    first = events.where(F.col("event_id") != "").groupBy("event_id").agg(F.min(order).alias("row"))
+    first = first.select(*[F.col("event_id") if c == "event_id" else F.col(f"row.{c}.value").alias(c) if c in others else F.col(f"row.{c}").alias(c)
+                           for c in LOADED_EVENT_COLUMNS])
+    return first.unionByName(events.where(F.col("event_id") == "").select(*LOADED_EVENT_COLUMNS))
+
+
+def deduplicate_raw_table(spark: SparkSession, wh: Warehouse, copy_path: str) -> DataFrame:
+    """Keep each event of the raw table once and rebuild the marts from what remains.
+
+    The repaired rows are written to ``copy_path`` first; once that is complete,
+    it replaces the table's days, so a failure at any point loses nothing and the
+    repair can be run again.  Days that retention has removed keep their totals.
+    """
+    raw = read_raw_events(spark, wh.raw)
+    days = days_of(raw, RAW_DAY)
+    repaired = cluster_raw_table(spark, first_loads(raw), copy_path)
+    replace_days(repaired, wh.raw, RAW_DAY, days, RAW_SORT_KEYS)
+    if days:
+        rebuild_marts(spark, repaired, wh, days[0], days[-1])
+    return read_raw_events(spark, wh.raw)
+
+
 # ---- marts ---------------------------------------------------------------------
 
 def maintain_marts(events: DataFrame, wh: Warehouse) -> None:
@@ -140,74 +181,39 @@ def maintain_marts(events: DataFrame, wh: Warehouse) -> None:
     Grouping by ``batch_id`` computes every batch's partials from that
     batch's rows alone (late events go to their own day or hour), all in one
     distributed job per mart.  Each batch's partials replace any earlier
-    write of the same batch.  The batch ids are read once (one column) and
-    committed for all four marts.
+    write of the same batch.
     """
-    batch_ids = events.select("batch_id").distinct().persist()
+    batches = events.select(BATCH_ID).distinct().persist()
     try:
-        write_mart_partials(mart_partials(events), wh, batch_ids=batch_ids)
+        write_mart_partials(mart_partials(events), wh, batches)
     finally:
-        batch_ids.unpersist()
-
-
-_PAIR = [BATCH_ID, WRITE_ID]
+        batches.unpersist()
 
 
 def compact_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """Merge a mart's committed partial rows into one row per key, write them
-    as a new compacted copy, then record it; return the merged rows.
+    """Merge a mart's partial rows into one stored row per key and return the mart.
 
-    The copy names the writes it holds.  Whatever is committed later, with
-    whatever batch id, stays as partial rows that readers add.
+    Batches that come later, or are written again, add partial rows until the
+    next compaction.
     """
-    root = f"{wh.mart(name)}/_compactions"
-    made = new_write_id()
-    latest_writes(spark, wh.mart(name)).write.parquet(f"{root}/{made}/merged")
-    merged = spark.read.parquet(f"{root}/{made}/merged")
-    partials = read_batches(spark, wh.mart(name), keep_write_id=True).join(merged, _PAIR, "left_semi")
-    _merge_rows(_drop_partition_cols(partials), name).write.parquet(f"{root}/{made}/data")
-    spark.createDataFrame([(made,)], "made bigint").coalesce(1).write.mode("append").parquet(f"{root}/index")
+    compact_rows(spark, wh, name)
     return read_mart(spark, wh, name)
 
 
-def _copy_and_rest(spark: SparkSession, wh: Warehouse, name: str) -> tuple[DataFrame | None, DataFrame]:
-    """The latest compacted copy, if it is still right, and the partial rows it lacks.
-
-    A batch that was written again makes the copy wrong; then all partial rows
-    are merged anew until the next compaction.
-    """
-    root = f"{wh.mart(name)}/_compactions"
-    partials = read_batches(spark, wh.mart(name), keep_write_id=True)
-    if not path_exists(spark, f"{root}/index"):
-        return None, partials
-    made = spark.read.parquet(f"{root}/index").agg(F.max("made")).first()[0]
-    merged = spark.read.parquet(f"{root}/{made}/merged")
-    if not merged.join(latest_writes(spark, wh.mart(name)), _PAIR, "left_anti").isEmpty():
-        return None, partials
-    return spark.read.parquet(f"{root}/{made}/data"), partials.join(merged, _PAIR, "left_anti")
-
-
-def _drop_partition_cols(df: DataFrame) -> DataFrame:
-    return df.drop("batch_id", "event_month", "event_day", "write_id")
-
+def rebuild_marts(spark: SparkSession, events: DataFrame, wh: Warehouse, first_day: date, last_day: date) -> None:
+    """Let all four marts hold for [first_day, last_day] exactly what ``events`` give for these days."""
+    in_range = events.where((F.col("timestamp") >= _ts(first_day.isoformat()))
+                            & (F.col("timestamp") < _ts((last_day + timedelta(days=1)).isoformat())))
 
-def _merge_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Merged rows still in partial form (states kept, labels may be NULL)."""
-    if name == marts.DAILY_SUMMARY_NAME:
-        return marts.merge_daily_summary(rows)
-    spec = {s.name: s for s in marts.SUMMED_MARTS}[name]
-    return marts.merge_mart(rows, spec)
+    def rebuild(name: str, rows: DataFrame) -> None:
+        inside = F.col(MART_DAY).between(F.lit(first_day), F.lit(last_day))
+        held = read_merged_batches(spark, wh, name)
+        merged_days = days_of(held.where(inside), MART_DAY)
+        if merged_days:
+            replace_days(held.limit(0), wh.merged_batches(name), MART_DAY, merged_days)
+        replace_days(rows, wh.mart(name), MART_DAY, days_of(read_mart_rows(spark, wh, name).where(inside), MART_DAY))
 
-
-def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """A mart as readers see it: the compacted copy plus newer partial rows, merged."""
-    copy, rest = _copy_and_rest(spark, wh, name)
-    rest = _drop_partition_cols(rest)
-    rows = _merge_rows(rest if copy is None else copy.unionByName(rest, allowMissingColumns=True), name)
-    if name == marts.DAILY_SUMMARY_NAME:
-        return marts.estimate_daily_summary(rows)
-    spec = {s.name: s for s in marts.SUMMED_MARTS}[name]
-    return marts.finish_mart(rows, spec)
+    run_concurrently([lambda n=name, r=rows: rebuild(n, r) for name, rows in mart_partials(in_range).items()])
 
 
 def backfill_marts(spark: SparkSession, events: DataFrame, wh: Warehouse,
@@ -215,14 +221,13 @@ def backfill_marts(spark: SparkSession, events: DataFrame, wh: Warehouse,
     """Replace the content of all four marts for [first_day, last_day] by what
     ``events`` (raw rows with their ``batch_id``) give for those days.
 
-    Every batch with rows in these days, before or now, is written again: its
-    partial rows for other days as they are, those for these days rebuilt.  So
-    running it twice gives the same marts, and a day without events becomes
-    empty.  Returns, per (mart, day), the merged rows and the raw rows each
-    mart grouped.
+    Only the storage of these days is written, so running it twice gives the
+    same marts, and a day without events becomes empty.  Returns, per (mart,
+    day), the merged rows and the raw rows each mart grouped.
     """
     lo = first_day if isinstance(first_day, date) else date.fromisoformat(first_day)
     hi = last_day if isinstance(last_day, date) else date.fromisoformat(last_day)
+    rebuild_marts(spark, events, wh, lo, hi)
     d = event_date()
     # The range on the time itself is what reaches the file reader.
     in_range = events.where((F.col("timestamp") >= _ts(lo.isoformat())) & (
@@ -233,22 +238,68 @@ def backfill_marts(spark: SparkSession, events: DataFrame, wh: Warehouse,
         F.count_if(F.col("brand").isNotNull()).alias("brand_rows"))
     grouped = {marts.DAILY_SUMMARY_NAME: "all_rows", marts.CONVERSION_FUNNEL.name: "all_rows",
                marts.CATEGORY_STATS.name: "category_rows", marts.BRAND_STATS.name: "brand_rows"}
-    out = None
-    for name, rebuilt in mart_partials(in_range).items():
-        ensure_mart(spark, wh, name)
+    parts = []
+    for name in MART_NAMES:
         day = F.to_date("event_hour") if name == marts.CONVERSION_FUNNEL.name else F.col("event_date")
-        held = read_mart_partials(spark, wh, name)
-        inside = day.between(F.lit(lo), F.lit(hi))
-        batches = held.where(inside).select(BATCH_ID).union(in_range.select(BATCH_ID)).distinct()
-        others = held.where(~inside).join(batches, BATCH_ID, "left_semi").drop("event_month", "event_day")
-        write_mart_partials({name: others.unionByName(rebuilt)}, wh, batch_ids=batches)
-        per_day = (read_mart(spark, wh, name).where(inside)
+        per_day = (read_mart(spark, wh, name).where(day.between(F.lit(lo), F.lit(hi)))
                    .groupBy(day.alias("event_date")).agg(F.count(F.lit(1)).alias("rows")))
-        part = (per_day.join(raw_counts.select("event_date", F.col(grouped[name]).alias("events")), "event_date", "left")
-                .select(F.lit(name).alias("mart"), "event_date", "rows",
-                        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(per_day.join(raw_counts.select("event_date", F.col(grouped[name]).alias("events")), "event_date", "left")
+                     .select(F.lit(name).alias("mart"), "event_date", "rows",
+                             F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# ---- month end -------------------------------------------------------------------
+
+def run_month(spark: SparkSession, events: DataFrame, wh: Warehouse, table: str, month: date) -> dict:
+    """Load the events processed in ``month``, update and compact the marts, expire old raw events.
+
+    The month is one load batch, so running it again changes nothing, and later
+    months stay as they are.  Returns the month's figures.
+    """
+    following = (month.replace(day=28) + timedelta(days=4)).replace(day=1)
+    own = F.lit(month.year * 100 + month.month).cast("bigint")
+    batch = events.where(month_start("processed_at") == F.lit(month)).withColumn(BATCH_ID, own)
+    before = read_raw_events(spark, wh.raw).where(F.col(BATCH_ID) != own).count()
+    loaded = batch.count()
+    load_raw_events(spark, batch, wh.raw, table)
+    maintain_marts(batch, wh)
+    run_concurrently([lambda n=name: compact_rows(spark, wh, n) for name in MART_NAMES])
+    held = expire_raw_table(spark, table, wh.raw, following.isoformat()).count()
+    activity = read_mart(spark, wh, marts.DAILY_SUMMARY_NAME).agg(F.sum("event_count")).first()[0]
+    revenue = read_mart(spark, wh, marts.CATEGORY_STATS.name).agg(F.sum("total_revenue")).first()[0]
+    return {"month": month, "loaded": loaded, "expired": before + loaded - held, "raw_rows": held,
+            "mart_events": activity or 0, "mart_revenue": revenue or 0.0}
+
+
+def run_months(spark: SparkSession, events: DataFrame, wh: Warehouse, table: str) -> DataFrame:
+    """:func:`run_month` for every month from the first load to the last, one figure row each."""
+    first, last = events.agg(month_start(F.min("processed_at")), month_start(F.max("processed_at"))).first()
+    done = []
+    while first and first <= last:
+        done.append(run_month(spark, events, wh, table, first))
+        first = (first.replace(day=28) + timedelta(days=4)).replace(day=1)
+    return spark.createDataFrame(done, "month date, loaded bigint, expired bigint, raw_rows bigint, mart_events bigint, mart_revenue double")
+
+
+def mart_fragmentation(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per mart and storage period: partial rows not compacted yet, batches that
+    wrote them, and rows after merging; a high ratio says compaction will pay."""
+    out = None
+    for name in MART_NAMES:
+        hourly = name == marts.CONVERSION_FUNNEL.name
+        bucket = F.to_date("event_hour") if hourly else F.trunc("event_date", "month")
+        partials = read_mart_rows(spark, wh, name).where(F.col(BATCH_ID).isNotNull()).withColumn("period_start", bucket)
+        per = partials.groupBy("period_start").agg(
+            F.count(F.lit(1)).alias("partial_rows"), F.count_distinct(BATCH_ID).alias("batches"))
+        merged = (read_mart(spark, wh, name).withColumn("period_start", bucket)
+                  .groupBy("period_start").agg(F.count(F.lit(1)).alias("merged_rows")))
+        rows = (per.join(merged, "period_start", "left")
+                .select(F.lit(name).alias("mart"), "period_start", "partial_rows", "batches",
+                        F.coalesce(F.col("merged_rows"), F.lit(0)).alias("merged_rows")))
+        out = rows if out is None else out.unionByName(rows)
+    return out.withColumn("rows_per_merged_row",
+                          F.when(F.col("merged_rows") > 0, F.col("partial_rows") / F.col("merged_rows")))
 
 
 EXPIRE_RAW_EVENTS_SQL = """
@@ -303,23 +354,3 @@ UNION ALL SELECT 'category_stats', c.d, CAST(c.n AS BIGINT), CAST(r.cat_rows AS
 UNION ALL SELECT 'brand_stats', b.d, CAST(b.n AS BIGINT), CAST(r.brand_rows AS BIGINT) FROM brand b JOIN raw r USING (d)
 UNION ALL SELECT 'conversion_funnel', f.d, CAST(f.n AS BIGINT), CAST(r.all_rows AS BIGINT) FROM funnel f JOIN raw r USING (d)
 """
-
-
-def mart_fragmentation(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Per mart and storage period: partial rows not compacted yet, batches that
-    wrote them, and rows after merging; a high ratio says compaction will pay."""
-    out = None
-    for name in (marts.DAILY_SUMMARY_NAME, *[m.name for m in marts.SUMMED_MARTS]):
-        hourly = name == marts.CONVERSION_FUNNEL.name
-        bucket = F.to_date("event_hour") if hourly else F.trunc("event_date", "month")
-        partials = _copy_and_rest(spark, wh, name)[1].withColumn("period_start", bucket)
-        per = partials.groupBy("period_start").agg(
-            F.count(F.lit(1)).alias("partial_rows"), F.count_distinct("batch_id").alias("batches"))
-        merged = (read_mart(spark, wh, name).withColumn("period_start", bucket)
-                  .groupBy("period_start").agg(F.count(F.lit(1)).alias("merged_rows")))
-        rows = (per.join(merged, "period_start", "left")
-                .select(F.lit(name).alias("mart"), "period_start", "partial_rows", "batches",
-                        F.coalesce(F.col("merged_rows"), F.lit(0)).alias("merged_rows")))
-        out = rows if out is None else out.unionByName(rows)
-    return out.withColumn("rows_per_merged_row",
-                          F.when(F.col("merged_rows") > 0, F.col("partial_rows") / F.col("merged_rows")))

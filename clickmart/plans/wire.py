@@ -16,7 +16,9 @@ from clickmart.operators.ingest import (
     DOC, EVENT_TIME, REASON, classify_messages, distinct_messages, distinct_outcomes, field, payload_keys,
     reject_reason,
 )
-from clickmart.schemas import MESSAGE_ID, RAW_EVENT_COLUMNS
+from clickmart.schemas import (
+    ERRORS_METRIC, MESSAGE_ID, RAW_EVENT_COLUMNS, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC,
+)
 
 
 def unexpected_payload_keys(wire: DataFrame) -> DataFrame:
@@ -151,6 +153,33 @@ def series_rows(counts: DataFrame, keep: list[str]) -> DataFrame:
         .select("s.metric", "s.component_id", *keep, "s.value")
 
 
+# Kind and type of each stage, and the full name of each counter, as a metric table has them.
+COMPONENT_TYPES = {
+    "kafka_source": ("source", "kafka"), "validate_events": ("transform", "filter"),
+    "enrich_events": ("transform", "remap"), "clickhouse_sink": ("sink", "clickhouse"),
+}
+COUNTER_NAMES = {"received": RECEIVED_EVENTS_METRIC, "sent": SENT_EVENTS_METRIC, "errors": ERRORS_METRIC}
+
+
+def _looked_up(key: str, values: dict[str, str]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col(key)]
+
+
+def counter_samples(counters: DataFrame, host: str) -> DataFrame:
+    """Counter values ``(metric, component_id, ts, value)`` as rows of a metric table."""
+    columns = {
+        "metric": _looked_up("metric", COUNTER_NAMES), "component_id": F.col("component_id"),
+        "component_kind": _looked_up("component_id", {k: v[0] for k, v in COMPONENT_TYPES.items()}),
+        "component_type": _looked_up("component_id", {k: v[1] for k, v in COMPONENT_TYPES.items()}),
+        "host": F.lit(host), "kafka_partition": F.lit(None).cast("int"), "ts": F.col("ts"), "value": F.col("value").cast("double")}
+    return counters.select(*[c.alias(name) for name, c in columns.items()])
+
+
+def short_names(samples: DataFrame) -> DataFrame:
+    """Samples with the short name of their counter; null for other metrics."""
+    return samples.withColumn("metric", _looked_up("metric", {v: k for k, v in COUNTER_NAMES.items()}))
+
+
 def component_counters(wire: DataFrame, every_s: int = 15) -> DataFrame:
     """Cumulative received, sent and error counts per ingest stage at every
     ``every_s``-second window end (epoch-aligned, by broker time), from the

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.functions import USER_SKETCH_LG_ENTRIES
 from clickmart.operators import marts
-from clickmart.plans.maintenance import read_mart
 from clickmart.sources.warehouse import (
-    Warehouse, ensure_mart, read_raw_events, read_rejects, register_raw_table,
+    MART_NAMES, Warehouse, create_mart, read_mart, read_raw_events, read_rejects, register_raw_table,
 )
 
-MART_NAMES = (marts.DAILY_SUMMARY_NAME, marts.CATEGORY_STATS.name, marts.BRAND_STATS.name,
-              marts.CONVERSION_FUNNEL.name)
-
 
 def register_warehouse(spark: SparkSession, wh: Warehouse, marts_present: bool = True) -> None:
     """Expose the raw table, the quarantine and the merged marts as views.
@@ -35,16 +31,9 @@ def run_sql(spark: SparkSession, text: str, params: dict[str, Any] | None = None
     return spark.sql(text, args=params or {})
 
 
-def _current_rows(path: str) -> str:
-    """SQL for a batch table's current rows (each batch's latest commit)."""
-    return (f"SELECT f.* FROM parquet.`{path}/data` f LEFT SEMI JOIN ("
-            f"SELECT batch_id, max(write_id) AS write_id FROM parquet.`{path}/_commits` "
-            f"GROUP BY batch_id) c ON f.batch_id = c.batch_id AND f.write_id = c.write_id")
-
-
 def mart_view_sql(wh: Warehouse, name: str) -> str:
     """A SELECT that merges a mart's partial rows, as readers should see them."""
-    rows = _current_rows(wh.mart(name))
+    rows = f"SELECT * FROM parquet.`{wh.mart(name)}`"
     if name == marts.DAILY_SUMMARY_NAME:
         keys = ", ".join(marts.DAILY_SUMMARY_KEYS)
         return (f"SELECT {keys}, CAST(sum(event_count) AS BIGINT) AS event_count, "
@@ -66,14 +55,13 @@ def create_warehouse(spark: SparkSession, wh: Warehouse, raw_db: str = "dwh",
                      marts_db: str = "marts") -> None:
     """Create the two namespaces, the raw table and the merging mart views.
 
-    Safe to repeat: databases are created if missing, the raw table's
-    partitions are re-registered and the views are replaced.  In a new
-    warehouse all five are empty until something is written.  Mart views read
-    every committed partial row and merge them in the query.
+    Safe to repeat: what exists stays.  In a new warehouse all five are empty;
+    whatever is written to their folders later shows without another call.
+    Mart views merge partial rows in the query.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {raw_db}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {marts_db}")
     register_raw_table(spark, f"{raw_db}.raw_events", wh.raw)
     for name in MART_NAMES:
-        ensure_mart(spark, wh, name)
-        spark.sql(f"CREATE OR REPLACE VIEW {marts_db}.{name} AS {mart_view_sql(wh, name)}")
+        create_mart(spark, wh, name)
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {marts_db}.{name} AS {mart_view_sql(wh, name)}")

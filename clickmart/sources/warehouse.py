@@ -1,20 +1,18 @@
-"""The warehouse on plain Parquet: raw table, quarantine, mart partials.
+"""The warehouse on plain Parquet: raw table, quarantine, marts, the ingest's own metrics.
 
-Layout under one root folder (each table a ``batch_table``)::
+Layout under one root folder::
 
-    raw_events/data/event_date=D/part-*.parquet   + raw_events/_commits
-    quarantine/data/part-*.parquet                + quarantine/_commits
-    marts/<mart>/data/<period>=P/part-*.parquet   + marts/<mart>/_commits
-    counters/data/part-*.parquet                  + counters/_commits
-    ledger/data/part-*.parquet                    + ledger/_commits
+    raw_events/event_date=D/        cleaned events, by event day
+    quarantine/received_date=D/     rejected messages, by the day they were written
+    marts/<mart>/event_day=D/       partial rows of load batches and compacted rows
+    mart_batches/<mart>/event_day=D/  the partial rows that compaction has merged
+    metrics/                        samples of the ingest's counters and lag
 
-``raw_events/_retention`` records how far back the raw table reaches; every
-reader leaves out what is older, also when it is loaded again.
-
-Every write is keyed by its load batch, and writing a batch again replaces
-that batch's rows: a replayed stream batch or a re-run load adds no rows.
-Readers of the marts always go through the merge functions, so they never
-see partial rows.
+Every row belongs to a load batch, and writing a batch again replaces its rows:
+a replayed stream batch or a re-run load adds none.  Compacted mart rows have no
+batch id; they equal the merged rows of ``mart_batches``, from which a day is
+merged anew when one of its batches changes.  Readers of the marts always merge,
+so they never see partial rows.
 """
 
 from __future__ import annotations
@@ -24,20 +22,31 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException, ParseException, PySparkTypeError, PySparkValueError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickmart.functions import event_date, month_start
+from clickmart.functions import event_date
 from clickmart.operators import marts
-from clickmart.schemas import LOADED_EVENT_SCHEMA, RAW_EVENT_COLUMNS, REJECT_SCHEMA
-from clickmart.sources.batch_table import path_exists, read_batches, write_batches
+from clickmart.schemas import LOADED_EVENT_COLUMNS, LOADED_EVENT_SCHEMA, RAW_EVENT_COLUMNS, REJECT_SCHEMA
+from clickmart.sources.day_table import (
+    BATCH_ID, append_days, create_days, days_of, put_batches, read_days, remove_batches, replace_days,
+)
 
 log = logging.getLogger(__name__)
 
 RAW_SORT_KEYS = ("event_type", "user_id", "timestamp")
+RAW_DAY = "event_date"
+MART_DAY = "event_day"
+REJECT_DAY = "received_date"
+MART_NAMES = (marts.DAILY_SUMMARY_NAME, *[m.name for m in marts.SUMMED_MARTS])
+
+# Repeating an action doesn't mend these.
+LASTING_ERRORS = (AnalysisException, ParseException, PySparkTypeError, PySparkValueError, TypeError, KeyError,
+                  AttributeError)
 
 
 @dataclass(frozen=True)
@@ -53,22 +62,27 @@ class Warehouse:
         return f"{self.root}/quarantine"
 
     @property
-    def counters(self) -> str:
-        return f"{self.root}/counters"
+    def metrics(self) -> str:
+        """Samples of the ingest's own counters and lag, shaped like scraped ones."""
+        return f"{self.root}/metrics"
 
     @property
-    def ledger(self) -> str:
-        """Identities of all messages the ingest stream has taken in."""
-        return f"{self.root}/ledger"
+    def stream_state(self) -> str:
+        """What the ingest stream has read and counted so far."""
+        return f"{self.root}/stream_state"
 
     def mart(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
+    def merged_batches(self, name: str) -> str:
+        return f"{self.root}/mart_batches/{name}"
+
 
 def with_retries(action: Callable[[], None], first_wait_s: float = 1.0, max_wait_s: float = 30.0,
                  attempts: int | None = None) -> None:
     """Run ``action``; on failure wait 1 s, 2 s, 4 s ... (capped at 30 s) and retry,
-    without end unless ``attempts`` limits it."""
+    without end unless ``attempts`` limits it.  Errors that would come again, such
+    as a missing column, are raised at once."""
     wait = first_wait_s
     attempt = 0
     while True:
@@ -76,6 +90,8 @@ def with_retries(action: Callable[[], None], first_wait_s: float = 1.0, max_wait
         try:
             action()
             return
+        except LASTING_ERRORS:
+            raise
         except Exception as error:
             if attempt == attempts:
                 raise
@@ -85,142 +101,159 @@ def with_retries(action: Callable[[], None], first_wait_s: float = 1.0, max_wait
 
 
 RAW_TABLE_SCHEMA = T.StructType(list(LOADED_EVENT_SCHEMA.fields)
-                                + [T.StructField("event_date", T.DateType(), True)])
-_RAW_FILE_SCHEMA = ", ".join(
-    [f"`{f.name}` {f.dataType.simpleString()}" for f in LOADED_EVENT_SCHEMA.fields]
-    + ["write_id bigint", "event_date date"])
+                                + [T.StructField(RAW_DAY, T.DateType(), True)])
+REJECT_TABLE_SCHEMA = T.StructType([*REJECT_SCHEMA.fields, T.StructField(BATCH_ID, T.LongType()),
+                                    T.StructField(REJECT_DAY, T.DateType())])
+
+
+def one_batch(spark: SparkSession, batch_id: int) -> DataFrame:
+    return spark.createDataFrame([(batch_id,)], f"{BATCH_ID} bigint")
 
 
-def write_raw_events(events: DataFrame, path: str, batch_id: int | None = None) -> None:
+def write_raw_events(events: DataFrame, path: str, batch_id: int | None = None, new: bool = False) -> None:
     """Write raw rows to the raw table, partitioned by UTC event day.
 
     ``batch_id`` tags every row as one load batch; without it the rows' own
-    ``batch_id`` column says which batch each belongs to.  Writing a batch
-    again replaces its rows (see ``batch_table``).  ``rebalance`` lets AQE
-    split a heavy day over several tasks and merge light ones, and each file
-    is sorted by the table key for row-group skipping.
+    ``batch_id`` column says which batch each belongs to.  Earlier rows of these
+    batches are replaced, unless the batches are known to be ``new``.
     """
-    rows = events if batch_id is None else events.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows = (rows.select(*RAW_EVENT_COLUMNS, F.col("batch_id").cast("bigint"))
-            .withColumn("event_date", event_date()))
-    write_batches(rows, path, ["event_date"], batch_ids=None if batch_id is None else [batch_id],
-                  sort_cols=list(RAW_SORT_KEYS), rebalance_col="event_date")
+    rows = events if batch_id is None else events.withColumn(BATCH_ID, F.lit(batch_id))
+    rows = (rows.select(*RAW_EVENT_COLUMNS, F.col(BATCH_ID).cast("bigint"))
+            .withColumn(RAW_DAY, event_date()))
+    spark = events.sparkSession
+    if new:
+        append_days(rows, path, RAW_DAY, RAW_SORT_KEYS)
+        return
+    batches = rows.select(BATCH_ID).distinct() if batch_id is None else one_batch(spark, batch_id)
+    put_batches(rows, read_raw_events(spark, path), path, RAW_DAY, batches, RAW_SORT_KEYS)
+
+
+def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table's rows, with ``batch_id`` and ``event_date``."""
+    return read_days(spark, path, RAW_TABLE_SCHEMA)
+
 
+def register_raw_table(spark: SparkSession, name: str, path: str, replace: bool = False) -> None:
+    """Let SQL read the raw table as ``name``: a view of the folder, so that rows
+    show as soon as they are loaded.  An existing view stays as it is unless it is
+    to be ``replace``d by one of another folder."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    create_days(spark, path, RAW_TABLE_SCHEMA, RAW_DAY)
+    columns = ", ".join(f"`{c}`" for c in (*LOADED_EVENT_COLUMNS, RAW_DAY))
+    create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{create} {name} AS SELECT {columns} FROM parquet.`{path}`")
 
-def read_raw_events(spark: SparkSession, path: str, where=None) -> DataFrame:
-    """The raw table's current rows, with ``batch_id`` and ``event_date``."""
-    rows = (read_batches(spark, path, schema=_RAW_FILE_SCHEMA, where=where)
-            .select(*[f.name for f in RAW_TABLE_SCHEMA.fields]))
-    if not path_exists(spark, f"{path}/_retention"):
-        return rows
-    cutoff = spark.read.schema(_RETENTION_SCHEMA).parquet(f"{path}/_retention").agg(F.max("keep_after")).first()[0]
-    if cutoff is None:
-        return rows
-    return rows.where((F.col("event_date") >= F.to_date(F.lit(cutoff)))
-                      & (F.date_trunc("second", "timestamp") > F.lit(cutoff)))
 
+def write_rejects(rejected: DataFrame, path: str, batch_id: int, new: bool = False) -> None:
+    """Write one batch's rejected messages to the quarantine table."""
+    spark = rejected.sparkSession
+    rows = (rejected.select(*[F.col(f.name) for f in REJECT_SCHEMA.fields])
+            .withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).withColumn(REJECT_DAY, F.current_date()))
+    if new:
+        append_days(rows, path, REJECT_DAY)
+    else:
+        put_batches(rows, read_days(spark, path, REJECT_TABLE_SCHEMA), path, REJECT_DAY, one_batch(spark, batch_id))
 
-_RETENTION_SCHEMA = "keep_after timestamp"
 
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return read_days(spark, path, REJECT_TABLE_SCHEMA).drop(REJECT_DAY)
 
-def record_retention(spark: SparkSession, path: str, keep_after: datetime) -> None:
-    """From now on the raw table holds only events later than ``keep_after``."""
-    (spark.createDataFrame([(keep_after,)], _RETENTION_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{path}/_retention"))
 
+# ---- marts -------------------------------------------------------------------
 
-def ensure_logs(spark: SparkSession, path: str) -> None:
-    """Give a batch table without any write its (empty) commit and retention logs."""
-    for log_name, schema in (("_commits", "batch_id bigint, write_id bigint"), ("_retention", _RETENTION_SCHEMA)):
-        if not path_exists(spark, f"{path}/{log_name}"):
-            spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{path}/{log_name}")
+def with_mart_day(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(MART_DAY, F.to_date("event_hour" if name == marts.CONVERSION_FUNNEL.name else "event_date"))
 
 
-def ensure_mart(spark: SparkSession, wh: Warehouse, name: str) -> None:
-    """Let a mart without any write be read: one row that no commit names carries its columns."""
-    ensure_logs(spark, wh.mart(name))
-    if path_exists(spark, f"{wh.mart(name)}/data"):
-        return
-    partials = mart_partials(spark.createDataFrame([], LOADED_EVENT_SCHEMA))[name]
-    empty = spark.createDataFrame([()], T.StructType()).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in partials.schema.fields if f.name != "batch_id"],
-        F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("write_id"))
-    column, value = _mart_period(name)
-    empty.withColumn(column, value).write.partitionBy(column).parquet(f"{wh.mart(name)}/data")
+def mart_partials(events: DataFrame) -> dict[str, DataFrame]:
+    """Partial rows of all four marts, one group per load batch."""
+    out = {marts.DAILY_SUMMARY_NAME: marts.daily_summary_states(events, by=(BATCH_ID,))}
+    for spec in marts.SUMMED_MARTS:
+        out[spec.name] = marts.build_mart(events, spec, by=(BATCH_ID,))
+    return {name: with_mart_day(rows, name) for name, rows in out.items()}
+
+
+@lru_cache(maxsize=1)
+def _mart_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    return {name: rows.schema for name, rows in mart_partials(spark.createDataFrame([], LOADED_EVENT_SCHEMA)).items()}
+
+
+def create_mart(spark: SparkSession, wh: Warehouse, name: str) -> None:
+    """Let a mart without any write be read by its path."""
+    create_days(spark, wh.mart(name), _mart_schemas(spark)[name], MART_DAY)
 
 
-def register_raw_table(spark: SparkSession, name: str, path: str) -> None:
-    """Expose the raw table to SQL as ``name``.
+def read_mart_rows(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """Partial rows of batches, and compacted rows (without batch id)."""
+    return read_days(spark, wh.mart(name), _mart_schemas(spark)[name])
 
-    The files are registered as the partitioned table ``<name>_files`` (its
-    day partitions are recovered from storage, so new days become visible),
-    and ``name`` is a view over it that keeps each batch's latest commit.
+
+def read_merged_batches(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """The partial rows behind the mart's compacted rows."""
+    return read_days(spark, wh.merged_batches(name), _mart_schemas(spark)[name])
+
+
+def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse, batches: DataFrame | None = None) -> None:
+    """Add partial rows to their marts, each as a Spark job of its own.
+
+    They replace what ``batches`` gave the marts before; None says that these are new.
     """
-    db = name.split(".")[0] if "." in name else None
-    if db:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    files = f"{name}_files"
-    ensure_logs(spark, path)
-    # The table is external: dropping it forgets metadata and leaves the files.
-    spark.sql(f"DROP TABLE IF EXISTS {files}")
-    spark.sql(f"CREATE TABLE {files} ({_RAW_FILE_SCHEMA}) USING parquet "
-              f"PARTITIONED BY (event_date) LOCATION '{path}/data'")
-    if path_exists(spark, f"{path}/data"):
-        spark.catalog.recoverPartitions(files)
-    cols = ", ".join(f"f.`{c}`" for c in [f.name for f in RAW_TABLE_SCHEMA.fields])
-    spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
-        SELECT {cols} FROM {files} f LEFT SEMI JOIN (
-          SELECT batch_id, max(write_id) AS write_id FROM parquet.`{path}/_commits` GROUP BY batch_id) c
-        ON f.batch_id = c.batch_id AND f.write_id = c.write_id
-        WHERE date_trunc('second', f.`timestamp`) > (
-          SELECT coalesce(max(keep_after), TIMESTAMP '0001-01-01 00:00:00') FROM parquet.`{path}/_retention`)""")
-
-
-def write_rejects(rejected: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rejected messages to the quarantine table."""
-    rows = (rejected.select(*[F.col(f.name) for f in REJECT_SCHEMA.fields])
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    write_batches(rows, path, [], batch_ids=[batch_id])
+    def write_one(name: str, rows: DataFrame) -> None:
+        if batches is None:
+            append_days(rows, wh.mart(name), MART_DAY)
+            return
+        spark = rows.sparkSession
+        put_batches(rows, read_mart_rows(spark, wh, name), wh.mart(name), MART_DAY, batches)
+        _remove_merged(spark, wh, name, batches)
 
+    run_concurrently([lambda n=name, r=rows: write_one(n, r) for name, rows in partials.items()])
 
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path).select(*[f.name for f in REJECT_SCHEMA.fields], "batch_id")
 
+def _remove_merged(spark: SparkSession, wh: Warehouse, name: str, batches: DataFrame) -> None:
+    """Take what ``batches`` gave to compacted rows out of them."""
+    merged = read_merged_batches(spark, wh, name)
+    days = remove_batches(merged, wh.merged_batches(name), MART_DAY, batches)
+    if days:
+        inside = F.col(MART_DAY).isin(days)
+        partial = read_mart_rows(spark, wh, name).where(inside & F.col(BATCH_ID).isNotNull())
+        rows = merge_rows(read_merged_batches(spark, wh, name).where(inside), name)
+        replace_days(partial.unionByName(as_compacted(rows, name)), wh.mart(name), MART_DAY, days)
 
-# ---- mart partials ---------------------------------------------------------
 
-def _period_column(period: str, bucket: str) -> tuple[str, object]:
-    if period == "day":
-        return "event_day", F.to_date(F.col(bucket))
-    return "event_month", month_start(F.col(bucket))
+def as_compacted(merged: DataFrame, name: str) -> DataFrame:
+    return with_mart_day(merged, name).withColumn(BATCH_ID, F.lit(None).cast("bigint"))
 
 
-def _mart_period(name: str) -> tuple[str, object]:
-    """The column a mart is partitioned by, and its value."""
-    if name == marts.CONVERSION_FUNNEL.name:
-        return _period_column("day", "event_hour")
-    return _period_column("month", "event_date")
+def compact_rows(spark: SparkSession, wh: Warehouse, name: str) -> None:
+    """Merge the rows of each day that has partial ones, and put these aside.
 
+    They are put aside first: after a failure in between, another call finds them
+    in both places and starts over.
+    """
+    held = read_mart_rows(spark, wh, name)
+    partial = held.where(F.col(BATCH_ID).isNotNull())
+    days = days_of(partial, MART_DAY)
+    if not days:
+        return
+    put_batches(partial, read_merged_batches(spark, wh, name), wh.merged_batches(name), MART_DAY, partial.select(BATCH_ID).distinct())
+    behind = read_merged_batches(spark, wh, name).where(F.col(MART_DAY).isin(days))
+    replace_days(as_compacted(merge_rows(behind, name), name), wh.mart(name), MART_DAY, days)
 
-def mart_partials(events: DataFrame, batch_col: str = "batch_id") -> dict[str, DataFrame]:
-    """Partial rows of all four marts, one group per load batch, in one pass each."""
-    out = {marts.DAILY_SUMMARY_NAME: marts.daily_summary_states(events, by=(batch_col,))}
-    for spec in marts.SUMMED_MARTS:
-        out[spec.name] = marts.build_mart(events, spec, by=(batch_col,))
-    return out
 
+def merge_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Merged rows still in partial form (states kept, labels may be NULL)."""
+    if name == marts.DAILY_SUMMARY_NAME:
+        return marts.merge_daily_summary(rows)
+    return marts.merge_mart(rows, {s.name: s for s in marts.SUMMED_MARTS}[name])
 
-def write_mart_partials(partials: dict[str, DataFrame], wh: Warehouse,
-                        batch_col: str = "batch_id",
-                        batch_ids: list[int] | DataFrame | None = None) -> None:
-    """Append (replace per batch) partial rows, partitioned by month, or by day
-    for the funnel.  Different marts are written as concurrent jobs."""
-    def write_one(name: str, df: DataFrame) -> None:
-        pcol, pexpr = _mart_period(name)
-        rows = df.withColumn(pcol, pexpr).withColumnRenamed(batch_col, "batch_id")
-        write_batches(rows, wh.mart(name), [pcol], batch_ids=batch_ids, rebalance_col=pcol)
 
-    run_concurrently([lambda n=name, d=df: write_one(n, d) for name, df in partials.items()])
+def read_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """A mart as readers see it: one merged row per key."""
+    rows = merge_rows(read_mart_rows(spark, wh, name), name)
+    if name == marts.DAILY_SUMMARY_NAME:
+        return marts.estimate_daily_summary(rows)
+    return marts.finish_mart(rows, {s.name: s for s in marts.SUMMED_MARTS}[name])
 
 
 def run_concurrently(actions: list[Callable[[], None]]) -> None:
@@ -231,16 +264,3 @@ def run_concurrently(actions: list[Callable[[], None]]) -> None:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         for done in [pool.submit(a) for a in actions]:
             done.result()
-
-
-def read_mart_partials(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    return read_batches(spark, wh.mart(name))
-
-
-def merged_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    """What readers see: the mart's partial rows merged to one row per key."""
-    partials = read_mart_partials(spark, wh, name)
-    if name == marts.DAILY_SUMMARY_NAME:
-        return marts.estimate_daily_summary(marts.merge_daily_summary(partials))
-    spec = {s.name: s for s in marts.SUMMED_MARTS}[name]
-    return marts.finish_mart(marts.merge_mart(partials, spec), spec)

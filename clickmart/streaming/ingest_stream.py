@@ -4,22 +4,21 @@ The event topic (or a landing folder) is read as a stream; each micro-batch
 goes through ``IngestBatchWriter``, which
 
 * classifies the batch's messages once (kept, or rejected with a reason),
-* writes kept rows to the raw table, partitioned by event day and batch,
+* writes kept rows to the raw table, partitioned by event day,
 * writes rejects to the quarantine table,
 * writes the batch's partial rows of all four marts,
-* writes the batch's ingest outcome counts (the service's own counters), and
+* saves which offsets were read and the totals of the ingest's own counters, and
 * appends each kept event as a JSON line to the tap folder.
 
-Every table write is keyed by the micro-batch id and replaces that batch's
-rows (see ``batch_table``), so a batch replayed after a failure (Spark re-runs
-the last uncommitted batch with the same id) rewrites its own rows instead of
-adding to them.  The writes run concurrently and each is retried with backoff
-from 1 s up to 30 s until it succeeds; an empty batch writes nothing.
+A batch replayed after a failure (Spark re-runs the last uncommitted batch with
+the same id) replaces its own rows instead of adding to them.  The writes run
+concurrently and each is retried with backoff from 1 s up to 30 s unless the
+error is a lasting one; an empty batch writes nothing.
 
 Marts keep no streaming state: an event of any age adds a partial row to its
 own day or hour, and readers merge partial rows.  Re-read topic messages are
-found in a ledger of all message identities, however late they come, so no
-message is dropped for its time.
+found by the offset ranges that were read before: a few rows per partition,
+however long the stream has run.  So no message is dropped for its time.
 """
 
 from __future__ import annotations
@@ -37,12 +36,20 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.operators.ingest import (
     REASON, classify_messages, distinct_messages, outcomes, tap_lines,
 )
+from clickmart.operators.offsets import PARTITION, inside, merged_ranges, message_ranges
+from clickmart.plans import wire
 from clickmart.plans.wire import outcome_counts, series_rows
-from clickmart.schemas import MESSAGE_ID, RAW_EVENT_COLUMNS, WIRE_SCHEMA
-from clickmart.sources.batch_table import path_exists, read_batches, write_batches
+from clickmart.schemas import METRIC_SCHEMA, RAW_EVENT_COLUMNS, WIRE_SCHEMA
+from clickmart.sources.day_table import path_exists
 from clickmart.sources.warehouse import (
-    Warehouse, mart_partials, with_retries, write_mart_partials, write_raw_events, write_rejects,
+    Warehouse, mart_partials, one_batch, with_retries, write_mart_partials, write_raw_events, write_rejects,
 )
+from clickmart.streaming.progress import record_consumer_lag
+
+
+# Read at once at most, unless other options are given.
+MAX_MESSAGES = 5_000_000
+MAX_BYTES = 1 << 31
 
 
 def read_event_stream(spark: SparkSession, source: str = "kafka", path: str | None = None,
@@ -53,14 +60,20 @@ def read_event_stream(spark: SparkSession, source: str = "kafka", path: str | No
     ``kafka.bootstrap.servers`` and other options through ``options``).
     ``source="files"`` reads Parquet files of the same record shape from
     ``path``, a stand-in for the topic that replays captured messages.
+
+    A backlog is read in bounded batches: up to ``maxOffsetsPerTrigger`` messages
+    of the topic, or ``maxBytesPerTrigger`` of files.  A quiet topic is read at
+    every trigger, however little has come.
     """
     if source == "kafka":
         reader = (spark.readStream.format("kafka").option("subscribe", topic)
-                  .option("startingOffsets", "earliest"))
+                  .option("startingOffsets", "earliest").option("maxOffsetsPerTrigger", MAX_MESSAGES))
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.readStream.schema(WIRE_SCHEMA).format("parquet")
+    if not {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(options):
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES)
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load(path)
@@ -110,6 +123,29 @@ def _place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["topic", "offset", "value"])
 
 
+_STATE_SCHEMA = ("batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, "
+                 "metric string, component_id string, value bigint")
+
+
+def read_stream_state(spark: SparkSession, path: str, before: int | None = None) -> tuple[DataFrame, int]:
+    """What the stream had read and counted after its latest batch, or the latest one before ``before``.
+
+    Rows are gapless offset ranges, or totals of a counter.  The state is kept
+    twice, for the latest batch and the one before it, so a batch that is run
+    again finds what it started from.  Also returns the place of the older one.
+    """
+    latest, rows, free = None, spark.createDataFrame([], _STATE_SCHEMA), 0
+    for place in (0, 1):
+        folder = f"{path}/{place}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        kept = spark.read.schema(_STATE_SCHEMA).parquet(folder)
+        batch_id = kept.agg(F.max("batch_id")).first()[0]
+        if (before is None or batch_id < before) and (latest is None or batch_id > latest):
+            latest, rows, free = batch_id, kept, 1 - place
+    return rows, free
+
+
 class IngestBatchWriter:
     """The per-micro-batch work of the ingest stream (a ``foreachBatch`` function)."""
 
@@ -122,66 +158,68 @@ class IngestBatchWriter:
         self.tap_to_console = tap_to_console
         self.dedupe = dedupe
         self.clock = clock or (lambda: datetime.now(timezone.utc))
-
-    def new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's messages, once each, without those of earlier batches.
-
-        Only the ledger's rows within the batch's offset ranges are read.  What
-        this batch itself wrote before a failure does not count as earlier.
-        """
-        once = distinct_messages(batch)
-        spark = batch.sparkSession
-        if not path_exists(spark, f"{self.wh.ledger}/_commits"):
-            return once
-        ranges = batch.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
-        inside = F.lit(False)
-        for topic, partition, first, last in ranges:
-            inside = inside | ((F.col("topic") == topic) & (F.col("partition") == partition)
-                               & F.col("offset").between(first, last))
-        taken = read_batches(spark, self.wh.ledger, where=inside & (F.col("batch_id") != batch_id))
-        return once.join(taken, list(MESSAGE_ID), "left_anti")
+        self.finished: int | None = None  # the last batch that this writer completed
 
     def write_tables(self, batch: DataFrame, batch_id: int) -> None:
         now = self.clock()
-        messages = self.new_messages(batch, batch_id) if self.dedupe else batch
+        spark = batch.sparkSession
+        state, free = read_stream_state(spark, self.wh.stream_state, before=batch_id)
+        taken = state.where(F.col("topic").isNotNull()).select(*PARTITION, "start_offset", "end_offset")
+        messages = distinct_messages(batch) if self.dedupe else batch
+        if self.dedupe:
+            messages = messages.join(taken, inside(messages, taken), "left_anti")
         # Parsed once: the writes share the typed rows, not the payloads.
         done = outcomes(classify_messages(messages), now).persist()
         try:
-            if done.isEmpty():
-                return
-            clean = done.where(F.col(REASON).isNull()).select(*RAW_EVENT_COLUMNS)
-            rejected = done.where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
-            writes = [
-                lambda: write_raw_events(clean, self.wh.raw, batch_id),
-                lambda: write_rejects(rejected, self.wh.quarantine, batch_id),
-            ]
-            if self.dedupe:
-                taken = done.select(*MESSAGE_ID, F.lit(batch_id).cast("bigint").alias("batch_id"))
-                writes.append(lambda: write_batches(taken, self.wh.ledger, [], batch_ids=[batch_id],
-                                                    sort_cols=list(MESSAGE_ID)))
-            if self.maintain_marts:
-                tagged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                for name, partials in mart_partials(tagged).items():
-                    writes.append(lambda one={name: partials}: write_mart_partials(
-                        one, self.wh, batch_ids=[batch_id]))
-            counts = (outcome_counts(done, [])
-                      .select(F.lit(now).alias("ts"), "J", "M", "R", "K"))
-            samples = series_rows(counts, ["ts"]).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            writes.append(lambda: write_batches(samples, self.wh.counters, [], batch_ids=[batch_id]))
-            # The tap is for watching the stream, like a console: at-least-once
-            # text lines, appended per batch.
-            lines = tap_lines(clean)
-            writes.append(lambda: lines.write.mode("append").text(f"{self.wh.root}/tap"))
-            # The writes read the same persisted batch and touch different
-            # tables, so they run as concurrent Spark jobs.
-            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for written in [pool.submit(with_retries, w) for w in writes]:
-                    written.result()
-            if self.tap_to_console:
-                for row in lines.toLocalIterator():
-                    print(row["line"])
+            if not done.isEmpty():
+                self._write_outcomes(done, batch_id, state, taken, free, now)
         finally:
             done.unpersist()
+        self.finished = batch_id
+
+    def _write_outcomes(self, done: DataFrame, batch_id: int, state: DataFrame, taken: DataFrame, free: int,
+                        now: datetime) -> None:
+        spark = done.sparkSession
+        clean = done.where(F.col(REASON).isNull()).select(*RAW_EVENT_COLUMNS)
+        rejected = done.where(F.col(REASON).isNotNull()).withColumnRenamed(REASON, "reason")
+        writes = [lambda new: write_raw_events(clean, self.wh.raw, batch_id, new=new),
+                  lambda new: write_rejects(rejected, self.wh.quarantine, batch_id, new=new)]
+        if self.maintain_marts:
+            tagged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            for name, partials in mart_partials(tagged).items():
+                writes.append(lambda new, one={name: partials}: write_mart_partials(
+                    one, self.wh, None if new else one_batch(spark, batch_id)))
+        counted = series_rows(outcome_counts(done, []), []).unionByName(
+            state.where(F.col("metric").isNotNull()).select("metric", "component_id", "value"))
+        totals = counted.groupBy("metric", "component_id").agg(F.sum("value").alias("value"))
+        known = totals
+        if self.dedupe:
+            known = merged_ranges(taken.unionByName(message_ranges(done))).unionByName(totals, allowMissingColumns=True)
+        columns = [c.split()[0] for c in _STATE_SCHEMA.split(", ")]
+        known = known.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        known = known.select(*[F.col(c) if c in known.columns else F.lit(None).alias(c) for c in columns])
+        known = known.to(spark.createDataFrame([], _STATE_SCHEMA).schema)
+        writes.append(lambda new: known.coalesce(1).write.mode("overwrite").parquet(f"{self.wh.stream_state}/{free}"))
+        # The tap is for watching the stream, like a console: at-least-once
+        # text lines, appended per batch.
+        lines = tap_lines(clean)
+        writes.append(lambda new: lines.write.mode("append").text(f"{self.wh.root}/tap"))
+        # The first batch after a start may have been written before; later ones
+        # only by an attempt that failed.
+        first_try = self.finished is not None and batch_id > self.finished
+
+        def write(one: Callable[[bool], None]) -> None:
+            tries = iter([first_try])
+            with_retries(lambda: one(next(tries, False)))
+
+        # The writes read the same persisted batch and touch different
+        # tables, so they run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for written in [pool.submit(write, w) for w in writes]:
+                written.result()
+        if self.tap_to_console:
+            for row in lines.toLocalIterator():
+                print(row["line"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write_tables(batch, batch_id)
@@ -218,7 +256,30 @@ def run_ingest_stream(source: DataFrame, warehouse: Warehouse, checkpoint: str,
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def publish_counters(spark: SparkSession, warehouse: Warehouse, host: str = "ingest", at: datetime | None = None) -> None:
+    """Append the current value of each of the stream's counters to the metric table."""
+    state, _ = read_stream_state(spark, warehouse.stream_state)
+    totals = state.where(F.col("metric").isNotNull())
+    samples = wire.counter_samples(totals.withColumn("ts", F.lit(at or datetime.now(timezone.utc))), host)
+    samples.coalesce(1).write.mode("append").parquet(warehouse.metrics)
+
+
+def publish_while_running(query: StreamingQuery, warehouse: Warehouse, every_s: int = 15, host: str = "ingest") -> None:
+    """Publish counters and consumer lag every ``every_s`` seconds until the stream ends, and once more then.
+
+    Totals go on from where they were when the stream is started again.
+    """
+    spark = query.sparkSession if hasattr(query, "sparkSession") else SparkSession.active()
+    running = True
+    while running:
+        try:
+            running = not query.awaitTermination(every_s)
+        finally:
+            publish_counters(spark, warehouse, host)
+            record_consumer_lag(spark, query, warehouse.metrics, host)
+
+
 def stream_counter_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Current value of every ingest counter: the sum of all batches' counts."""
-    samples = read_batches(spark, warehouse.counters)
-    return samples.groupBy("metric", "component_id").agg(F.sum("value").cast("bigint").alias("value"))
+    """Latest published value of every ingest counter."""
+    return (wire.short_names(spark.read.schema(METRIC_SCHEMA).parquet(warehouse.metrics)).where(F.col("metric").isNotNull())
+            .groupBy("metric", "component_id").agg(F.max_by("value", "ts").cast("bigint").alias("value")))

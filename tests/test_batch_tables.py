@@ -1,13 +1,10 @@
-"""Replace-by-batch tables: replays replace, failed writes stay invisible, SQL sees rows."""
+"""Tables by day: replays replace, emptied days are empty, SQL sees rows."""
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from clickmart.plans import maintenance
 from clickmart.schemas import LOADED_EVENT_COLUMNS, LOADED_EVENT_SCHEMA
 from clickmart.session import new_work_dir
-from clickmart.sources.batch_table import read_batches, write_batches
 from clickmart.sources.warehouse import read_raw_events, write_raw_events
 
 
@@ -38,21 +35,20 @@ def test_rewriting_a_batch_replaces_it(spark):
     assert _multiset(read_raw_events(spark, path)) == before
 
 
-def test_uncommitted_write_is_invisible(spark):
-    path = new_work_dir(spark, "bt") + "/t"
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "batch_id bigint, v string")
-    write_batches(df, path, [])
-    # Files written without a commit, as after a crash before the commit step.
-    df.withColumn("write_id", F.lit(9_000_000_000_000_000_000)).write.mode("append").parquet(f"{path}/data")
-    assert sorted(tuple(r) for r in read_batches(spark, path).collect()) == [(1, "a"), (2, "b")]
+def test_empty_rewrite_of_a_batch_clears_it(spark):
+    path = new_work_dir(spark, "bt") + "/raw"
+    events = _rows(spark).where("batch_id in (1, 2)")
+    write_raw_events(events, path)
+    write_raw_events(events.where("false"), path, batch_id=2)
+    assert _multiset(read_raw_events(spark, path)) == _multiset(events.where("batch_id = 1"))
 
 
-def test_empty_rewrite_of_a_batch_clears_it(spark):
-    path = new_work_dir(spark, "bt") + "/t"
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "batch_id bigint, v string")
-    write_batches(df, path, [])
-    write_batches(df.where("false"), path, [], batch_ids=[2])
-    assert [tuple(r) for r in read_batches(spark, path).collect()] == [(1, "a")]
+def test_a_day_that_loses_all_its_rows_is_emptied(spark):
+    path = new_work_dir(spark, "bt") + "/raw"
+    write_raw_events(spark.createDataFrame([_event(1, 1, 1), _event(2, 2, 1), _event(3, 2, 2)], LOADED_EVENT_SCHEMA), path)
+    write_raw_events(spark.createDataFrame([_event(4, 3, 1)], LOADED_EVENT_SCHEMA), path)
+    assert [r["event_id"] for r in read_raw_events(spark, path).orderBy("event_id").collect()] == ["e3", "e4"]
+    assert spark.read.parquet(f"{path}/event_date=2026-01-01").count() == 0
 
 
 def test_sql_readers_see_written_rows_and_retention(spark):
@@ -66,3 +62,5 @@ def test_sql_readers_see_written_rows_and_retention(spark):
     expected = maintenance.apply_retention(events, as_of)
     assert _multiset(kept) == _multiset(expected)
     assert 0 < kept.count() < 41
+    # The files themselves hold no expired rows.
+    assert spark.read.parquet(f"{work}/raw").count() == kept.count()
