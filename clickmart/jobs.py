@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import ingest, marts
-from clickmart.plans import activity, audit, journeys, maintenance, monitoring, wire
+from clickmart.plans import activity, audit, journeys, maintenance, monitoring, reading, recommend, wire
 from clickmart.schemas import (
     LOADED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC,
 )
@@ -138,6 +138,11 @@ def revenue_by_last_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.revenue_by_last_page(_stored(spark, tables_dir))
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = catalog_src.flatten_catalog(_catalog(spark, tables_dir))
+    return recommend.recommend_products(_stored(spark, tables_dir), products)
+
+
 def exact_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.exact_daily_users(_stored(spark, tables_dir))
 
@@ -335,6 +340,16 @@ def expire_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.expire_samples(_metrics(spark, tables_dir), METRIC_RETENTION_AS_OF)
 
 
+def ingest_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the ingest's counters and lags to a metric table and answer the four panels from it."""
+    path = new_work_dir(spark, "dashboard") + "/metrics"
+    messages = _wire(spark, tables_dir)
+    counters = wire.counter_samples(wire.component_counters(messages), "ingest")
+    lags = reading.lag_samples(reading.consumer_lags(messages, read_table(spark, tables_dir, "ingest_progress")))
+    counters.unionByName(lags).write.parquet(path)
+    return reading.dashboard(spark.read.parquet(path))
+
+
 # ---- raw table upkeep -----------------------------------------------------------
 
 def load_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,12 +68,18 @@ def is_json_null(key: str) -> Column:
 
 
 def text_field(key: str) -> Column:
-    """A field as text: strings as is, numbers and booleans as their JSON text.
-    Whole numbers written with an exponent are spelled out."""
-    whole = F.try_variant_get(field(key), "$", "decimal(38,0)")
+    """A field as text: strings as is, booleans as their JSON text, numbers as
+    decimal text with all their digits, without an exponent."""
+    # Only numbers with an exponent or very many digits were parsed as doubles;
+    # these are read again as the payload spells them.
+    own = F.get_json_object(F.col(PAYLOAD), f"$.{key}")
     number = F.try_variant_get(field(key), "$", "double")
-    spelled = (F.schema_of_variant(field(key)) == F.lit("DOUBLE")) & (whole.cast("double") == number)
-    return F.when(spelled, whole.cast("string")).otherwise(F.try_variant_get(field(key), "$", "string"))
+    whole, fraction = own.try_cast("decimal(38,0)"), own.try_cast("decimal(38,20)")
+    exact = (F.when(own.rlike(r"^-?[0-9]+$"), own)
+             .when(whole.cast("double") == number, whole.cast("string"))
+             .when(fraction.cast("double") == number, F.regexp_replace(fraction.cast("string"), r"0+$", ""))
+             .otherwise(own))
+    return F.when(F.schema_of_variant(field(key)) == F.lit("DOUBLE"), exact).otherwise(F.try_variant_get(field(key), "$", "string"))
 
 
 def evaluated_once(c: Column) -> Column:

@@ -53,6 +53,9 @@ CASES = [
     ("closed list after the object", _with() + b"]", "bad_json"),
     ("line break after the time", _with(timestamp="2026-03-01T10:15:30Z\n"), "bad_timestamp"),
     ("price beyond any double", _with(price="1e400"), "bad_price"),
+    ("small number", _with(product_id=0).replace(b'"product_id": 0', b'"product_id": 1e-7'), None),
+    ("long number", _with(product_id=int("12345" * 10)), None),
+    ("whole number with exponent", _with(product_id=0).replace(b'"product_id": 0', b'"product_id": 12E2'), None),
     ("null", b"null", "bad_json"),
     ("empty", b"", "bad_json"),
     ("repeated key", b'{"event_id":"e1","event_type":"page_view","event_type":"x","user_id":"u1",'
@@ -96,4 +99,5 @@ def test_defaults_and_values(spark):
     assert by["price text"].price == 12.5
     assert by["offset zone"].timestamp.astimezone(timezone.utc) == datetime(2026, 2, 28, 22, 0, tzinfo=timezone.utc)
     assert by["stale processed_at"].processed_at == base.processed_at
+    assert [by[n].product_id for n in ("small number", "long number", "whole number with exponent")] == ["0.0000001", "12345" * 10, "1200"]
     assert by["escaped"].user_id == "Ж"

@@ -6,7 +6,7 @@ import pytest
 
 from clickmart import jobs
 from clickmart.operators import marts
-from clickmart.plans import activity, audit, journeys, maintenance, monitoring, wire
+from clickmart.plans import activity, audit, journeys, maintenance, monitoring, recommend, wire
 from clickmart.sources import catalog
 from clickmart.testing import compare_with_sql
 
@@ -20,6 +20,7 @@ CASES = [
     (jobs.hourly_traffic_profile, activity.HOURLY_TRAFFIC_PROFILE_SQL, 1e-9),
     (jobs.daily_conversion_rates, activity.DAILY_CONVERSION_RATES_SQL, 1e-9),
     (jobs.top_products_daily, activity.TOP_PRODUCTS_DAILY_SQL, 1e-9),
+    (jobs.recommend_products, recommend.RECOMMEND_PRODUCTS_SQL, 1e-9),
     (jobs.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL, 1e-9),
     (jobs.session_label_summary, activity.SESSION_LABEL_SUMMARY_SQL, 1e-9),
     (jobs.cart_abandonment_daily, activity.CART_ABANDONMENT_DAILY_SQL, 1e-9),
