@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import (alignment, byte_bpe, decontamination, language_id, line_dedup, quality, sharding, simhash,
-                           token_counts)
+from clickmart.llm import (alignment, byte_bpe, decontamination, language_id, line_dedup, quality, repeats, sharding,
+                           simhash, token_counts)
 from clickmart.sources.tables import read_table
 
 SHARDS = 24
@@ -69,3 +69,9 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary line up in every document."""
     return alignment.align_documents(read_table(spark, tables_dir, "documents"), keep_groups=False)
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is long strings that occur elsewhere too, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
