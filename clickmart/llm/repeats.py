@@ -33,8 +33,8 @@ REACHES = (LENGTH - ANCHOR + 1, 13, 1)
 MEETING = 4_096
 # Long texts are searched for windows in stretches of so many bytes.
 STRETCH = 1 << 23
-# Fragments are put into one transform up to this many bytes.
-BLOCK_BYTES = 1 << 20
+# Fragments are put into one transform up to this many bytes, which fit in a processor's cache.
+BLOCK_BYTES = 1 << 17
 
 _FRAGMENTS = "h1 long, h2 long, start int, stop int, key long, digest long"
 _TABLE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -112,6 +112,15 @@ def _find_fragments(docs: DataFrame, crowded: list[np.ndarray]) -> DataFrame:
     return docs.select("h1", "h2", "text").mapInArrow(find, _FRAGMENTS)
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and each key's number among the different ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), dtype=np.int64)
+    rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+    return order, rank
+
+
 def common_prefixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of all texts in order, and whether each shares ``length`` bytes with the one before."""
     count = len(texts)
@@ -120,17 +129,14 @@ def common_prefixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + count
     symbols[ends] = np.arange(count)  # the ends differ from each other, so no prefix crosses one
     total = len(symbols)
-    rank, size = symbols, 1
-    while True:
-        both = rank * (int(rank.max()) + 1) + np.r_[rank[size:], np.zeros(min(size, total), dtype=np.int64)][:total]
-        order = np.argsort(both)
-        ordered = both[order]
-        numbers = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
-        rank = np.empty(total, dtype=np.int64)
-        rank[order] = numbers
+    # As many symbols as fit in a number are compared at once, then twice as many each time.
+    bits = int(symbols.max()).bit_length()
+    size = 62 // bits
+    padded = np.r_[symbols, np.zeros(size, dtype=np.int64)]
+    order, rank = _ranked(sum(padded[i:i + total] << (bits * (size - 1 - i)) for i in range(size)))
+    while rank.max() < total - 1:
+        order, rank = _ranked(rank * total + np.r_[rank[size:], np.zeros(min(size, total), dtype=np.int64)])
         size *= 2
-        if numbers[-1] == total - 1:
-            break
     before = rank[order - 1]  # the row of the suffix that the transform's symbol opens
     after = np.empty(total, dtype=np.int64)
     after[before] = np.arange(total)
