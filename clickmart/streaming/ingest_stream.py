@@ -275,7 +275,8 @@ def publish_while_running(query: StreamingQuery, warehouse: Warehouse, every_s:
         try:
             running = not query.awaitTermination(every_s)
         finally:
-            publish_counters(spark, warehouse, host)
+            # A micro-batch may replace the saved totals while they are read.
+            with_retries(lambda: publish_counters(spark, warehouse, host), attempts=6)
             record_consumer_lag(spark, query, warehouse.metrics, host)
 
 
