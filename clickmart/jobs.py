@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import ingest, marts
-from clickmart.plans import activity, audit, journeys, maintenance, monitoring, reading, recommend, wire
+from clickmart.plans import activity, audit, journeys, maintenance, monitoring, reading, recommend, repair, sales, wire
 from clickmart.schemas import (
     LOADED_EVENT_COLUMNS, RAW_EVENT_COLUMNS, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC,
 )
@@ -340,6 +340,10 @@ def expire_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.expire_samples(_metrics(spark, tables_dir), METRIC_RETENTION_AS_OF)
 
 
+def ingest_wait_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reading.daily_waits(_wire(spark, tables_dir), read_table(spark, tables_dir, "ingest_progress"))
+
+
 def ingest_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the ingest's counters and lags to a metric table and answer the four panels from it."""
     path = new_work_dir(spark, "dashboard") + "/metrics"
@@ -438,6 +442,28 @@ def deduplicate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.deduplicate_raw_table(spark, wh, f"{wh.root}/repaired").select(*LOADED_EVENT_COLUMNS)
 
 
+def remove_crawler_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw table and the marts, then take crawlers out of both."""
+    wh = Warehouse(new_work_dir(spark, "crawlers"))
+    stored = _stored(spark, tables_dir)
+    write_raw_events(stored, wh.raw)
+    maintenance.maintain_marts(stored, wh)
+    return repair.remove_crawler_traffic(spark, wh)
+
+
+def build_sales_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the tables of sales and products, and answer daily product sales from them."""
+    root = new_work_dir(spark, "sales")
+    sales.load_sales(spark, _stored(spark, tables_dir), f"{root}/sales")
+    sold = sales.read_sales(spark, f"{root}/sales")
+    sales.sold_products(sold, _catalog(spark, tables_dir)).write.parquet(f"{root}/products")
+    return sales.sales_by_product(sold, spark.read.parquet(f"{root}/products"))
+
+
+def score_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.score_buyers(_stored(spark, tables_dir))
+
+
 def maintain_marts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _maintained(spark, tables_dir, "marts")
     return read_mart(spark, wh, marts.CONVERSION_FUNNEL.name)

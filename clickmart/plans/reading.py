@@ -12,7 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.functions import seconds_between
 from clickmart.operators.offsets import PARTITION
+from clickmart.operators.order_statistics import exact_percentiles
 from clickmart.plans import monitoring
 from clickmart.schemas import CONSUMER_LAG_METRIC, RECEIVED_EVENTS_METRIC, SENT_EVENTS_METRIC
 
@@ -59,32 +61,41 @@ def lag_samples(lags: DataFrame) -> DataFrame:
         F.col("committed_at").alias("ts"), "value")
 
 
-def _first_readings(messages: DataFrame, progress: DataFrame) -> DataFrame:
-    """For each micro-batch and stretch of offsets that it read: the messages in it,
-    the earliest of them, and the micro-batch that read them first.
+def _in_stretches(messages: DataFrame, ranges: DataFrame, place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut the offsets of each ``place`` at every end of a range, and number the stretches.
 
-    Stretches lie between neighbouring ends of ranges, so each was read as a whole
-    or not at all.
+    Returns the ranges, one row for each stretch in them, and the messages, each
+    with the last stretch that starts at or before it and with its end (``next``).
     """
-    place = ["stream_id", *PARTITION]
-    rows = _progress(progress).where("start_offset < end_offset").select(*MICRO_BATCH, *PARTITION, "start_offset", "end_offset")
-    cuts = rows.select(*place, F.explode(F.array("start_offset", "end_offset")).alias("cut")).distinct()
+    cuts = ranges.select(*place, F.explode(F.array("start_offset", "end_offset")).alias("cut")).distinct()
     order = Window.partitionBy(*place).orderBy("cut")
     cuts = cuts.select(*place, "cut", F.row_number().over(order).alias("number"), F.lead("cut").over(order).alias("next"))
     numbers = [cuts.select(*place, F.col("cut").alias(f"{end}_offset"), F.col("number").alias(end)) for end in ("start", "end")]
-    read = reduce(lambda left, right: left.join(right, [*place, right.columns[3]]), numbers, rows).select(
-        *MICRO_BATCH, *PARTITION, F.explode(F.sequence("start", F.col("end") - 1)).alias("number"))
+    covered = reduce(lambda left, right: left.join(right, [*place, right.columns[-2]]), numbers, ranges).withColumn(
+        "number", F.explode(F.sequence("start", F.col("end") - 1))).drop("start_offset", "end_offset", "start", "end")
 
-    # Every message belongs to the last stretch that starts at or before it.
     blocks = F.explode(F.sequence(F.floor(F.col("cut") / STRETCH), F.floor((F.col("next") - 1) / STRETCH)))
     starts = cuts.where(F.col("next").isNotNull()).select(*place, "number", "cut", "next", blocks.alias("block")).select(
         *place, "number", "next", "block", F.greatest("cut", F.col("block") * STRETCH).alias("offset"))
-    once = messages.select(*PARTITION, "offset", "timestamp").dropDuplicates([*PARTITION, "offset"])
-    sent = once.join(rows.select(*place).distinct(), list(PARTITION)).withColumn("block", F.floor(F.col("offset") / STRETCH))
+    sent = messages.withColumn("block", F.floor(F.col("offset") / STRETCH))
     last = Window.partitionBy(*place, "block").orderBy("offset", F.col("timestamp").isNotNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     held = starts.unionByName(sent, allowMissingColumns=True).select(
         *place, "offset", "timestamp", F.last("number", True).over(last).alias("number"), F.last("next", True).over(last).alias("next"))
+    return covered, held
+
+
+def _first_readings(messages: DataFrame, progress: DataFrame) -> DataFrame:
+    """For each micro-batch and stretch of offsets that it read: the messages in it,
+    the earliest of them, and the micro-batch that read them first.
+
+    Stretches lie between neighbouring ends of ranges, so each was read as a whole
+    or not at all.
+    """
+    place = ["stream_id", *PARTITION]
+    rows = _progress(progress).where("start_offset < end_offset").select(*MICRO_BATCH, *PARTITION, "start_offset", "end_offset")
+    once = messages.select(*PARTITION, "offset", "timestamp").dropDuplicates([*PARTITION, "offset"])
+    read, held = _in_stretches(once.join(rows.select(*place).distinct(), list(PARTITION)), rows, place)
     held = held.where(F.col("timestamp").isNotNull() & (F.col("offset") < F.col("next"))).groupBy(*place, "number").agg(
         F.count("*").alias("n"), F.min("timestamp").alias("oldest"))
     first = read.groupBy(*place, "number").agg(F.min("batch_id").alias("first_batch_id"))
@@ -113,6 +124,26 @@ def reread_report(messages: DataFrame, progress: DataFrame) -> DataFrame:
         F.min("first_batch_id").alias("first_batch_id"), F.max("first_batch_id").alias("last_batch_id"))
 
 
+def daily_waits(messages: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per day of receipt: messages, those still unread, and how long the others waited to be read.
+
+    A message is read when the first micro-batch that holds it is committed, of
+    whichever stream; reading it again changes nothing.
+    """
+    rows = _progress(progress).where("start_offset < end_offset").select(*PARTITION, "start_offset", "end_offset", "committed_at")
+    once = messages.select(*PARTITION, "offset", "timestamp").dropDuplicates([*PARTITION, "offset"])
+    covered, held = _in_stretches(once, rows, list(PARTITION))
+    first = covered.groupBy(*PARTITION, "number").agg(F.min("committed_at").alias("read_at"))
+    sent = held.where(F.col("timestamp").isNotNull()).withColumn("number", F.when(F.col("offset") < F.col("next"), F.col("number")))
+    waits = sent.join(first, [*PARTITION, "number"], "left").select(
+        F.to_date("timestamp").alias("received_date"), seconds_between("read_at", "timestamp").alias("wait_s"))
+    ends = exact_percentiles(waits, "wait_s", F.floor("value"), (50, 95), by=("received_date",)).groupBy("received_date").agg(
+        *[F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(name) for percent, name in ((50, "median_s"), (95, "p95_s"))])
+    days = waits.groupBy("received_date").agg(F.count("*").alias("messages"), F.count_if(F.col("wait_s").isNull()).alias("unread"),
+                                              F.max("wait_s").alias("max_s"))
+    return days.join(ends, "received_date", "left").select("received_date", "messages", "unread", "median_s", "p95_s", "max_s")
+
+
 def dashboard(samples: DataFrame) -> DataFrame:
     """The four monitoring panels at every full minute, from the ingest's own samples.
 

@@ -6,6 +6,7 @@ Layout under one root folder::
     quarantine/received_date=D/     rejected messages, by the day they were written
     marts/<mart>/event_day=D/       partial rows of load batches and compacted rows
     mart_batches/<mart>/event_day=D/  the partial rows that compaction has merged
+    crawler_events/event_date=D/    events moved out of the raw table
     metrics/                        samples of the ingest's counters and lag
 
 Every row belongs to a load batch, and writing a batch again replaces its rows:
@@ -71,6 +72,11 @@ class Warehouse:
         """What the ingest stream has read and counted so far."""
         return f"{self.root}/stream_state"
 
+    @property
+    def crawlers(self) -> str:
+        """Events that were taken out of the raw table because a crawler made them."""
+        return f"{self.root}/crawler_events"
+
     def mart(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 

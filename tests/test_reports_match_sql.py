@@ -6,7 +6,7 @@ import pytest
 
 from clickmart import jobs
 from clickmart.operators import marts
-from clickmart.plans import activity, audit, journeys, maintenance, monitoring, recommend, wire
+from clickmart.plans import activity, audit, journeys, maintenance, monitoring, recommend, sales, wire
 from clickmart.sources import catalog
 from clickmart.testing import compare_with_sql
 
@@ -36,6 +36,8 @@ CASES = [
     (jobs.weekly_user_cohorts, journeys.WEEKLY_USER_COHORTS_SQL, 1e-9),
     (jobs.product_path_conversion, journeys.PRODUCT_PATH_CONVERSION_SQL, 1e-9),
     (jobs.revenue_by_last_page, journeys.REVENUE_BY_LAST_PAGE_SQL, 1e-9),
+    (jobs.build_sales_mart, sales.BUILD_SALES_MART_SQL, 1e-9),
+    (jobs.score_buyers, sales.SCORE_BUYERS_SQL, 1e-9),
     (jobs.exact_daily_users, activity.EXACT_DAILY_USERS_SQL, 1e-9),
     (jobs.duplicate_event_report, audit.DUPLICATE_EVENT_REPORT_SQL, 1e-9),
     (jobs.late_event_report, audit.LATE_EVENT_REPORT_SQL, 1e-9),
