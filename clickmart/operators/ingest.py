@@ -233,8 +233,8 @@ def conform(classified: DataFrame, now: datetime | str | Column | None = None,
         *conformed_columns(now_col), *[F.col(c) for c in keep])
 
 
-def outcomes(classified: DataFrame, now: datetime | str | Column | None = None) -> DataFrame:
-    """Every message once, with its 16 conformed columns, reason and identity.
+def outcomes(classified: DataFrame, now: datetime | str | Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message once, with its 16 conformed columns, reason and identity (plus any ``keep`` columns).
 
     Persisting this lets one parse feed both the raw table (``reason`` NULL)
     and the quarantine; the payload text is kept only for rejects.
@@ -242,7 +242,7 @@ def outcomes(classified: DataFrame, now: datetime | str | Column | None = None)
     now_col = now if isinstance(now, Column) else resolve_now(now)
     return classified.select(
         *conformed_columns(now_col), F.col(REASON), "topic", "partition", "offset",
-        F.when(F.col(REASON).isNotNull(), F.col(PAYLOAD)).alias("payload"))
+        F.when(F.col(REASON).isNotNull(), F.col(PAYLOAD)).alias("payload"), *keep)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ class Warehouse:
         """What the ingest stream has read and counted so far."""
         return f"{self.root}/stream_state"
 
+    @property
+    def inserts(self) -> str:
+        """Which insert brought each message of a backlog."""
+        return f"{self.root}/inserts"
+
     @property
     def crawlers(self) -> str:
         """Events that were taken out of the raw table because a crawler made them."""

@@ -146,6 +146,14 @@ def read_stream_state(spark: SparkSession, path: str, before: int | None = None)
     return rows, free
 
 
+def save_stream_state(known: DataFrame, path: str, place: int, batch_id: int) -> None:
+    """Keep offset ranges and counter totals as of ``batch_id``, in place of the older state."""
+    known = known.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    schema = known.sparkSession.createDataFrame([], _STATE_SCHEMA).schema
+    known = known.select(*[F.col(c) if c in known.columns else F.lit(None).alias(c) for c in schema.names]).to(schema)
+    known.coalesce(1).write.mode("overwrite").parquet(f"{path}/{place}")
+
+
 class IngestBatchWriter:
     """The per-micro-batch work of the ingest stream (a ``foreachBatch`` function)."""
 
@@ -195,11 +203,7 @@ class IngestBatchWriter:
         known = totals
         if self.dedupe:
             known = merged_ranges(taken.unionByName(message_ranges(done))).unionByName(totals, allowMissingColumns=True)
-        columns = [c.split()[0] for c in _STATE_SCHEMA.split(", ")]
-        known = known.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        known = known.select(*[F.col(c) if c in known.columns else F.lit(None).alias(c) for c in columns])
-        known = known.to(spark.createDataFrame([], _STATE_SCHEMA).schema)
-        writes.append(lambda new: known.coalesce(1).write.mode("overwrite").parquet(f"{self.wh.stream_state}/{free}"))
+        writes.append(lambda new: save_stream_state(known, self.wh.stream_state, free, batch_id))
         # The tap is for watching the stream, like a console: at-least-once
         # text lines, appended per batch.
         lines = tap_lines(clean)
