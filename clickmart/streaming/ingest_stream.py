@@ -29,6 +29,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -133,14 +134,22 @@ def read_stream_state(spark: SparkSession, path: str, before: int | None = None)
     Rows are gapless offset ranges, or totals of a counter.  The state is kept
     twice, for the latest batch and the one before it, so a batch that is run
     again finds what it started from.  Also returns the place of the older one.
+    A running stream may replace the older state meanwhile; it is then passed over.
     """
     latest, rows, free = None, spark.createDataFrame([], _STATE_SCHEMA), 0
     for place in (0, 1):
         folder = f"{path}/{place}"
         if not path_exists(spark, f"{folder}/_SUCCESS"):
             continue
-        kept = spark.read.schema(_STATE_SCHEMA).parquet(folder)
+        try:
+            kept = spark.read.schema(_STATE_SCHEMA).parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
         batch_id = kept.agg(F.max("batch_id")).first()[0]
+        if batch_id is None:
+            continue
         if (before is None or batch_id < before) and (latest is None or batch_id > latest):
             latest, rows, free = batch_id, kept, 1 - place
     return rows, free

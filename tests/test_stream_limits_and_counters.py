@@ -11,9 +11,10 @@ from clickmart.operators.offsets import merged_ranges
 from clickmart.schemas import WIRE_SCHEMA
 from clickmart.session import new_work_dir
 from clickmart.sources.warehouse import Warehouse, with_retries
+from clickmart.streaming import ingest_stream
 from clickmart.streaming.ingest_stream import (
     IngestBatchWriter, publish_while_running, read_event_stream, read_stream_state, run_ingest_stream,
-    stream_counter_totals,
+    save_stream_state, stream_counter_totals,
 )
 
 START = datetime(2026, 3, 10, tzinfo=timezone.utc)
@@ -50,6 +51,19 @@ def test_backlog_in_bounded_batches_and_counters_after_a_restart(spark):
     assert [(r["start_offset"], r["end_offset"]) for r in state.where("topic is not null").collect()] == [(0, 120)]
 
 
+@pytest.mark.parametrize("left", ["nothing", "no rows yet"])
+def test_state_is_read_while_the_older_one_is_replaced(spark, monkeypatch, left):
+    path = f"{new_work_dir(spark, 'state')}/state"
+    known = spark.createDataFrame([("t", 0, 0, 5)], "topic string, partition int, start_offset long, end_offset long")
+    save_stream_state(known, path, 0, 7)
+    if left == "no rows yet":
+        save_stream_state(known.limit(0), path, 1, 6)
+    # The older state was there when it was looked for, and is gone when it is read.
+    monkeypatch.setattr(ingest_stream, "path_exists", lambda *_: True)
+    state, free = read_stream_state(spark, path)
+    assert [(r["batch_id"], r["end_offset"]) for r in state.collect()] == [(7, 5)] and free == 1
+
+
 def test_ranges_merge_where_they_touch(spark):
     ranges = spark.createDataFrame([("t", 0, 5, 7), ("t", 0, 0, 3), ("t", 0, 3, 5), ("t", 0, 1, 2), ("t", 0, 9, 12), ("t", 0, 10, 11),
                                     ("t", 0, 20, 20), ("t", 1, 7, 8)], "topic string, partition int, start_offset long, end_offset long")
