@@ -1,9 +1,10 @@
 """Finding benchmark passages in a corpus, also when they are reworded.
 
 Passages are TF-IDF vectors, with each word's weight from how many corpus texts
-have it.  A randomised singular value decomposition of corpus and benchmark
-passages, whose products are spread over tasks, gives a latent space of far fewer
-dimensions than there are words.  Every stretch of every text is projected into
+have it.  A randomised singular value decomposition of all passages of the corpus
+and the benchmark gives a latent space of far fewer dimensions than there are
+words.  It needs only how often two words share a passage, which is counted in one
+pass over the corpus; its products are spread over tasks.  Every stretch of every text is projected into
 it and compared with all benchmark passages, by cosine and by how much of the
 passage's own weight it holds: a passage that many texts hold has light words,
 which the text around it outweighs in the cosine.  Where that hints at a match,
@@ -14,7 +15,7 @@ with whether the item's answer is there too.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,12 @@ STEP = 32
 WINDOW = 2 * STEP
 # Dimensions of the latent space.
 DIMENSIONS = 512
-# About so many texts give a passage each for fitting it, next to the benchmark's.
-SAMPLED_TEXTS = 4096
 FIT_TASKS = 8
-# Passages that one task multiplies at a time.
+# Words whose rows one task multiplies at a time.
 ROWS_AT_ONCE = 256
+# Passages whose pairs of words are gathered at once, and pairs counted at once.
+PASSAGES_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1 << 23
 # Passages searched for in one pass over the corpus; a larger benchmark takes more passes.
 PASSAGES_A_PASS = 6144
 # Steps projected at once, and words gathered from short texts for it.
@@ -56,6 +58,7 @@ LEAST_WEIGHT = 0.1
 SHORT = 8
 LAST_SENTENCE = r"(?s)([^.!?]*\w[^.!?]*)[.!?\s]*$"
 
+COUNTS = "word int, other int, n long"
 _NO_WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
@@ -84,52 +87,141 @@ def close_share(item: list[bytes], text: list[bytes]) -> float:
     return max(common_length(item, text[at:at + size]) for at in starts) / len(item)
 
 
-def document_counts(docs: DataFrame, text_col: str, words: frozenset[bytes]) -> dict[bytes, int]:
-    """In how many texts of the whole corpus each of ``words`` occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def count_words(docs: DataFrame, text_col: str, numbers: dict[bytes, int]) -> DataFrame:
+    """Where the words that have ``numbers`` occur in the whole corpus.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[bytes, int] = {}
-        for batch in batches:
-            for value in batch.column(0):
-                for word in shared.value.intersection(split_words(value.as_py())):
-                    totals[word] = totals.get(word, 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.binary()), pa.array(totals.values(), pa.int64())],
-                                         names=["word", "n"])
-
-    counted = docs.select(F.col(text_col)).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): r["n"] for r in counted.collect()}  # no more rows than the benchmark has words
+    Rows without an ``other`` say in how many texts ``word`` is.  The others are as
+    in :func:`count_pairs`; a passage is every ``STEP`` words of a text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(numbers), dtype=np.int64)
 
-def latent_space(passages: DataFrame, weights: np.ndarray, seed: int = 0) -> np.ndarray:
+        def passages() -> Iterator[pa.ListArray]:
+            for batch in batches:
+                texts, gathered = [], 0
+                for row, value in enumerate(batch.column(0)):
+                    texts.append(split_words(value.as_py()))
+                    gathered += len(texts[-1])
+                    if gathered >= WORDS_AT_ONCE or row == batch.num_rows - 1:
+                        yield _passages(texts, gathered, shared.value, held)
+                        texts, gathered = [], 0
+
+        yield from _count(passages(), len(numbers))
+        words = np.flatnonzero(held)
+        yield _counts(words, pa.nulls(len(words), pa.int32()), held[words])
+
+    return docs.select(F.col(text_col)).mapInArrow(count, COUNTS).groupBy("word", "other").agg(F.sum("n").alias("n"))
+
+
+def _passages(texts: list[list[bytes]], total: int, numbers: dict[bytes, int], held: np.ndarray) -> pa.ListArray:
+    """The passages of some texts with ``total`` words; each text's words are added to ``held``."""
+    found = np.fromiter(map(numbers.get, chain.from_iterable(texts), repeat(-1)), np.int32, total)
+    sizes = np.array([len(words) for words in texts])
+    known = found >= 0
+    text = np.repeat(np.arange(len(texts)), sizes)[known]
+    held += np.bincount(np.unique(text * len(numbers) + found[known]) % len(numbers), minlength=len(numbers))
+    steps = -(-sizes // STEP)
+    # Each text's words are moved on by what earlier texts lack to whole steps.
+    missing = np.cumsum(steps * STEP - sizes) - (steps * STEP - sizes)
+    step = (np.arange(total) + np.repeat(missing, sizes))[known] // STEP
+    lengths = np.bincount(step, minlength=steps.sum())
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(found[known]))
+
+
+def count_pairs(passages: DataFrame, size: int) -> DataFrame:
+    """How often two words share a passage: ``word`` <= ``other`` and ``n``.
+
+    ``passages(numbers)`` has the numbers, below ``size``, of each passage's words.
+    ``n`` is the product of the two words' counts in a passage, summed over all.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _count((batch.column(0) for batch in batches), size)
+
+    return passages.mapInArrow(count, COUNTS).groupBy("word", "other").agg(F.sum("n").alias("n"))
+
+
+def _count(passages: Iterator[pa.ListArray], size: int) -> Iterator[pa.RecordBatch]:
+    waiting, gathered = [], 0
+    for some in passages:
+        for at in range(0, len(some), PASSAGES_AT_ONCE):
+            for pairs in _pairs(some.slice(at, PASSAGES_AT_ONCE), size):
+                waiting.append(pairs)
+                gathered += len(pairs)
+            if gathered >= PAIRS_AT_ONCE:
+                yield _counted(waiting, size)
+                waiting, gathered = [], 0
+    if gathered:
+        yield _counted(waiting, size)
+
+
+def _pairs(passages: pa.ListArray, size: int) -> Iterator[np.ndarray]:
+    """Every pair of places in the same passage as one number, ``word * size + other``."""
+    lengths = passages.value_lengths().to_numpy(zero_copy_only=False)
+    longest = int(lengths.max(initial=0))
+    words = np.full((len(lengths), longest), -1, dtype=np.int32 if size * size < 1 << 31 else np.int64)
+    words[np.arange(longest) < lengths[:, None]] = passages.flatten().to_numpy()
+    words = np.ascontiguousarray(np.sort(words, axis=1).T)  # what is no word comes first
+    yield words[words >= 0] * (size + 1)
+    for apart in range(1, longest):
+        first, second = words[:-apart], words[apart:]
+        there = first >= 0
+        pairs = (first * size + second)[there]
+        yield pairs
+        # Two places with the same word are a pair in either order.
+        yield pairs[(first == second)[there]]
+
+
+def _counted(pairs: list[np.ndarray], size: int) -> pa.RecordBatch:
+    found, n = np.unique(np.concatenate(pairs), return_counts=True)
+    word, other = np.divmod(found, size)
+    return _counts(word, other, n)
+
+
+def _counts(word: np.ndarray, other: np.ndarray | pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(word, pa.int32()), pa.array(other, pa.int32()), pa.array(n, pa.int64())],
+                                      names=["word", "other", "n"])
+
+
+def latent_space(passages: DataFrame, weights: np.ndarray, seed: int = 0, times: int = 1, counted: DataFrame | None = None) -> np.ndarray:
     """Leading right singular vectors of the weighted passages, one a column.
 
-    ``passages(numbers)`` has the numbers of each passage's words.  Each task
-    multiplies its own passages; what comes back is as large as the vocabulary
-    times the dimensions, whatever the number of passages.
+    ``passages(numbers)`` has the numbers of each passage's words; each counts
+    ``times``.  ``counted`` has the pairs of words of further passages.  What comes
+    back from the tasks is as large as the vocabulary times the dimensions, whatever
+    the number of passages.
     """
     context = passages.sparkSession.sparkContext
+    pairs = count_pairs(passages, len(weights)).withColumn("n", F.col("n") * times)
+    if counted is not None:
+        pairs = pairs.unionByName(counted).groupBy("word", "other").agg(F.sum("n").alias("n"))
+    either = F.explode(F.when(F.col("word") == F.col("other"), F.array(F.struct("word", "other"))).otherwise(
+        F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))))
+    rows = pairs.select(either.alias("pair"), "n").select("pair.*", "n").repartition(FIT_TASKS, "word").groupBy("word").agg(
+        F.collect_list(F.struct("other", "n")).alias("others"))
+    rows = stored(rows, "pairs")
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         """The passages' products with ``basis``, multiplied by the passages again."""
-        shared = context.broadcast(basis.astype(np.float32))
+        shared = context.broadcast((weights[:, None] * basis).astype(np.float32))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shared.value.shape, dtype=np.float32)
             for batch in batches:
                 for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                    words = batch.column(0).slice(at, ROWS_AT_ONCE)
+                    words, others = (column.slice(at, ROWS_AT_ONCE) for column in batch.columns)
                     matrix = np.zeros((len(words), len(weights)), dtype=np.float32)
-                    rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy(zero_copy_only=False))
-                    numbers = words.flatten().to_numpy()
-                    np.add.at(matrix, (rows, numbers), weights[numbers])
-                    total += matrix.T @ (matrix @ shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
-
-        parts = passages.mapInArrow(multiply, "product binary").toLocalIterator()
-        product = sum(np.frombuffer(r["product"], np.float32).reshape(basis.shape) for r in parts)
+                    filled = np.repeat(np.arange(len(words)), others.value_lengths().to_numpy(zero_copy_only=False))
+                    other, n = others.flatten().flatten()
+                    matrix[filled, other.to_numpy()] = n.to_numpy()
+                    products = (weights[words.to_numpy()][:, None] * (matrix @ shared.value)).astype(np.float32)
+                    yield pa.RecordBatch.from_arrays([words, pa.array([p.tobytes() for p in products], pa.binary())], names=["word", "product"])
+
+        product = np.zeros(basis.shape)
+        for r in rows.mapInArrow(multiply, "word int, product binary").collect():  # a row for each word
+            product[r["word"]] = np.frombuffer(r["product"], np.float32)
         shared.unpersist()
-        return np.asarray(product, dtype=np.float64)
+        return product
 
     size = min(DIMENSIONS, len(weights))
     basis = np.random.default_rng(seed).normal(size=(len(weights), size))
@@ -238,44 +330,29 @@ def _prepare(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str
     answer = F.col(answer_col) if answer_col else F.regexp_extract(item_text_col, LAST_SENTENCE, 1)
     rows = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col), F.col(item_text_col), answer).collect()
     items = [(r[0], words, split_words(r[2])) for r in rows if (words := split_words(r[1]))]
-    vocabulary = frozenset(w for _, words, _ in items for w in words)
-    seen = document_counts(docs, text_col, vocabulary) if items else {}
+    share = docs.sparkSession.sparkContext.broadcast
     total = docs.count()
-    known = {w: max(LEAST_WEIGHT, float(np.log((total + 2) / (seen.get(w, 0) + 1)))) for w in vocabulary}
+    if not items or not total:
+        return share([]), []
+    numbers = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
+    counted = stored(count_words(docs, text_col, numbers), "words")
+    seen = {r["word"]: r["n"] for r in counted.where("other is null").collect()}  # no more rows than the benchmark has words
+    known = {w: max(LEAST_WEIGHT, float(np.log((total + 2) / (seen.get(i, 0) + 1)))) for w, i in numbers.items()}
     # The weights' sum says how many texts have all words of an item by chance.
     items = [item for item in items if len(item[1]) >= SHORT or sum(known[w] for w in item[1]) > np.log(total + 2)]
-    share = docs.sparkSession.sparkContext.broadcast
-    if not items or not total:
+    if not items:
         return share([]), []
-    numbers = {w: i for i, w in enumerate(sorted(vocabulary))}
     weights = np.array([known[w] for w in numbers])
     # Long items are compared by the window.
     passages = [(i, np.array([numbers[w] for w in words[at:at + WINDOW]])) for i, (_, words, _) in enumerate(items)
                 for at in range(0, max(1, len(words) - STEP), WINDOW)]
-    space = latent_space(_sampled_passages(docs, text_col, total, numbers, passages), weights)
+    # All of them together count as much as a passage of each text would.
+    own = docs.sparkSession.createDataFrame([(words.tolist(),) for _, words in passages], "numbers array<int>")
+    space = latent_space(own, weights, times=-(-total // len(passages)), counted=counted.where("other is not null"))
     return share(items), [share(Block(passages[i:i + PASSAGES_A_PASS], numbers, weights, space))
                           for i in range(0, len(passages), PASSAGES_A_PASS)]
 
 
-def _sampled_passages(docs: DataFrame, text_col: str, total: int, numbers: dict[bytes, int], passages: list[tuple[int, np.ndarray]]) -> DataFrame:
-    """A passage of each of about ``SAMPLED_TEXTS`` texts, and the benchmark's, as the numbers of their words."""
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for value in batch.column(0):
-                words = split_words(value.as_py())
-                # Any place will do that isn't the same in all texts.
-                at = len(words) * 7919 % max(1, len(words) - STEP)
-                found.append([shared.value[w] for w in words[at:at + STEP] if w in shared.value])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["numbers"])
-
-    sampled = docs.select(F.col(text_col)).sample(min(1.0, SAMPLED_TEXTS / total), seed=0).mapInArrow(cut, "numbers array<int>")
-    own = docs.sparkSession.createDataFrame([(words.tolist(),) for _, words in passages], "numbers array<int>")
-    return stored(sampled.unionByName(own).repartition(FIT_TASKS), "passages")
-
-
 def matches(block: Block, items: list[tuple], texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
     """Row and item of each match, with the share of the item's words and of its answer."""
     rows: list[int] = []

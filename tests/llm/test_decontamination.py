@@ -60,3 +60,25 @@ def test_latent_space_equals_a_plain_decomposition(spark, monkeypatch):
     strength = np.linalg.svd(matrix, compute_uv=False)
     assert np.allclose(space.T @ space, np.eye(12), atol=1e-5)
     assert np.linalg.norm(matrix @ space) ** 2 >= 0.99 * (strength[:12] ** 2).sum()
+
+
+def test_every_passage_of_every_text_counts(spark):
+    """Against plain counts, with words that repeat within a passage."""
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(40)}" for _ in range(draw.choice([0, 1, 31, 32, 33, 300]))) for _ in range(5000)]
+    numbers = {f"w{i}".encode(): i for i in range(30)}  # the other words are in no benchmark
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(3)
+    want = np.zeros((30, 30), dtype=np.int64)
+    for text in texts:
+        words = text.encode().split()
+        for at in range(0, len(words), decontamination.STEP):
+            counts = np.bincount([numbers[w] for w in words[at:at + decontamination.STEP] if w in numbers], minlength=30)
+            want += np.outer(counts, counts)
+    got = np.zeros_like(want)
+    counted = decontamination.count_words(docs, "text", numbers).collect()
+    for r in counted:
+        if r["other"] is not None:
+            got[r["word"], r["other"]] = got[r["other"], r["word"]] = r["n"]
+    assert (got == want).all()
+    held = [sum(word in text.encode().split() for text in texts) for word in numbers]
+    assert [r["n"] for r in sorted(counted, key=lambda r: r["word"]) if r["other"] is None] == held
