@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTITION = ("topic", "partition")
+# Messages are merged in stretches of so many offsets, so that a busy partition is spread over many tasks.
+STRETCH = 10_000
 
 
 def message_ranges(messages: DataFrame) -> DataFrame:
-    """Each message as the range that holds only its offset."""
-    return messages.select(*PARTITION, F.col("offset").alias("start_offset"), (F.col("offset") + 1).alias("end_offset"))
+    """The messages' offsets as ranges without a gap, none of them across two stretches."""
+    single = messages.select(*PARTITION, F.floor(F.col("offset") / STRETCH).alias("stretch"),
+                             F.col("offset").alias("start_offset"), (F.col("offset") + 1).alias("end_offset"))
+    return merged_ranges(single, (*PARTITION, "stretch")).drop("stretch")
 
 
 def merged_ranges(ranges: DataFrame, by: tuple[str, ...] = PARTITION) -> DataFrame:
@@ -25,6 +29,11 @@ def merged_ranges(ranges: DataFrame, by: tuple[str, ...] = PARTITION) -> DataFra
             .drop("run"))
 
 
+def outside(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages that lie in none of the merged ``ranges``, which are few."""
+    return messages.join(F.broadcast(ranges), inside(messages, ranges), "left_anti")
+
+
 def inside(messages: DataFrame, ranges: DataFrame, by: tuple[str, ...] = PARTITION) -> Column:
     """Join condition: the message lies in the range."""
     same = [messages[c] == ranges[c] for c in by]

@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.operators.ingest import (
     REASON, classify_messages, distinct_messages, outcomes, tap_lines,
 )
-from clickmart.operators.offsets import PARTITION, inside, merged_ranges, message_ranges
+from clickmart.operators.offsets import PARTITION, merged_ranges, message_ranges, outside
 from clickmart.plans import wire
 from clickmart.plans.wire import outcome_counts, series_rows
 from clickmart.schemas import METRIC_SCHEMA, RAW_EVENT_COLUMNS, WIRE_SCHEMA
@@ -184,7 +184,7 @@ class IngestBatchWriter:
         taken = state.where(F.col("topic").isNotNull()).select(*PARTITION, "start_offset", "end_offset")
         messages = distinct_messages(batch) if self.dedupe else batch
         if self.dedupe:
-            messages = messages.join(taken, inside(messages, taken), "left_anti")
+            messages = outside(messages, taken)
         # Parsed once: the writes share the typed rows, not the payloads.
         done = outcomes(classify_messages(messages), now).persist()
         try:

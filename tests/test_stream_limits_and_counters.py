@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clickmart.operators.offsets import merged_ranges
+from clickmart.operators.offsets import STRETCH, merged_ranges, message_ranges, outside
 from clickmart.schemas import WIRE_SCHEMA
 from clickmart.session import new_work_dir
 from clickmart.sources.warehouse import Warehouse, with_retries
@@ -70,6 +70,27 @@ def test_ranges_merge_where_they_touch(spark):
     assert sorted(map(tuple, merged_ranges(ranges).collect())) == [("t", 0, 0, 7), ("t", 0, 9, 12), ("t", 1, 7, 8)]
 
 
+def test_a_busy_partition_is_merged_in_stretches(spark):
+    offsets = spark.range(5, 3 * STRETCH).where(f"id != {STRETCH + 7}").selectExpr("'t' topic", "0 partition", "id offset")
+    ranges = message_ranges(offsets)
+    # One row for each stretch and gap: no task holds all messages of the partition.
+    assert sorted((r["start_offset"], r["end_offset"]) for r in ranges.collect()) == [
+        (5, STRETCH), (STRETCH, STRETCH + 7), (STRETCH + 8, 2 * STRETCH), (2 * STRETCH, 3 * STRETCH)]
+    assert sorted((r["start_offset"], r["end_offset"]) for r in merged_ranges(ranges).collect()) == [
+        (5, STRETCH + 7), (STRETCH + 8, 3 * STRETCH)]
+
+
+def test_messages_stay_where_they_are_when_looked_up(spark):
+    offsets = spark.range(20).selectExpr("'t' topic", "0 partition", "id offset")
+    nothing = spark.createDataFrame([], "topic string, partition int, start_offset long, end_offset long")
+    some = spark.createDataFrame([("t", 0, 3, 20)], nothing.schema)
+    for ranges, left in ((nothing, 20), (some, 3)):
+        new = outside(offsets, ranges)
+        assert new.count() == left
+        # Sorting by partition would bring all its messages into one task.
+        assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_errors_that_can_pass_are_retried(spark):
     calls = []
 
