@@ -39,9 +39,11 @@ PASSAGES_AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 23
 # Passages searched for in one pass over the corpus; a larger benchmark takes more passes.
 PASSAGES_A_PASS = 6144
-# Steps projected at once, and words gathered from short texts for it.
+# Steps compared at once, and words gathered from short texts for it.
 STEPS_AT_ONCE = 1024
 WORDS_AT_ONCE = STEPS_AT_ONCE * STEP
+# Steps projected at once; their sums fit in a processor's cache.
+STEPS_IN_CACHE = 128
 MIN_COSINE = 0.3
 # Share of an item's words found in order: enough alone, or enough with the answer.
 SURE_SHARE = 0.8
@@ -257,8 +259,10 @@ class Block:
         for at in range(0, len(steps) - 1, STEPS_AT_ONCE):
             part = steps[at:at + STEPS_AT_ONCE + 1]
             sums = np.zeros((len(part), self.rows.shape[1]), dtype=np.float32)
-            for column in part.T:
-                sums += self.rows[column]
+            for first in range(0, len(part), STEPS_IN_CACHE):
+                some = sums[first:first + STEPS_IN_CACHE]
+                for column in part[first:first + STEPS_IN_CACHE].T:
+                    some += self.rows[column]
             squares = self.squares[part].sum(axis=1)
             norms = np.sqrt(squares[:-1] + squares[1:])
             near = (sums[:-1] + sums[1:]) @ self.passages >= np.minimum(MIN_COSINE * norms[:, None], self.held)
@@ -380,8 +384,12 @@ def _matches(block: Block, items: list[tuple], texts: list[list[bytes]]) -> Iter
             if any(near[at:at + len(wanted)] == wanted for at in range(len(near))):
                 best[text, item] = 1.0, 1.0
             continue
+        apart = answer and answer != wanted
+        # No more of its words can be there in order than are there at all.
+        if sum(map(set(near).__contains__, wanted)) / len(wanted) < (LIKELY_SHARE if apart else CLOSE_SHARE):
+            continue
         share = common_length(wanted, near) / len(wanted)
-        if answer and answer != wanted:
+        if apart:
             told = common_length(answer, near) / len(answer) if share >= LIKELY_SHARE else 0.0
             found = share >= SURE_SHARE or told >= ANSWER_SHARE
         else:

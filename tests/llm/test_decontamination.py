@@ -82,3 +82,18 @@ def test_every_passage_of_every_text_counts(spark):
     assert (got == want).all()
     held = [sum(word in text.encode().split() for text in texts) for word in numbers]
     assert [r["n"] for r in sorted(counted, key=lambda r: r["word"]) if r["other"] is None] == held
+
+
+def test_only_stretches_with_enough_of_an_items_words_are_compared_in_order(monkeypatch):
+    class Everything:
+        def candidates(self, texts):
+            return ((i, 0, 0) for i in range(len(texts)))
+
+    compared = []
+    whole = decontamination.common_length
+    monkeypatch.setattr(decontamination, "common_length", lambda item, text: compared.append(text) or whole(item, text))
+    item = b"a b c d e f g h i j".split()
+    texts = [b"a b c d x x x x x x".split(), b"x a b c d e f g h i j".split(), b"a a a a a a a a a a".split()]
+    found = list(decontamination._matches(Everything(), [("one", item, item[-2:])], texts))
+    assert found == [(1, 0, 1.0, 1.0)]
+    assert all(text == texts[1] for text in compared)
