@@ -34,7 +34,9 @@ MEETING = 4_096
 # Long texts are searched for windows in stretches of so many bytes.
 STRETCH = 1 << 23
 # Fragments are put into one transform up to this many bytes, which fit in a processor's cache.
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 16
+# Fragments handed on at once.
+ROWS_AT_ONCE = 10_000
 
 _FRAGMENTS = "h1 long, h2 long, start int, stop int, key long, digest long"
 _TABLE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -100,24 +102,38 @@ def _find_fragments(docs: DataFrame, crowded: list[np.ndarray]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(crowded)
     names = [c.split()[0] for c in _FRAGMENTS.split(", ")]
 
+    def table(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple[int, ...]] = []
         for batch in batches:
             for h1, h2, text in zip(*[c.to_pylist() for c in batch.columns[:2]], batch.column(2)):
-                rows = np.array(list(fragments(text.as_py() or b"", shared.value)), dtype=np.int64).reshape(-1, 4)
-                if len(rows):
-                    ids = [pa.array(np.full(len(rows), h)) for h in (h1, h2)]
-                    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
-                    yield pa.RecordBatch.from_arrays([*ids, *[pa.array(c).cast(k) for c, k in zip(rows.T, kinds)]], names=names)
+                for fragment in fragments(text.as_py() or b"", shared.value):
+                    rows.append((h1, h2, *fragment))
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield table(rows)
+                        rows = []
+        if rows:
+            yield table(rows)
 
     return docs.select("h1", "h2", "text").mapInArrow(find, _FRAGMENTS)
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and each key's number among the different ones."""
-    order = np.argsort(keys)
-    ordered = keys[order]
+    bits = len(keys).bit_length()
+    if int(keys.max()) >> (63 - bits):
+        order = np.argsort(keys)
+        ordered = keys[order]
+    else:
+        # Sorting numbers that carry their place is several times faster than sorting places.
+        ordered = np.sort(keys << bits | np.arange(len(keys)))
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
     rank = np.empty(len(keys), dtype=np.int64)
-    rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+    rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
     return order, rank
 
 
@@ -131,66 +147,61 @@ def common_prefixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     total = len(symbols)
     # As many symbols as fit in a number are compared at once, then twice as many each time.
     bits = int(symbols.max()).bit_length()
-    size = 62 // bits
-    padded = np.r_[symbols, np.zeros(size, dtype=np.int64)]
-    order, rank = _ranked(sum(padded[i:i + total] << (bits * (size - 1 - i)) for i in range(size)))
-    while rank.max() < total - 1:
-        order, rank = _ranked(rank * total + np.r_[rank[size:], np.zeros(min(size, total), dtype=np.int64)])
+    size = max((63 - total.bit_length()) // bits, 1)
+    keys = symbols.copy()
+    for i in range(1, size):
+        keys <<= bits
+        keys[:-i] |= symbols[i:]
+    order, rank = _ranked(keys)
+    while rank[order[-1]] < total - 1:
+        keys = rank * total
+        keys[:-size] += rank[size:]
+        order, rank = _ranked(keys)
         size *= 2
     before = rank[order - 1]  # the row of the suffix that the transform's symbol opens
-    after = np.empty(total, dtype=np.int64)
-    after[before] = np.arange(total)
-    prefix = np.full(total + 1, -1, dtype=np.int32)
-    prefix[total] = 0
-    first = symbols[order]
-    fresh = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-    prefix[fresh] = 0
-    for value in range(1, length):
-        fresh = _extend(prefix, before, after, fresh, value)
-        if not len(fresh):
-            break
-    return order, prefix[:total] < 0
+    return order, _extend(symbols[order], before, length)
 
 
-def _extend(prefix: np.ndarray, before: np.ndarray, after: np.ndarray, fresh: np.ndarray, value: int) -> np.ndarray:
-    """Set the common prefixes of ``value`` that follow from the borders found last; returns them.
+def _extend(first: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
+    """Whether each row shares ``length`` symbols with the one above, by extending intervals backward.
 
-    Behind a border, up to the next one, the first row with each symbol leads to a border.
+    Rows that share fewer are the borders of intervals.  Two neighbouring rows with the
+    same first symbol come from two rows further down or up the transform; the first border
+    between those makes a border of the two, with a common prefix one symbol longer.
     """
-    found = []
-    row, border, steps = fresh, fresh, 0
-    while len(row) and steps < 48 and steps * len(row) < len(before):
-        target = before[row]
-        new = target[(prefix[target] < 0) & (after[target - 1] < border)]
-        prefix[new] = value
-        found.append(new)
-        row = row + 1
-        inside = prefix[row] < 0
-        inside |= prefix[row] == value  # set just now: no border of the previous length
-        row, border, steps = row[inside], border[inside], steps + 1
-    if len(row):
-        # Long intervals: look at every row that is still open at once.
-        borders = np.cumsum((prefix[:-1] >= 0) & (prefix[:-1] < value))
-        rest = np.flatnonzero(prefix[:-1] < 0)
-        new = rest[borders[after[rest]] > borders[after[rest - 1]]]
-        prefix[new] = value
-        found.append(new)
-    return np.concatenate(found) if found else fresh[:0]
-
-
-def _search(texts: list[bytes], twice: list[bool]) -> list[list[tuple[int, int]]]:
-    """Per text the stretches of window starts (first, last) that are repeated."""
+    after = np.empty(len(before), dtype=np.int64)
+    after[before] = np.arange(len(before))
+    above = np.r_[0, after[:-1]]
+    shared = np.r_[False, first[1:] == first[:-1]]
+    borders = np.flatnonzero(~shared)
+    # Most come from neighbours again: only a border at that very place can part them.
+    near = shared & (above == after - 1)
+    far = np.flatnonzero(shared & ~near)
+    low, high = above[far], after[far]
+    for _ in range(1, length):
+        if not len(borders):
+            break
+        last = borders[np.searchsorted(borders, high, "right") - 1]
+        parted = (low < last) & (last <= high)
+        reached = before[borders]
+        borders = np.sort(np.concatenate([reached[near[reached]], far[parted]]))
+        shared[borders] = False
+        far, low, high = far[~parted], low[~parted], high[~parted]
+    return shared
+
+
+def _search(texts: list[bytes], twice: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of window starts that are repeated: number of the text, first and last start in it."""
     every = texts + [t for t, more in zip(texts, twice) if more]
     order, shared = common_prefixes(every, LENGTH)
     rows = np.flatnonzero(shared)
-    marked = np.zeros(len(order) + 1, dtype=np.int8)
+    marked = np.zeros(len(order), dtype=np.int8)
     marked[order[rows]] = marked[order[rows - 1]] = 1
-    out, at = [], 0
-    for text in texts:
-        edges = np.flatnonzero(np.diff(np.r_[0, marked[at:at + len(text)], 0]))
-        out.append(list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist())))
-        at += len(text) + 1
-    return out
+    begins = np.cumsum([0, *[len(t) + 1 for t in texts]])
+    # No window starts at the end of a text, so no stretch goes on into the next one.
+    edges = np.flatnonzero(np.diff(np.r_[0, marked[:begins[-1]], 0]))
+    text = np.searchsorted(begins, edges[::2], "right") - 1
+    return text, edges[::2] - begins[text], edges[1::2] - 1 - begins[text]
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -201,8 +212,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         if len(crowded) == len(REACHES) - 1:
             parts.append(found)
             break
-        different = found.groupBy("key", "digest").agg(F.count("*").alias("n"))
         limit = max(MEETING, found.count() // 1_000_000)
+        different = found.select("key", "digest").distinct()
         keys = different.groupBy("key").count().where(F.col("count") > limit).select("key")
         many = np.sort(keys.toArrow()["key"].to_numpy())
         parts.append(found.join(F.broadcast(keys.sparkSession.createDataFrame([(int(k),) for k in many], "key long")), "key", "left_anti")
@@ -211,12 +222,16 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             break
         crowded = [*crowded, many]
     every = reduce(DataFrame.unionByName, parts)
-    kinds = every.groupBy("key", "digest").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("h1", "h2", "start", "stop")])
-    meeting = kinds.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("all") > 1).drop("all")
-    asked = meeting.groupBy("h1", "h2").agg(F.collect_list(F.struct("key", "digest", "n", "start", "stop")).alias("asked"))
+    # Both ends travel as one number, as there are many more fragments than meet.
+    ends = F.col("start").cast("long") * LENGTH + F.col("stop") - F.col("start")
+    kinds = every.withColumn("ends", ends).groupBy("key", "digest").agg(
+        F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("h1", "h2", "ends")])
+    meeting = kinds.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where(F.col("all") > 1).select(
+        "key", "digest", "n", "h1", "h2", F.floor(F.col("ends") / LENGTH).cast("int").alias("start"), (F.col("ends") % LENGTH).cast("int").alias("more"))
+    asked = meeting.groupBy("h1", "h2").agg(F.collect_list(F.struct("key", "digest", "n", "start", "more")).alias("asked"))
     texts = docs.join(asked, ["h1", "h2"]).dropDuplicates(["h1", "h2"]).select("asked", "text")
     cut = texts.select("text", F.explode("asked").alias("a")).select("a.key", "a.digest", "a.n", F.substring(
-        "text", F.col("a.start") + 1, F.col("a.stop") - F.col("a.start") + LENGTH).alias("text"))
+        "text", F.col("a.start") + 1, F.col("a.more") + LENGTH).alias("text"))
     repeated = stored(cut.repartition("key").sortWithinPartitions("key").mapInArrow(
         _search_blocks, "key long, digest long, n long, windows array<struct<first: int, last: int>>"), "repeats")
     placed = join_counted(every, repeated, ["key", "digest"], max(every.count(), 1))
@@ -225,24 +240,26 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting: list[dict] = []
+    waiting: list[tuple[int, int, int, bytes]] = []
     size = 0
 
     def search() -> pa.RecordBatch:
-        windows = _search([r["text"] for r in waiting], [r["n"] > 1 for r in waiting])
-        rows = [{"key": r["key"], "digest": r["digest"], "n": r["n"], "windows": [{"first": a, "last": b} for a, b in found]}
-                for r, found in zip(waiting, windows) if found]
-        return pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-            ("key", pa.int64()), ("digest", pa.int64()), ("n", pa.int64()),
-            ("windows", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))]))
+        keys, digests, counts, texts = zip(*waiting)
+        text, first, last = _search(list(texts), [n > 1 for n in counts])
+        found, offsets = np.unique(text, return_index=True)
+        windows = pa.StructArray.from_arrays([pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=["first", "last"])
+        return pa.RecordBatch.from_arrays(
+            [*[pa.array(np.array(c, dtype=np.int64)[found]) for c in (keys, digests, counts)],
+             pa.ListArray.from_arrays(pa.array(np.r_[offsets, len(text)], pa.int32()), windows)],
+            names=["key", "digest", "n", "windows"])
 
     for batch in batches:
-        for row in batch.to_pylist():
-            if size >= BLOCK_BYTES and row["key"] != waiting[-1]["key"]:
+        for row in zip(*[c.to_pylist() for c in batch.columns]):
+            if size >= BLOCK_BYTES and row[0] != waiting[-1][0]:
                 yield search()
                 waiting, size = [], 0
             waiting.append(row)
-            size += len(row["text"])
+            size += len(row[3])
     if waiting:
         yield search()
 

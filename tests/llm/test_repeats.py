@@ -1,8 +1,10 @@
 """Removal of repeated strings against a plain count of all windows."""
 
 import random
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from clickmart.llm import repeats
@@ -55,5 +57,29 @@ def test_common_prefixes_of_a_few_texts():
         assert shared.tolist() == [i > 0 and len(s) >= length and s[:length] == suffixes[i - 1][:length] for i, s in enumerate(suffixes)]
 
 
+def test_long_prefixes_cost_little_more_than_short_ones():
+    draw = random.Random(5)
+    passage = bytes(draw.choice(b"abcdefgh ") for _ in range(300))
+    texts = [passage[:i % 290] + b"#" + passage[i % 290:] for i in range(400)]
+
+    def seconds(length):
+        runs = []
+        for _ in range(3):
+            start = time.process_time()
+            repeats.common_prefixes(texts, length)
+            runs.append(time.process_time() - start)
+        return min(runs)
+
+    assert seconds(SIZE) < 4 * seconds(2)
+
+
+@pytest.mark.parametrize("largest", [50, 1 << 62])
+def test_ranks_of_small_and_large_numbers(largest):
+    keys = np.random.default_rng(3).integers(0, 40, 500) * (largest // 40)
+    order, rank = repeats._ranked(keys)
+    assert (np.diff(keys[order]) >= 0).all()
+    assert rank.tolist() == np.unique(keys, return_inverse=True)[1].tolist()
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
